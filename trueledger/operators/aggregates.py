@@ -1,0 +1,74 @@
+"""Aggregation operators: counts, grouped and global aggregates, HAVING, nesting, pivots.
+
+All of them are ``groupBy().agg()`` plans, so Spark combines partial aggregates map-side
+before the shuffle; a key held by many rows leaves each task as one partial row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def row_counts(df: DataFrame, predicates: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row: ``rows`` plus a conditional count per named predicate (null counts as false)."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in (predicates or {}).items()]
+    return df.agg(*aggs)
+
+
+def global_aggregate(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+    """Whole-table aggregates in one pass; nulls are skipped by each aggregate."""
+    return df.agg(*aggs)
+
+
+def group_aggregate(df: DataFrame, keys: Sequence[str | Column], aggs: Sequence[Column]) -> DataFrame:
+    """Grouped aggregates over columns or expressions; null keys form their own group."""
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "distinct_count") -> DataFrame:
+    """Exact distinct count of ``col`` per group, ignoring nulls."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+
+
+def having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond: Column) -> DataFrame:
+    """Groups whose aggregates satisfy ``cond``."""
+    return df.groupBy(*keys).agg(*aggs).filter(cond)
+
+
+def select_distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct projection; nulls compare equal."""
+    return df.select(*cols).distinct()
+
+
+def nested_aggregate(
+    df: DataFrame,
+    inner_keys: Sequence[str],
+    inner_aggs: Sequence[Column],
+    outer_keys: Sequence[str],
+    outer_aggs: Sequence[Column],
+) -> DataFrame:
+    """Aggregate of an aggregate, such as the mean of customer totals or the max of order sums."""
+    return df.groupBy(*inner_keys).agg(*inner_aggs).groupBy(*outer_keys).agg(*outer_aggs)
+
+
+def pivot_table(
+    df: DataFrame,
+    rows: Sequence[str],
+    col: str,
+    values: Sequence[str],
+    agg: Column,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Cross-tabulates ``agg`` with one output column per listed ``values`` entry.
+
+    The values are listed up front, so Spark needs no extra job to discover them and the
+    output schema is fixed.
+    """
+    out = df.groupBy(*rows).pivot(col, list(values)).agg(agg)
+    if names:
+        out = out.withColumnsRenamed(dict(zip(values, names)))
+    return out

@@ -1,0 +1,80 @@
+"""Join operators.
+
+No join names a physical algorithm: Catalyst and adaptive execution choose broadcast hash,
+shuffled hash or sort-merge from runtime sizes (``spark.sql.autoBroadcastJoinThreshold`` is
+the size check, sort-merge the fallback), and adaptive skew handling splits a hot key's
+partition. Operators that only need key membership reduce the large side to distinct keys
+first, so a hot key is collapsed map-side instead of being shuffled row by row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _keys(keys: str | list[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def inner_join(left: DataFrame, right: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Equi-join keeping matched pairs; a key repeated on both sides multiplies rows."""
+    return left.join(right, _keys(keys), "inner")
+
+
+def anti_join(left: DataFrame, right: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Left rows without a match (``NOT EXISTS``): a null key never matches, so it is kept."""
+    k = _keys(keys)
+    return left.join(right.select(k).dropDuplicates(), k, "left_anti")
+
+
+def semi_join(left: DataFrame, right: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Left rows with at least one match (``key IN (subquery)``), each kept once."""
+    k = _keys(keys)
+    return left.join(right.select(k).dropDuplicates(), k, "left_semi")
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Keeps keys from both sides, in one coalesced column per key."""
+    return left.join(right, _keys(keys), "full_outer")
+
+
+def threshold_join(df: DataFrame, one_row: DataFrame, cond: Callable[[DataFrame, DataFrame], Column]) -> DataFrame:
+    """Joins every row to a one-row aggregate and keeps rows passing an inequality.
+
+    The right side is a global aggregate and has exactly one row, so broadcasting it is bounded.
+    """
+    single = F.broadcast(one_row.limit(1))
+    return df.crossJoin(single).filter(cond(df, single))
+
+
+def scalar_subquery(df: DataFrame, agg: Column) -> Column:
+    """An uncorrelated scalar subquery usable inside another expression."""
+    return df.select(agg).scalar()
+
+
+def derived_table(df: DataFrame, transform: Callable[[DataFrame], DataFrame], alias: str | None = None) -> DataFrame:
+    """A subquery in ``FROM``: ``transform(df)``, optionally aliased."""
+    out = df.transform(transform)
+    return out.alias(alias) if alias else out
+
+
+def chained_cte(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Applies named steps in order, each reading the previous one (non-recursive CTEs)."""
+    for step in steps:
+        df = df.transform(step)
+    return df
+
+
+def key_membership(child: DataFrame, parent: DataFrame, keys: str | list[str], flag: str = "_matched") -> DataFrame:
+    """Distinct child keys with a boolean ``flag``: does the key occur in ``parent``?
+
+    Both sides are reduced to distinct keys before the join, so neither the child's row count
+    nor a hot key reaches the shuffle. Null keys come out unmatched.
+    """
+    k = _keys(keys)
+    ck = child.select(k).dropDuplicates()
+    pk = parent.select(k).dropDuplicates().withColumn(flag, F.lit(True))
+    return ck.join(pk, k, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
