@@ -19,12 +19,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory already set on the
-    SparkContext). Raises when neither is set: a job that stores tables must be told where
-    the shared storage is.
+    SparkContext), else a folder inside ``spark.sql.warehouse.dir``. Raises when none is set:
+    a job that stores tables must be told where the shared storage is.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        # The warehouse folder is the other storage location a cluster configures for tables.
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{root.rstrip('/')}/_trueledger" if root else None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; configure a shared folder for stored tables"
@@ -36,7 +40,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable by pointing the SparkContext at the shared root."""
     root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 
 
