@@ -9,33 +9,10 @@ from trueledger.plans import quality
 from trueledger.streaming import queries
 from trueledger.streaming.jobs import billing_stream, stream_ingest
 
-DEDUP_SQL = """
-SELECT transaction_id, customer_id, amount, transaction_date, status, store_id, received_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at ASC,
-     amount DESC NULLS LAST, status DESC NULLS LAST, transaction_date DESC NULLS LAST,
-     customer_id::VARCHAR DESC NULLS LAST, store_id::VARCHAR DESC NULLS LAST) AS rn
-  FROM billing_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1
-"""
-
-REVENUE_SQL = """
-WITH b AS (SELECT store_id, TRY_CAST(amount AS DOUBLE) AS a, received_at,
-    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(transaction_date AS DATE) END AS d
-  FROM billing_txns WHERE status = 'completed')
-SELECT store_id, d AS transaction_date, SUM(a::DECIMAL(38, 6))::DOUBLE AS revenue, COUNT(*) AS transactions
-FROM b WHERE d IS NOT NULL AND a IS NOT NULL AND received_at < (d + 4)::TIMESTAMPTZ GROUP BY 1, 2
-"""
-
-ALERTS_SQL = """
-SELECT transaction_id, customer_id, store_id, received_at,
-       CASE WHEN customer_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
-FROM billing_txns b WHERE NOT EXISTS (SELECT 1 FROM crm_accounts c WHERE c.customer_id = b.customer_id)
-"""
-
-
 def test_stream_ingest_equals_table(spark, sf001, scratch_dir):
     df = queries.stream_billing_ingest_query(spark, sf001, root=scratch_dir)
     assert df.filter("_ingested_at IS NULL OR _source_file IS NULL").count() == 0
-    assert_matches_sql(df.drop("_ingested_at", "_source_file"), sf001, "SELECT * FROM billing_txns")
+    assert_matches_sql(df.drop("_ingested_at", "_source_file"), sf001, queries.STREAM_BILLING_INGEST_SQL)
 
 
 def test_stream_ingest_restart_adds_nothing(spark, sf0001, scratch_dir):
@@ -59,16 +36,16 @@ def test_stream_ingest_restart_adds_nothing(spark, sf0001, scratch_dir):
 
 
 def test_stream_dedup_matches_first_arrival(spark, sf001, scratch_dir):
-    assert_matches_sql(queries.stream_dedup_transactions_query(spark, sf001, root=scratch_dir), sf001, DEDUP_SQL)
+    assert_matches_sql(queries.stream_dedup_transactions_query(spark, sf001, root=scratch_dir), sf001, queries.STREAM_DEDUP_TRANSACTIONS_SQL)
 
 
 def test_stream_revenue_matches_batch_rule(spark, sf001, scratch_dir):
     df = queries.stream_daily_store_revenue_query(spark, sf001, root=scratch_dir)
-    assert_matches_sql(df, sf001, REVENUE_SQL)
+    assert_matches_sql(df, sf001, queries.STREAM_DAILY_STORE_REVENUE_SQL)
 
 
 def test_stream_orphan_alerts(spark, sf001, scratch_dir):
-    assert_matches_sql(queries.stream_orphan_alerts_query(spark, sf001, root=scratch_dir), sf001, ALERTS_SQL)
+    assert_matches_sql(queries.stream_orphan_alerts_query(spark, sf001, root=scratch_dir), sf001, queries.STREAM_ORPHAN_ALERTS_SQL)
 
 
 def test_stream_kpi_reconciliation_converges_to_batch(spark, sf0001, scratch_dir):

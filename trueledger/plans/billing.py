@@ -23,11 +23,11 @@ from trueledger.functions import (
     utc_date,
 )
 from trueledger.operators.drift import distribution_drift, volume_drift
+from trueledger.operators.profile import table_profile
 from trueledger.operators.quality import version_conflicts
 from trueledger.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
-from trueledger.plans.feeds import BILLING_COLUMNS, clean_billing, clean_crm, money_sum, read_feed
+from trueledger.plans.feeds import BILLING_COLUMNS, clean_analytics, clean_billing, clean_crm, money_sum, read_feed
 from trueledger.plans.quality import comparison_summary, daily_kpi_reconciliation, mismatch_summary
-from trueledger.plans.feeds import clean_analytics
 from trueledger.session import run_root
 from trueledger.sources import LayerStore
 
@@ -458,3 +458,19 @@ SELECT period, (last - (period * 90 + 89))::DATE AS period_start, (last - period
          OR COALESCE(CASE WHEN os <> 0 THEN 100 * abs(std_amount - os) / abs(os) END > 25, false) AS is_drift
 FROM j
 """
+
+
+def table_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and per-column type and non-null count of the delivered billing table."""
+    return table_profile(read_feed(spark, data_dir, "billing"))
+
+
+TABLE_PROFILE_SQL = """
+WITH n AS (SELECT COUNT(*) AS total_rows, COUNT(transaction_id) AS c1, COUNT(customer_id) AS c2, COUNT(amount) AS c3,
+                  COUNT(transaction_date) AS c4, COUNT(status) AS c5, COUNT(store_id) AS c6, COUNT(received_at) AS c7
+           FROM billing_txns)
+SELECT * FROM (VALUES (1, 'transaction_id', 'bigint'), (2, 'customer_id', 'bigint'), (3, 'amount', 'string'),
+                      (4, 'transaction_date', 'string'), (5, 'status', 'string'), (6, 'store_id', 'bigint'),
+                      (7, 'received_at', 'timestamp')) AS t(position, column_name, data_type),
+LATERAL (SELECT [c1, c2, c3, c4, c5, c6, c7][position] AS non_null, total_rows FROM n)
+"""

@@ -58,3 +58,32 @@ def stream_kpi_reconciliation_query(spark: SparkSession, data_dir: str, root: st
     analytics = clean_analytics(read_feed(spark, data_dir, "analytics"))
     stream_kpi_reconciliation(billing_stream(spark, billing_files(data_dir)), analytics, base, f"{base}/checkpoints/kpi")
     return current_reconciliation(spark, base, analytics)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL for the final results (DuckDB dialect, tables registered as views)
+# ---------------------------------------------------------------------------------------
+
+STREAM_BILLING_INGEST_SQL = "SELECT * FROM billing_txns"
+
+STREAM_DEDUP_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, amount, transaction_date, status, store_id, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at ASC,
+     amount DESC NULLS LAST, status DESC NULLS LAST, transaction_date DESC NULLS LAST,
+     customer_id::VARCHAR DESC NULLS LAST, store_id::VARCHAR DESC NULLS LAST) AS rn
+  FROM billing_txns WHERE transaction_id IS NOT NULL) WHERE rn = 1
+"""
+
+STREAM_DAILY_STORE_REVENUE_SQL = """
+WITH b AS (SELECT store_id, TRY_CAST(amount AS DOUBLE) AS a, received_at,
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(transaction_date AS DATE) END AS d
+  FROM billing_txns WHERE status = 'completed')
+SELECT store_id, d AS transaction_date, SUM(a::DECIMAL(38, 6))::DOUBLE AS revenue, COUNT(*) AS transactions
+FROM b WHERE d IS NOT NULL AND a IS NOT NULL AND received_at < (d + 4)::TIMESTAMPTZ GROUP BY 1, 2
+"""
+
+STREAM_ORPHAN_ALERTS_SQL = """
+SELECT transaction_id, customer_id, store_id, received_at,
+       CASE WHEN customer_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
+FROM billing_txns b WHERE NOT EXISTS (SELECT 1 FROM crm_accounts c WHERE c.customer_id = b.customer_id)
+"""
