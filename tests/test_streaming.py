@@ -66,3 +66,21 @@ def test_stream_kpi_reconciliation_converges_to_batch(spark, sf0001, scratch_dir
     batch = quality.daily_kpi_reconciliation_frame(spark, sf0001)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
     shutil.rmtree(landing)
+
+
+def test_stream_dedup_across_batches_and_restarts(spark, sf0001, scratch_dir):
+    import os
+
+    from trueledger.streaming.jobs import stream_dedup_first_arrival
+
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    table = pq.read_table(f"{sf0001}/billing_txns.parquet").sort_by("received_at")
+    step = table.num_rows // 4 + 1
+    out, cp = f"{scratch_dir}/dedup", f"{scratch_dir}/cp"
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
+        stream_dedup_first_arrival(billing_stream(spark, landing), out, cp)
+        stream_dedup_first_arrival(billing_stream(spark, landing), out, cp)
+    kept = spark.read.parquet(out).drop("batch_id")
+    assert_matches_sql(kept, sf0001, queries.STREAM_DEDUP_TRANSACTIONS_SQL)

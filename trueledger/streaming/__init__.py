@@ -2,8 +2,8 @@
 
 - :func:`stream_ingest` appends each arriving file to bronze exactly once (file sink plus
   checkpoint);
-- :func:`stream_dedup_first_arrival` keeps the first arrival of each transaction id with a
-  bounded per-key state (``applyInPandasWithState`` with event-time expiry);
+- :func:`stream_dedup_first_arrival` keeps the first arrival of each transaction id, checking
+  each micro-batch against the ids kept within a retention window;
 - :func:`stream_daily_store_revenue` aggregates completed revenue per store and sale day with
   a watermark, writing each micro-batch's updated groups idempotently;
 - :func:`stream_orphan_alerts` is a stateless stream-static join against the CRM keys;

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trueledger.functions import COMPLETED, parse_double, parse_iso_date, utc_day_start_micros
 from trueledger.plans.feeds import BILLING_COLUMNS, clean_billing, money_sum
@@ -51,32 +47,28 @@ def stream_ingest(stream: DataFrame, bronze_path: str, checkpoint: str) -> Strea
 # Columns that settle which of several rows with the same arrival time is kept, compared as
 # text, greatest first, nulls lowest.
 DEDUP_TIE_COLUMNS = ["amount", "status", "transaction_date", "customer_id", "store_id"]
-_DEDUP_STATE = "received_micros long"
-
-
-def _first_arrival(retention_ms: int):
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists or pdf.empty:
-            return
-        earliest = pdf["received_at"].min()
-        tied = pdf[pdf["received_at"] == earliest]
-        if len(tied) > 1:
-            def rank(i):
-                return tuple((tied.at[i, f"_t_{c}"] is not None, tied.at[i, f"_t_{c}"] or "") for c in DEDUP_TIE_COLUMNS)
-
-            best = tied.loc[[max(tied.index, key=rank)]]
-        else:
-            best = tied
-        micros = int(pd.Timestamp(earliest).value // 1000)
-        state.update((micros,))
-        state.setTimeoutTimestamp(micros // 1000 + retention_ms)
-        yield best[BILLING_COLUMNS]
-
-    return keep_first
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """Per transaction id of a batch, the row with the smallest ``received_at``; ties go to
+    the greatest tie columns as text, nulls lowest. A ``max_by`` aggregate, combined per task
+    before the shuffle."""
+    rank = F.struct(
+        F.negative(F.unix_micros("received_at")).alias("_t"),
+        *[x for c in DEDUP_TIE_COLUMNS for x in (F.col(c).isNotNull().alias(f"_{c}_nn"), F.col(c).cast("string").alias(f"_{c}"))],
+    )
+    best = (
+        batch.filter(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.max_by(F.struct(*BILLING_COLUMNS), rank).alias("_row"))
+    )
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in BILLING_COLUMNS])
 
 
 def stream_dedup_first_arrival(
@@ -84,24 +76,27 @@ def stream_dedup_first_arrival(
 ) -> StreamingQuery:
     """Keeps the first arrival of each transaction id and drops later re-deliveries.
 
-    The per-id state (one timestamp) expires ``retention_days`` after the kept arrival, as
-    the event-time watermark on ``received_at`` passes it, so state stays bounded by the
-    retention window rather than by all ids ever seen. Among rows of one id that arrive in
-    the same micro-batch, the one with the smallest ``received_at`` is kept, ties going to
-    the greatest tie columns as text.
+    Each micro-batch is reduced to its first arrival per id, then anti-joined against the
+    ids already kept by earlier micro-batches whose arrival lies within ``retention_days``
+    of the batch's earliest arrival (re-deliveries arrive within that window; the time
+    filter prunes old output files instead of scanning all history). The kept rows go to
+    ``out_path/batch_id=<n>``, replaced whole when a micro-batch is repeated after a failure,
+    so the result is exactly once. Everything runs in the JVM: no per-key Python state.
     """
-    keyed = stream.filter(F.col("transaction_id").isNotNull()).withColumns(
-        {f"_t_{c}": F.col(c).cast("string") for c in DEDUP_TIE_COLUMNS}
-    )
-    firsts = keyed.withWatermark("received_at", f"{retention_days} days").groupBy("transaction_id").applyInPandasWithState(
-        _first_arrival(retention_days * 86_400_000),
-        outputStructType=BILLING_SCHEMA,
-        stateStructType=_DEDUP_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = firsts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _run(writer, out_path)
+    spark = stream.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_arrivals(batch)
+        if _path_exists(spark, out_path):
+            earliest = batch.agg(F.min("received_at")).first()[0]
+            kept = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
+            if earliest is not None:
+                kept = kept.filter(F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {retention_days} DAYS"))
+            firsts = firsts.join(kept.select("transaction_id"), "transaction_id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _run(writer)
 
 
 def _batch_writer(path: str):
