@@ -1,8 +1,9 @@
 """Drift detection over time: daily volume outliers and shifts in a value's distribution.
 
-Both work on aggregates first (rows per day, moments per period), so the windowed steps run
-over a calendar of days or periods whose length is set by the date range, not by the data
-volume.
+Both start from one aggregation pass that reduces the rows to a few figures per day
+(:func:`daily_moments`); the windowed and per-period steps then run over a calendar of days
+whose length is set by the date range, not by the data volume, and both drifts can share the
+same daily figures.
 """
 
 from __future__ import annotations
@@ -11,32 +12,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_counts_on_calendar(df: DataFrame, date_col: str) -> DataFrame:
-    """Rows per day on a gap-free calendar from the first to the last non-null date; a day
-    without rows counts 0. Output: ``date, row_count``."""
-    dated = df.select(F.col(date_col).alias("date")).filter(F.col("date").isNotNull())
-    counts = dated.groupBy("date").agg(F.count(F.lit(1)).alias("row_count"))
-    bounds = counts.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+def daily_moments(df: DataFrame, date_col: str, value_col: str | None = None) -> DataFrame:
+    """One pass over the rows: per non-null date, ``row_count`` and, for ``value_col``,
+    ``n_values`` (non-null values), ``mean_value`` and ``m2_value`` (sum of squared
+    deviations from the day's mean). Everything downstream works on these few rows per day;
+    days combine exactly into periods with the parallel-variance rule."""
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    if value_col is not None:
+        v = F.col(value_col).cast("double")
+        aggs += [
+            F.count(v).alias("n_values"),
+            F.avg(v).alias("mean_value"),
+            (F.var_pop(v) * F.count(v)).alias("m2_value"),
+        ]
+    return df.filter(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("date")).agg(*aggs)
+
+
+def daily_counts_on_calendar(daily: DataFrame) -> DataFrame:
+    """Rows per day on a gap-free calendar from the first to the last day of ``daily``
+    (``date, row_count``); a day without rows counts 0."""
+    bounds = daily.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     calendar = bounds.filter(F.col("_lo").isNotNull()).select(
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date")
     )
-    return calendar.join(counts, "date", "left").select(
+    return calendar.join(daily.select("date", "row_count"), "date", "left").select(
         "date", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
     )
 
 
 def volume_drift(df: DataFrame, date_col: str, window: int = 30, z_threshold: float = 3.0) -> DataFrame:
-    """Scores each day with ``window`` earlier calendar days against their counts.
+    """Scores each day with ``window`` earlier calendar days against their counts; see
+    :func:`volume_drift_from_daily`."""
+    return volume_drift_from_daily(daily_moments(df, date_col), window, z_threshold)
+
 
-    ``z = (count − mean) / std`` over the previous ``window`` days (the day itself excluded),
-    null when the sample deviation is 0; ``is_drift`` when ``|z| > z_threshold`` or, with a
-    zero deviation, when the count differs from the mean. Days without a full window are not
-    returned.
+def volume_drift_from_daily(daily: DataFrame, window: int = 30, z_threshold: float = 3.0) -> DataFrame:
+    """``z = (count − mean) / std`` over the previous ``window`` days (the day itself
+    excluded), null when the sample deviation is 0; ``is_drift`` when ``|z| > z_threshold``
+    or, with a zero deviation, when the count differs from the mean. Days without a full
+    window are not returned.
     """
-    daily = daily_counts_on_calendar(df, date_col)
+    counts = daily_counts_on_calendar(daily)
     # The calendar spans the data's date range (days, not rows), so one ordered window is small.
     w = Window.orderBy("date").rowsBetween(-window, -1)
-    scored = daily.select(
+    scored = counts.select(
         "date",
         "row_count",
         F.avg("row_count").over(w).alias("window_mean"),
@@ -68,24 +87,42 @@ def distribution_drift(
     mean_pct: float = 15.0,
     std_pct: float = 25.0,
 ) -> DataFrame:
-    """Compares the mean and sample deviation of ``value_col`` between consecutive periods of
-    ``days`` days counted back from the latest date (period 0 is the newest).
+    """Shifts in the mean or spread of ``value_col`` between periods of ``days`` days; see
+    :func:`distribution_drift_from_daily`. Rows without a value are ignored."""
+    rows = df.filter(F.col(value_col).isNotNull())
+    return distribution_drift_from_daily(daily_moments(rows, date_col, value_col), days, mean_pct, std_pct)
+
+
+def distribution_drift_from_daily(
+    daily: DataFrame, days: int = 90, mean_pct: float = 15.0, std_pct: float = 25.0
+) -> DataFrame:
+    """Compares the mean and sample deviation between consecutive periods of ``days`` days
+    counted back from the latest day with values (period 0 is the newest).
 
-    The oldest period is dropped when it covers fewer than ``days`` days of the data's span.
-    One row per period that has an older neighbour: ``period, period_start, period_end,
-    row_count, mean_amount, std_amount, mean_shift_pct, std_shift_pct, is_drift``.
+    ``daily`` holds per-day ``n_values, mean_value, m2_value``. The oldest period is dropped
+    when it covers fewer than ``days`` days of the data's span. One row per period that has
+    an older neighbour: ``period, period_start, period_end, row_count, mean_amount,
+    std_amount, mean_shift_pct, std_shift_pct, is_drift``.
     """
-    rows = df.select(F.col(date_col).alias("d"), F.col(value_col).cast("double").alias("v")).filter(
-        F.col("d").isNotNull() & F.col("v").isNotNull()
+    valued = daily.filter(F.col("n_values") > 0).select("date", "n_values", "mean_value", "m2_value")
+    bounds = valued.agg(F.max("date").alias("_last"), F.min("date").alias("_first"))
+    tagged = valued.crossJoin(F.broadcast(bounds)).withColumn(
+        "period", F.floor(F.datediff("_last", "date") / days).cast("int")
     )
-    bounds = rows.agg(F.max("d").alias("_last"), F.min("d").alias("_first"))
-    tagged = rows.crossJoin(F.broadcast(bounds)).withColumn(
-        "period", F.floor(F.datediff("_last", "d") / days).cast("int")
+    # Parallel-variance rule: period M2 = Σ day M2 + Σ n_day (mean_day − mean_period)².
+    sums = tagged.groupBy("period").agg(
+        F.sum("n_values").alias("row_count"),
+        (F.sum(F.col("n_values") * F.col("mean_value")) / F.sum("n_values")).alias("mean_amount"),
     )
-    stats = tagged.groupBy("period", "_last", "_first").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.avg("v").alias("mean_amount"),
-        F.stddev_samp("v").alias("std_amount"),
+    stats = (
+        tagged.join(sums, "period")
+        .groupBy("period", "_last", "_first", "row_count", "mean_amount")
+        .agg(
+            (F.sum("m2_value") + F.sum(F.col("n_values") * F.pow(F.col("mean_value") - F.col("mean_amount"), 2))).alias(
+                "_m2"
+            )
+        )
+        .withColumn("std_amount", F.when(F.col("row_count") > 1, F.sqrt(F.col("_m2") / (F.col("row_count") - 1))))
     )
     oldest = F.floor(F.datediff("_last", "_first") / days).cast("int")
     covered = F.datediff(F.date_sub("_last", F.col("period") * days), "_first") + 1

@@ -22,7 +22,7 @@ from trueledger.functions import (
     percent_of,
     utc_date,
 )
-from trueledger.operators.drift import distribution_drift, volume_drift
+from trueledger.operators.drift import daily_moments, distribution_drift_from_daily, volume_drift_from_daily
 from trueledger.operators.profile import table_profile
 from trueledger.operators.quality import version_conflicts
 from trueledger.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
@@ -153,20 +153,23 @@ def validate_billing(billing: DataFrame, crm: DataFrame) -> DataFrame:
         "amount_sign": (F.col("status") == "refunded") | (amount > 0),
         "received_after_sale": utc_date("received_at") >= d,
     }
-    row_counts = billing.agg(
-        F.count(F.lit(1)).alias("_rows"),
+    # Row-level failures are counted inside the per-customer aggregation, so billing is read
+    # once for them and for customer_known, and once more per transaction id.
+    per_customer = billing.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
         *[F.count_if(~F.coalesce(rule, F.lit(False))).alias(name) for name, rule in row_rules.items()],
     )
-    per_customer = billing.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     crm_ids = crm.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn("_k", F.lit(True))
-    unknown = per_customer.join(crm_ids, "customer_id", "left").agg(
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("customer_known")
+    row_counts = per_customer.join(crm_ids, "customer_id", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_rules],
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("customer_known"),
     )
     per_txn = billing.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
     repeated = per_txn.agg(
         F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("transaction_id_unique")
     )
-    one = row_counts.crossJoin(unknown).crossJoin(repeated)
+    one = row_counts.crossJoin(repeated)
     structs = [
         F.struct(
             F.lit(name).alias("rule"),
@@ -178,15 +181,21 @@ def validate_billing(billing: DataFrame, crm: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*structs))).withColumn("passed", F.col("rows_failed") == 0)
 
 
-def billing_volume_drift(billing: DataFrame) -> DataFrame:
+def billing_daily_moments(billing: DataFrame) -> DataFrame:
+    """Per sale day (``yyyy-MM-dd`` dates only): all rows, and the count, mean and squared
+    deviations of the numeric amounts; one scan serves both drift checks."""
+    b = billing.select(parse_iso_date("transaction_date").alias("d"), parse_double("amount").alias("amount"))
+    return daily_moments(b, "d", "amount")
+
+
+def billing_volume_drift(billing: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Daily billing row counts scored against the 30 days before each day."""
-    return volume_drift(billing.select(parse_iso_date("transaction_date").alias("d")), "d")
+    return volume_drift_from_daily(daily if daily is not None else billing_daily_moments(billing))
 
 
-def billing_distribution_drift(billing: DataFrame) -> DataFrame:
+def billing_distribution_drift(billing: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Shifts of the mean or spread of billing amounts between 90-day periods."""
-    b = billing.select(parse_iso_date("transaction_date").alias("d"), parse_double("amount").alias("amount"))
-    return distribution_drift(b, "d", "amount")
+    return distribution_drift_from_daily(daily if daily is not None else billing_daily_moments(billing))
 
 
 def approx_daily_distinct_customers(billing: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -228,10 +237,11 @@ def trust_score(crm_raw: DataFrame, billing_raw: DataFrame, analytics_raw: DataF
     billing = clean_billing(billing_raw)
     cmp = comparison_summary(crm, billing)
     rec = mismatch_summary(daily_kpi_reconciliation(billing, clean_analytics(analytics_raw)))
-    vol = billing_volume_drift(billing_raw).agg(
+    daily = billing_daily_moments(billing_raw)
+    vol = billing_volume_drift(billing_raw, daily).agg(
         F.try_divide(F.count_if("is_drift").cast("double"), F.count(F.lit(1)).cast("double")).alias("_vol_share")
     )
-    dist = billing_distribution_drift(billing_raw).agg(
+    dist = billing_distribution_drift(billing_raw, daily).agg(
         F.try_divide(F.count_if("is_drift").cast("double"), F.count(F.lit(1)).cast("double")).alias("_dist_share")
     )
     one = cmp.crossJoin(rec).crossJoin(vol).crossJoin(dist)

@@ -88,32 +88,38 @@ def comparison_summary(crm: DataFrame, billing: DataFrame) -> DataFrame:
     Counts are of rows, not keys: a key seen three times adds 2 duplicates, null keys form
     one group, a billing row with a null customer is an orphan, and every copy of a CRM
     customer without transactions counts.
+
+    Plan: the CRM is scanned once and reduced to one row per customer id (rows, missing
+    e-mails, missing cities); billing is reduced once per customer id (rows, missing amounts)
+    and once per transaction id (rows). The per-customer sides meet in one full outer join,
+    at most one row per key on each side, and every figure is a conditional sum over it.
     """
-    crm_stats = crm.agg(
-        F.count(F.lit(1)).alias("crm_row_count"),
-        F.count_if(F.col("email").isNull()).alias("crm_missing_email"),
-        F.count_if(F.col("city").isNull()).alias("crm_missing_city"),
+    crm_keys = crm.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_crm_n"),
+        F.count_if(F.col("email").isNull()).alias("_crm_me"),
+        F.count_if(F.col("city").isNull()).alias("_crm_mc"),
     )
-    billing_stats = billing.agg(
-        F.count(F.lit(1)).alias("billing_row_count"),
-        F.count_if(F.col("amount").isNull()).alias("billing_missing_amount"),
+    bill_keys = billing.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_bill_n"),
+        F.count_if(F.col("amount").isNull()).alias("_bill_ma"),
     )
-    crm_dups = excess_duplicates(crm, "customer_id", "crm_duplicate_customer_ids")
-    billing_dups = excess_duplicates(billing, "transaction_id", "billing_duplicate_transaction_ids")
-    # Per-key row counts on each side; the full outer join pairs at most one row per key.
-    crm_keys = crm.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_crm_n"))
-    bill_keys = billing.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bill_n"))
-    paired = crm_keys.join(bill_keys, crm_keys["customer_id"] == bill_keys["customer_id"], "full_outer")
+    paired = crm_keys.alias("c").join(bill_keys.alias("b"), F.col("c.customer_id") == F.col("b.customer_id"), "full_outer")
+
+    def total(c) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
     link_stats = paired.agg(
-        F.coalesce(F.sum(F.when(F.col("_crm_n").isNull(), F.col("_bill_n"))), F.lit(0)).cast("long").alias(
-            "billing_orphan_records"
-        ),
-        F.coalesce(F.sum(F.when(F.col("_bill_n").isNull(), F.col("_crm_n"))), F.lit(0)).cast("long").alias(
-            "crm_customers_with_no_transactions"
-        ),
+        total("_crm_n").alias("crm_row_count"),
+        total("_bill_n").alias("billing_row_count"),
+        total(F.when(F.col("_crm_n") > 1, F.col("_crm_n") - 1)).alias("crm_duplicate_customer_ids"),
+        total(F.when(F.col("_crm_n").isNull(), F.col("_bill_n"))).alias("billing_orphan_records"),
+        total(F.when(F.col("_bill_n").isNull(), F.col("_crm_n"))).alias("crm_customers_with_no_transactions"),
+        total("_crm_me").alias("crm_missing_email"),
+        total("_crm_mc").alias("crm_missing_city"),
+        total("_bill_ma").alias("billing_missing_amount"),
     )
-    one = crm_stats.crossJoin(billing_stats).crossJoin(crm_dups).crossJoin(billing_dups).crossJoin(link_stats)
-    return one.select(
+    billing_dups = excess_duplicates(billing, "transaction_id", "billing_duplicate_transaction_ids")
+    return link_stats.crossJoin(billing_dups).select(
         "crm_row_count",
         "billing_row_count",
         "crm_duplicate_customer_ids",
