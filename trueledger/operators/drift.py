@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trueledger.session import cut_lineage
+
 
 def daily_moments(df: DataFrame, date_col: str, value_col: str | None = None) -> DataFrame:
     """One pass over the rows: per non-null date, ``row_count`` and, for ``value_col``,
@@ -25,7 +27,8 @@ def daily_moments(df: DataFrame, date_col: str, value_col: str | None = None) ->
             F.avg(v).alias("mean_value"),
             (F.var_pop(v) * F.count(v)).alias("m2_value"),
         ]
-    return df.filter(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("date")).agg(*aggs)
+    # A few rows per day, read several times downstream: stored once so the rows are scanned once.
+    return cut_lineage(df.filter(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("date")).agg(*aggs))
 
 
 def daily_counts_on_calendar(daily: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Profiling operators: missing values, summary statistics and table shape.
 
-Each profile is one aggregation pass over the table followed by an unpivot of a single row,
+Each profile is one aggregation pass over the table followed by an unpivot of its one row,
 so its cost is one scan however many columns are profiled. Exact quartiles are computed as a
 distributed sort over the distinct values (see :func:`exact_quantiles`) rather than by
 buffering every value of a column in one aggregation buffer.
@@ -17,15 +17,6 @@ from pyspark.sql.types import NumericType
 from trueledger.operators.windows import ordered_prefix
 
 
-def _unpivot_row(one_row: DataFrame, columns: Sequence[str], names: Sequence[str], label: str, fields: Sequence[str]) -> DataFrame:
-    """Turns a one-row frame holding ``<field>_<i>`` columns into one row per column."""
-    structs = [
-        F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias(label), *[F.col(f"{f}_{i}").alias(f) for f in fields])
-        for i, n in enumerate(names)
-    ]
-    return one_row.select(F.inline(F.array(*structs)))
-
-
 def null_profile(df: DataFrame, places: int = 2) -> DataFrame:
     """One row per column: ``column_name``, ``null_count`` and ``null_pct`` of all rows.
 
@@ -33,11 +24,12 @@ def null_profile(df: DataFrame, places: int = 2) -> DataFrame:
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_count_{i}") for i, c in enumerate(cols)]
-    one = df.agg(*aggs)
-    long = _unpivot_row(one.withColumn("_r", F.col("_rows")), cols, cols, "column_name", ["null_count"])
-    rows = one.select("_rows")
-    return long.crossJoin(F.broadcast(rows)).select(
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)]
+    structs = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("null_count"), F.col("_rows").alias("_rows"))
+        for i, c in enumerate(cols)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*structs))).select(
         "column_name",
         F.col("null_count").cast("long").alias("null_count"),
         F.round(F.try_divide(F.col("null_count") * 100.0, F.col("_rows")), places).alias("null_pct"),
@@ -78,7 +70,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], lab
     ).filter(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
     numbered = ordered_prefix(counts, [F.col("value").asc()], partition_by=["column"], weight="_n")
-    totals = counts.groupBy("column").agg(F.sum("_n").alias("_total"))
+    totals = numbered.select("column", F.col("_group_weight").alias("_total")).distinct()
     qdf = df.sparkSession.createDataFrame([(float(q),) for q in qs], "q double")
     pos = totals.crossJoin(qdf).withColumn("_pos", F.col("q") * (F.col("_total") - 1))
     pos = pos.select(
@@ -130,11 +122,17 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
             ]
         ]
     )
-    stat_rows = []
-    for name in ["count", "mean", "std", "min", "max"]:
-        stat_rows.append(
-            moments.select(F.lit(name).alias("stat"), *[F.col(f"`{name}|{c}`").alias(c) for c in cols])
+    names = ["count", "mean", "std", "min", "max"]
+    stat_rows = moments.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("stat"), *[F.col(f"`{name}|{c}`").alias(c) for c in cols])
+                    for name in names
+                ]
+            )
         )
+    )
     quartiles = exact_quantiles(base, cols, [0.25, 0.5, 0.75])
     labels = F.create_map(F.lit(0.25), F.lit("25%"), F.lit(0.5), F.lit("50%"), F.lit(0.75), F.lit("75%"))
     qwide = (
@@ -147,8 +145,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     all_q = spark.createDataFrame([("25%",), ("50%",), ("75%",)], "stat string")
     qwide = all_q.join(qwide, "stat", "left").select("stat", *[F.col(c).cast("double").alias(c) for c in cols])
     order = {"count": 0, "mean": 1, "std": 2, "min": 3, "25%": 4, "50%": 5, "75%": 6, "max": 7}
-    out = stat_rows[0]
-    for part in stat_rows[1:] + [qwide]:
-        out = out.unionByName(part)
+    out = stat_rows.unionByName(qwide)
     rank = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
     return out.orderBy(rank[F.col("stat")])

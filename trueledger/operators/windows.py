@@ -61,9 +61,10 @@ def ordered_prefix(
     partition_by: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Adds ``_index`` (rows before this one) and ``_before`` (sum of ``weight`` over rows
-    before this one) in ``order`` within each ``partition_by`` group, computed without
-    funnelling any group through one task.
+    """Adds ``_index`` (rows before this one), ``_before`` (sum of ``weight`` over rows
+    before this one), ``_group_rows`` and ``_group_weight`` (rows and weight of the group) in
+    ``order`` within each
+    ``partition_by`` group, computed without funnelling any group through one task.
     """
     groups = list(partition_by)
     sorted_df = df.orderBy(*[F.col(g).asc_nulls_last() for g in groups], *order)
@@ -83,6 +84,8 @@ def ordered_prefix(
         "_p0",
         F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_pw").over(before), F.lit(0)).alias("_off_w"),
+        F.sum("_pn").over(Window.partitionBy(*groups)).alias("_group_rows"),
+        F.sum("_pw").over(Window.partitionBy(*groups)).alias("_group_weight"),
     )
     o = offsets.alias("_o")
     if not groups:
@@ -90,7 +93,7 @@ def ordered_prefix(
         o = F.broadcast(o)
     nb = numbered.alias("_nb")
     cond = [F.col("_nb._pid") == F.col("_o._pid")] + [F.col(f"_nb.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in groups]
-    joined = nb.join(o, cond, "inner").select("_nb.*", "_o._p0", "_o._off_n", "_o._off_w")
+    joined = nb.join(o, cond, "inner").select("_nb.*", "_o._p0", "_o._off_n", "_o._off_w", "_o._group_rows", "_o._group_weight")
     local_index = F.col("_pos") - F.col("_p0")
     if weight:
         lw = Window.partitionBy("_pid", *groups).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,18 +113,23 @@ def global_rank(
     partition_by: Sequence[str] = (),
     rank_name: str = "rank",
     dense_name: str | None = "dense_rank",
+    materialize: bool = True,
 ) -> DataFrame:
     """``rank`` (with gaps) and ``dense_rank`` of ``col`` over the whole table, or within
     ``partition_by`` groups, as distributed jobs.
 
     Ranks are computed once per distinct value (with its row count as weight) and joined back
     null-safely on the value; adaptive execution broadcasts the rank table when it is small
-    and otherwise sort-merges with skew splitting.
+    and otherwise sort-merges with skew splitting. With ``materialize`` the input (typically
+    an aggregate) is stored once, since it is read twice.
     """
     groups = list(partition_by)
+    if materialize:
+        # The input is read twice (value counts, then the join back); store it once.
+        df = cut_lineage(df)
     counts = df.groupBy(*groups, col).agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_prefix(counts, [sort_key(col, descending, nulls_last)], groups, weight="_n")
-    ranked = ranked.select(
+    ranked = ranked.drop("_group_rows", "_group_weight").select(
         *groups,
         col,
         (F.col("_before") + 1).cast("int").alias(rank_name),
@@ -137,18 +145,16 @@ def global_rank(
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """1, 2, 3 … over the whole table in ``order``; ``order`` should be total (no ties)."""
-    return ordered_prefix(df, order).withColumn(name, F.col("_index") + 1).drop("_index", "_before")
+    return ordered_prefix(df, order).withColumn(name, F.col("_index") + 1).drop("_index", "_before", "_group_rows", "_group_weight")
 
 
 def global_ntile(df: DataFrame, order: Sequence[Column], n: int, name: str = "ntile") -> DataFrame:
     """Splits rows, in ``order``, into ``n`` groups as equal as possible, earlier groups taking
     the extra rows (the SQL ``NTILE`` rule), without a single-task window."""
     numbered = ordered_prefix(df, order)
-    total = df.groupBy().agg(F.count(F.lit(1)).alias("_total"))
-    numbered = numbered.crossJoin(F.broadcast(total))
-    q = F.floor(F.col("_total") / n)
-    r = F.col("_total") - q * n
+    q = F.floor(F.col("_group_rows") / n)
+    r = F.col("_group_rows") - q * n
     idx = F.col("_index")
     big = r * (q + 1)
     tile = F.when(idx < big, F.floor(idx / (q + 1)) + 1).otherwise(r + F.floor((idx - big) / q) + 1)
-    return numbered.withColumn(name, tile.cast("int")).drop("_index", "_before", "_total")
+    return numbered.withColumn(name, tile.cast("int")).drop("_index", "_before", "_group_rows", "_group_weight")

@@ -8,7 +8,8 @@ they are given.
 
 Scale notes:
 - money is summed as decimal, so totals are exact and independent of partitioning;
-- customer totals are aggregated before they meet C wherever the report allows;
+- customer totals are aggregated before they meet C wherever the report allows, and a
+  total read twice (for a mean and for the rows above it) is stored once;
 - whole-table ranks use :func:`trueledger.operators.windows.global_rank` instead of a window
   without partitioning (which would run in one task), and top-k reports plan as
   ``TakeOrderedAndProject``.
@@ -23,7 +24,7 @@ from trueledger.functions import month_start
 from trueledger.operators.profile import null_profile
 from trueledger.operators.topk import bottom_k, most_frequent, preview, top_k
 from trueledger.operators.windows import global_rank, rank_within, sort_key
-from trueledger.session import run_root
+from trueledger.session import cut_lineage, run_root
 from trueledger.sources import LayerStore, read_table
 
 ORDER_COLUMNS = [
@@ -87,7 +88,7 @@ def _mean_total(totals: DataFrame) -> DataFrame:
 
 def above_average_members(o: DataFrame, c: DataFrame) -> DataFrame:
     """C rows of customers whose total sales exceed the mean customer total."""
-    totals = o.groupBy("customer_id").agg(dec_sum("sales").alias("total_sales"))
+    totals = cut_lineage(o.groupBy("customer_id").agg(dec_sum("sales").alias("total_sales")))
     above = totals.crossJoin(F.broadcast(_mean_total(totals))).filter(F.col("total_sales") > F.col("_avg"))
     return c.join(above.select("customer_id"), "customer_id", "inner").select(
         "customer_id", "customer_name", "segment", "region"
@@ -220,7 +221,7 @@ def single_order_customers(o: DataFrame, c: DataFrame) -> DataFrame:
 
 def above_average_margin(o: DataFrame, c: DataFrame) -> DataFrame:
     """Customers above the mean customer total, with the margin, by sales descending."""
-    totals = o.groupBy("customer_id").agg(dec_sum("sales").alias("total_sales"))
+    totals = cut_lineage(o.groupBy("customer_id").agg(dec_sum("sales").alias("total_sales")))
     above = totals.crossJoin(F.broadcast(_mean_total(totals))).filter(F.col("total_sales") > F.col("_avg"))
     return (
         above.join(c, "customer_id", "inner")
