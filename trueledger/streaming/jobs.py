@@ -178,25 +178,40 @@ def stream_orphan_alerts(stream: DataFrame, crm: DataFrame, alerts_path: str, ch
 def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Reconciles billing against cleaned analytics per store-day as billing arrives.
 
-    Each micro-batch is landed under ``root/landed``; the store-days it touches are rolled up
-    again from all billing landed so far (a semi-join on the touched keys, so the work per
-    batch follows the batch, not the history) and reconciled against the analytics rows of
-    those days. Revised rows go to ``root/revisions``; :func:`current_reconciliation` gives
-    the current state, flags revised as late rows arrive.
+    Each micro-batch's completed, dated rows are landed under ``root/landed``, partitioned by
+    sale day and batch (a repeated batch overwrites only its own partitions). The store-days
+    the batch touches are then rolled up again from the landed rows of those sale days only
+    (partition pruning keeps the work per batch proportional to the days it touches, not to
+    the history) and reconciled against the analytics rows of those days. Revised rows go to
+    ``root/revisions``; :func:`current_reconciliation` gives the current state, with flags
+    revised as late rows arrive.
     """
     spark = stream.sparkSession
     keys = ["store_id", "date"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/landed/batch_id={batch_id}")
-        touched = (
+        sales = (
             clean_billing(batch)
             .filter((F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull())
-            .select("store_id", F.col("transaction_date").alias("date"))
-            .distinct()
+            .withColumns({"sale_date": F.col("transaction_date"), "batch_id": F.lit(batch_id)})
         )
-        landed = spark.read.parquet(f"{root}/landed").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        rollup = daily_rollup(clean_billing(landed)).join(touched, keys, "left_semi")
+        (
+            sales.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sale_date", "batch_id")
+            .parquet(f"{root}/landed")
+        )
+        touched = sales.select("store_id", F.col("transaction_date").alias("date")).distinct()
+        # Sale days of one batch: bounded by the lateness of arrivals, not by the data volume.
+        days = [r[0] for r in touched.select("date").distinct().collect()]
+        if not days:
+            return
+        landed = (
+            spark.read.parquet(f"{root}/landed")
+            .filter(F.col("sale_date").isin(days) & (F.col("batch_id") <= batch_id))
+            .drop("sale_date", "batch_id")
+        )
+        rollup = daily_rollup(landed).join(touched, keys, "left_semi")
         reported = analytics.select("store_id", "date", "total_customers", "total_revenue", "avg_transaction").join(
             touched, keys, "left_semi"
         )
