@@ -112,30 +112,30 @@ def distribution_drift_from_daily(
     tagged = valued.crossJoin(F.broadcast(bounds)).withColumn(
         "period", F.floor(F.datediff("_last", "date") / days).cast("int")
     )
-    # Parallel-variance rule: period M2 = Σ day M2 + Σ n_day (mean_day − mean_period)².
-    sums = tagged.groupBy("period").agg(
-        F.sum("n_values").alias("row_count"),
-        (F.sum(F.col("n_values") * F.col("mean_value")) / F.sum("n_values")).alias("mean_amount"),
-    )
+    # Parallel-variance rule: period M2 = Σ day M2 + Σ n_day·mean_day² − n·mean², one pass.
     stats = (
-        tagged.join(sums, "period")
-        .groupBy("period", "_last", "_first", "row_count", "mean_amount")
+        tagged.groupBy("period", "_last", "_first")
         .agg(
-            (F.sum("m2_value") + F.sum(F.col("n_values") * F.pow(F.col("mean_value") - F.col("mean_amount"), 2))).alias(
-                "_m2"
-            )
+            F.sum("n_values").alias("row_count"),
+            F.sum(F.col("n_values") * F.col("mean_value")).alias("_s1"),
+            F.sum(F.col("n_values") * F.col("mean_value") * F.col("mean_value")).alias("_s2"),
+            F.sum("m2_value").alias("_m2w"),
         )
+        .withColumn("mean_amount", F.col("_s1") / F.col("row_count"))
+        .withColumn("_m2", F.greatest(F.col("_m2w") + F.col("_s2") - F.col("row_count") * F.pow("mean_amount", 2), F.lit(0.0)))
         .withColumn("std_amount", F.when(F.col("row_count") > 1, F.sqrt(F.col("_m2") / (F.col("row_count") - 1))))
     )
     oldest = F.floor(F.datediff("_last", "_first") / days).cast("int")
     covered = F.datediff(F.date_sub("_last", F.col("period") * days), "_first") + 1
     kept = stats.filter((F.col("period") < oldest) | (covered >= days))
-    older = kept.select(
-        (F.col("period") - 1).alias("period"),
-        F.col("mean_amount").alias("_old_mean"),
-        F.col("std_amount").alias("_old_std"),
-    )
-    paired = kept.join(older, "period", "inner")
+    # A handful of periods (the date span over ``days``): one ordered window is small.
+    older = Window.orderBy(F.col("period").desc())
+    paired = kept.select(
+        "*",
+        F.lag("period").over(older).alias("_old_period"),
+        F.lag("mean_amount").over(older).alias("_old_mean"),
+        F.lag("std_amount").over(older).alias("_old_std"),
+    ).filter(F.col("_old_period") == F.col("period") + 1)
     mean_shift = _shift_pct(F.col("mean_amount"), F.col("_old_mean"))
     std_shift = _shift_pct(F.col("std_amount"), F.col("_old_std"))
     return paired.select(

@@ -179,8 +179,8 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
     """Reconciles billing against cleaned analytics per store-day as billing arrives.
 
     Each micro-batch's completed, dated rows are landed under ``root/landed``, partitioned by
-    sale day and batch (a repeated batch overwrites only its own partitions). The store-days
-    the batch touches are then rolled up again from the landed rows of those sale days only
+    sale month and batch (a repeated batch overwrites only its own partitions). The store-days
+    the batch touches are then rolled up again from the landed rows of those sale months only
     (partition pruning keeps the work per batch proportional to the days it touches, not to
     the history) and reconciled against the analytics rows of those days. Revised rows go to
     ``root/revisions``; :func:`current_reconciliation` gives the current state, with flags
@@ -193,23 +193,24 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
         sales = (
             clean_billing(batch)
             .filter((F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull())
-            .withColumns({"sale_date": F.col("transaction_date"), "batch_id": F.lit(batch_id)})
+            .withColumns({"sale_month": F.trunc("transaction_date", "month"), "batch_id": F.lit(batch_id)})
         )
         (
-            sales.write.mode("overwrite")
+            sales.repartition("sale_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date", "batch_id")
+            .partitionBy("sale_month", "batch_id")
             .parquet(f"{root}/landed")
         )
         touched = sales.select("store_id", F.col("transaction_date").alias("date")).distinct()
-        # Sale days of one batch: bounded by the lateness of arrivals, not by the data volume.
-        days = [r[0] for r in touched.select("date").distinct().collect()]
-        if not days:
+        # Sale months of one batch: bounded by the lateness of arrivals, not by the data volume.
+        months = [r[0] for r in sales.select("sale_month").distinct().collect()]
+        if not months:
             return
         landed = (
             spark.read.parquet(f"{root}/landed")
-            .filter(F.col("sale_date").isin(days) & (F.col("batch_id") <= batch_id))
-            .drop("sale_date", "batch_id")
+            .filter(F.col("sale_month").isin(months) & (F.col("batch_id") <= batch_id))
+            .drop("sale_month", "batch_id")
         )
         rollup = daily_rollup(landed).join(touched, keys, "left_semi")
         reported = analytics.select("store_id", "date", "total_customers", "total_revenue", "avg_transaction").join(
