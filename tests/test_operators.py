@@ -97,6 +97,21 @@ def test_global_row_number_and_ntile(spark, scores):
     assert sorted(rn.collect()) == sorted(scores.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect())
 
 
+def test_grouped_row_number_splits_a_hot_group(spark, scores):
+    # Group "a" holds most rows; with adaptive coalescing off the range sort spreads it over
+    # several partitions, so the numbering must be stitched across tasks.
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = windows.global_row_number(scores, order, "rn", partition_by=["g"]).select("id", "g", "rn")
+        rows_out = got.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = scores.select("id", "g", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rn"))
+    assert sorted(rows_out, key=repr) == sorted(want.collect(), key=repr)
+    assert got.schema["rn"].dataType.simpleString() == "int"
+
+
 def test_exact_quantiles_match_numpy(spark, scores):
     got = {(r.column, r.q): r.value for r in profile.exact_quantiles(scores, ["v", "id"], [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
     vals = [r.v for r in scores.collect() if r.v is not None]

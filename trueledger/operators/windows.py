@@ -143,9 +143,20 @@ def global_rank(
     return d.join(r, cond, "inner").select(*[F.col(f"_d.{c}") for c in df.columns], *extra)
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """1, 2, 3 … over the whole table in ``order``; ``order`` should be total (no ties)."""
-    return ordered_prefix(df, order).withColumn(name, F.col("_index") + 1).drop("_index", "_before", "_group_rows", "_group_weight")
+def global_row_number(
+    df: DataFrame, order: Sequence[Column], name: str = "row_number", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """1, 2, 3 … over the whole table, or within each ``partition_by`` group, in ``order``;
+    ``order`` should be total (no ties).
+
+    Unlike ``row_number_within``, a group is not sent whole to one task: the range sort
+    splits a group that holds a large share of the rows across many partitions, and the
+    per-partition offsets stitch its numbering together.
+    """
+    numbered = ordered_prefix(df, order, partition_by)
+    return numbered.withColumn(name, (F.col("_index") + 1).cast("int")).drop(
+        "_index", "_before", "_group_rows", "_group_weight"
+    )
 
 
 def global_ntile(df: DataFrame, order: Sequence[Column], n: int, name: str = "ntile") -> DataFrame:

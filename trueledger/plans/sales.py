@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from trueledger.functions import month_start
 from trueledger.operators.profile import null_profile
 from trueledger.operators.topk import bottom_k, most_frequent, preview, top_k
-from trueledger.operators.windows import global_rank, rank_within, sort_key
+from trueledger.operators.windows import global_rank, global_row_number, rank_within, sort_key
 from trueledger.session import cut_lineage, run_root
 from trueledger.sources import LayerStore, read_table
 
@@ -142,13 +142,16 @@ def largest_order_per_customer(o: DataFrame, c: DataFrame, k: int = 20) -> DataF
 
 
 def rank_lines_per_customer(o: DataFrame) -> DataFrame:
-    """Numbers each customer's lines 1, 2, 3 … by sales descending with a total tie order."""
-    order = [
-        F.col("sales").desc_nulls_last(),
-        *[F.col(x).asc_nulls_last() for x in ["order_id", "order_date", "product_id", "ship_date", "quantity", "discount", "profit"]],
-    ]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    return o.select("customer_id", "order_id", "order_date", "sales", F.row_number().over(w).alias("order_rank"))
+    """Numbers each customer's lines 1, 2, 3 … by sales descending with a total tie order.
+
+    The numbering runs as a range sort on (customer, sales, ties) with per-partition offsets,
+    so a customer holding a large share of all lines is numbered by many tasks at once.
+    """
+    ties = ["order_id", "order_date", "product_id", "ship_date", "quantity", "discount", "profit", "ship_mode"]
+    order = [F.col("sales").desc_nulls_last(), *[F.col(x).asc_nulls_last() for x in ties]]
+    lines = o.select("customer_id", "sales", *ties)
+    numbered = global_row_number(lines, order, "order_rank", partition_by=["customer_id"])
+    return numbered.select("customer_id", "order_id", "order_date", "sales", "order_rank")
 
 
 def rank_customers(o: DataFrame, c: DataFrame) -> DataFrame:
