@@ -245,3 +245,35 @@ def test_pivot_threshold_and_topk(spark):
     assert [r.v for r in topk.top_k(df, "v", 2).collect()] == [9, 5]
     assert [r.v for r in topk.bottom_k(df, "v", 1).collect()] == [1]
     assert topk.most_frequent(df, "r", 1).collect()[0]["count"] == 2
+
+
+def test_global_dense_rank_equals_window_dense_rank(spark, scores):
+    got = windows.global_dense_rank(scores, "v", partition_by=["g"], name="d").select("id", "d")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = scores.select("id", F.dense_rank().over(w).alias("d"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_layer_round_trip_replaces_whole(spark, scratch_dir):
+    from trueledger.sources import read_layer, write_layer
+
+    root = f"{scratch_dir}/layers"
+    write_layer(spark.createDataFrame([(1, "a"), (2, None)], "k int, v string"), root, "bronze", "t")
+    write_layer(spark.createDataFrame([(3, "c")], "k int, v string"), root, "bronze", "t")
+    assert read_layer(spark, root, "bronze", "t").collect() == [(3, "c")]
+
+
+def test_enrich_orders_keeps_lines_with_unknown_keys(spark):
+    from trueledger.plans.sales import enrich_orders
+
+    o = spark.createDataFrame(
+        [("O1", "C1", "P1", 10.0, 2, 1.0, "2024-01-01", "2024-01-04"),
+         ("O2", "C9", "P9", 0.0, 0, 0.0, "2024-01-02", None)],
+        "order_id string, customer_id string, product_id string, sales double, quantity int, profit double,"
+        " order_date string, ship_date string",
+    ).withColumns({"order_date": F.to_date("order_date"), "ship_date": F.to_date("ship_date")})
+    c = spark.createDataFrame([("C1", "Ann", "Consumer", "West")], "customer_id string, customer_name string, segment string, region string")
+    p = spark.createDataFrame([("P1", "Chair", "Furniture")], "product_id string, product_name string, category string")
+    out = {r.order_id: r for r in enrich_orders(o, c, p).collect()}
+    assert (out["O1"].customer_name, out["O1"].category, out["O1"].unit_price, out["O1"].ship_days, out["O1"].line_margin) == ("Ann", "Furniture", 5.0, 3, 0.1)
+    assert (out["O2"].customer_name, out["O2"].product_name, out["O2"].unit_price, out["O2"].ship_days, out["O2"].line_margin) == (None, None, None, None, None)

@@ -39,6 +39,10 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+# Spark's default date format is yyyy-MM-dd, so a date parsed without a pattern is an ISO date.
+parse_date = parse_iso_date
+
+
 def parse_int_via_double(c: str | Column) -> Column:
     """Text to int through double, truncating: ``'12.0'`` gives 12, ``'n/a'`` null."""
     d = _col(c).try_cast("double")

@@ -143,6 +143,19 @@ def global_rank(
     return d.join(r, cond, "inner").select(*[F.col(f"_d.{c}") for c in df.columns], *extra)
 
 
+def global_dense_rank(
+    df: DataFrame,
+    col: str,
+    descending: bool = True,
+    nulls_last: bool = True,
+    partition_by: Sequence[str] = (),
+    name: str = "dense_rank",
+) -> DataFrame:
+    """``dense_rank`` (no gaps) of ``col`` over the whole table or within ``partition_by``
+    groups, by the distributed method of :func:`global_rank`."""
+    return global_rank(df, col, descending, nulls_last, partition_by, rank_name="_rank", dense_name=name).drop("_rank")
+
+
 def global_row_number(
     df: DataFrame, order: Sequence[Column], name: str = "row_number", partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -59,6 +59,12 @@ def bronze_ingest(sources: Mapping[str, DataFrame], store: LayerStore) -> DataFr
     return spark.createDataFrame(counts, "dataset string, rows_written bigint")
 
 
+def ingest_sources(sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Lands every source in ``<root>/bronze`` and reports rows per source (see
+    :func:`bronze_ingest`)."""
+    return bronze_ingest(sources, LayerStore(root))
+
+
 def silver_standardize(spark: SparkSession, store: LayerStore, feeds: list[str] = FEEDS) -> DataFrame:
     """Checks each bronze feed's column names against its contract (before cleaning), adds
     missing contract columns as typed nulls, cleans, and writes ``silver/<feed>``.
@@ -77,6 +83,12 @@ def silver_standardize(spark: SparkSession, store: LayerStore, feeds: list[str]
     return out
 
 
+def standardize_sources(spark: SparkSession, root: str, feeds: list[str] = FEEDS) -> DataFrame:
+    """Checks, cleans and stores every bronze feed under ``<root>/silver`` and reports
+    schema drift per feed (see :func:`silver_standardize`)."""
+    return silver_standardize(spark, LayerStore(root), feeds)
+
+
 # ---------------------------------------------------------------------------------------
 # Record-level comparison of CRM and billing
 # ---------------------------------------------------------------------------------------
@@ -141,13 +153,24 @@ def orphan_billing_rows(crm: DataFrame, billing: DataFrame) -> DataFrame:
     return orphan_records(billing.select(*BILLING_FINDING_COLUMNS), crm, "customer_id")
 
 
+def persist_findings(findings: Mapping[str, DataFrame], store: LayerStore) -> list[str]:
+    """Stores each findings table under ``findings/<name>`` for investigation, replacing the
+    previous run's copy; returns the paths written."""
+    return [store.write(df, "findings", name) for name, df in findings.items()]
+
+
 def compare_stage(spark: SparkSession, store: LayerStore) -> DataFrame:
     """Reads silver CRM and billing, stores the findings (orphan billing rows and duplicated
     CRM keys) and the summary, and returns the stored one-row summary."""
     crm = store.read(spark, "silver", "crm")
     billing = store.read(spark, "silver", "billing")
-    store.write(orphan_billing_rows(crm, billing), "findings", "billing_orphans")
-    store.write(duplicate_keys(crm, "customer_id"), "findings", "crm_duplicate_keys")
+    persist_findings(
+        {
+            "billing_orphans": orphan_billing_rows(crm, billing),
+            "crm_duplicate_keys": duplicate_keys(crm, "customer_id"),
+        },
+        store,
+    )
     store.write(comparison_summary(crm, billing), "gold", "comparison_summary")
     return store.read(spark, "gold", "comparison_summary")
 

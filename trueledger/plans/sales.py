@@ -394,19 +394,32 @@ def order_enrichment(raw: DataFrame) -> DataFrame:
             ).alias("_p")
         )
     )
+    return enrich_orders(
+        o,
+        cust.select("customer_id", "_c.customer_name", "_c.segment", "_c.region"),
+        prod.select("product_id", "_p.product_name", "_p.category"),
+    )
+
+
+def enrich_orders(o: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
+    """Order lines ``o`` with customer attributes from ``c`` and product attributes from
+    ``p`` (each at most one row per id) attached, plus unit price, shipping days and margin.
+
+    Lines whose customer or product is unknown are kept with null attributes.
+    """
     sales = F.col("sales").cast("double")
     return (
-        o.join(cust, "customer_id", "left")
-        .join(prod, "product_id", "left")
+        o.join(c, "customer_id", "left")
+        .join(p, "product_id", "left")
         .select(
             "order_id",
             "customer_id",
             "product_id",
-            F.col("_c.customer_name").alias("customer_name"),
-            F.col("_c.segment").alias("segment"),
-            F.col("_c.region").alias("region"),
-            F.col("_p.product_name").alias("product_name"),
-            F.col("_p.category").alias("category"),
+            "customer_name",
+            "segment",
+            "region",
+            "product_name",
+            "category",
             F.when(F.col("quantity") != 0, sales / F.col("quantity")).alias("unit_price"),
             F.datediff("ship_date", "order_date").alias("ship_days"),
             F.when(sales != 0, F.col("profit").cast("double") / sales).alias("line_margin"),

@@ -11,7 +11,7 @@ from trueledger.sources.files import (
     read_table,
     typed_csv_load,
 )
-from trueledger.sources.layers import LayerStore
+from trueledger.sources.layers import LayerStore, read_layer, write_layer
 
 __all__ = [
     "LayerStore",
@@ -22,6 +22,8 @@ __all__ = [
     "ingest_with_lineage",
     "parquet_scan",
     "parquet_sink",
+    "read_layer",
     "read_table",
     "typed_csv_load",
+    "write_layer",
 ]
