@@ -108,10 +108,9 @@ def distribution_drift_from_daily(
     std_amount, mean_shift_pct, std_shift_pct, is_drift``.
     """
     valued = daily.filter(F.col("n_values") > 0).select("date", "n_values", "mean_value", "m2_value")
-    bounds = valued.agg(F.max("date").alias("_last"), F.min("date").alias("_first"))
-    tagged = valued.crossJoin(F.broadcast(bounds)).withColumn(
-        "period", F.floor(F.datediff("_last", "date") / days).cast("int")
-    )
+    # Scalar subqueries over the same daily rows; Spark merges them into one.
+    bounds = {"_last": valued.agg(F.max("date")).scalar(), "_first": valued.agg(F.min("date")).scalar()}
+    tagged = valued.withColumns(bounds).withColumn("period", F.floor(F.datediff("_last", "date") / days).cast("int"))
     # Parallel-variance rule: period M2 = Σ day M2 + Σ n_day·mean_day² − n·mean², one pass.
     stats = (
         tagged.groupBy("period", "_last", "_first")

@@ -42,12 +42,13 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: str | list[str]) ->
 
 
 def threshold_join(df: DataFrame, one_row: DataFrame, cond: Callable[[DataFrame, DataFrame], Column]) -> DataFrame:
-    """Joins every row to a one-row aggregate and keeps rows passing an inequality.
+    """Keeps rows passing an inequality against a one-row aggregate.
 
-    The right side is a global aggregate and has exactly one row, so broadcasting it is bounded.
+    Each column of ``one_row`` becomes a scalar subquery, so ``cond(df, one)`` reads
+    ``one["name"]`` as a value computed once, and no join is planned.
     """
-    single = F.broadcast(one_row.limit(1))
-    return df.crossJoin(single).filter(cond(df, single))
+    single = {c: one_row.select(c).scalar() for c in one_row.columns}
+    return df.filter(cond(df, single))
 
 
 def scalar_subquery(df: DataFrame, agg: Column) -> Column:

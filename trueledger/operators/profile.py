@@ -71,8 +71,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], lab
     counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
     numbered = ordered_prefix(counts, [F.col("value").asc()], partition_by=["column"], weight="_n")
     totals = numbered.select("column", F.col("_group_weight").alias("_total")).distinct()
-    qdf = df.sparkSession.createDataFrame([(float(q),) for q in qs], "q double")
-    pos = totals.crossJoin(qdf).withColumn("_pos", F.col("q") * (F.col("_total") - 1))
+    pos = totals.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).withColumn(
+        "_pos", F.col("q") * (F.col("_total") - 1)
+    )
     pos = pos.select(
         "column", "q", "_pos",
         F.inline(F.array(

@@ -50,15 +50,11 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, support: float | No
         .select(F.explode(f"{col}_freqItems").alias(col))
         .distinct()
     )
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     counted = (
         df.select(col)
         .join(F.broadcast(candidates), col, "left_semi")
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias(name))
     )
-    return (
-        counted.crossJoin(F.broadcast(total))
-        .filter(F.col(name) >= F.col("_total") * F.lit(min_share))
-        .select(col, name)
-    )
+    return counted.filter(F.col(name) >= total * F.lit(min_share)).select(col, name)

@@ -166,10 +166,8 @@ def validate_billing(billing: DataFrame, crm: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("customer_known"),
     )
     per_txn = billing.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-    repeated = per_txn.agg(
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("transaction_id_unique")
-    )
-    one = row_counts.crossJoin(repeated)
+    repeated = per_txn.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))).scalar()
+    one = row_counts.withColumn("transaction_id_unique", repeated)
     structs = [
         F.struct(
             F.lit(name).alias("rule"),
@@ -238,13 +236,16 @@ def trust_score(crm_raw: DataFrame, billing_raw: DataFrame, analytics_raw: DataF
     cmp = comparison_summary(crm, billing)
     rec = mismatch_summary(daily_kpi_reconciliation(billing, clean_analytics(analytics_raw)))
     daily = billing_daily_moments(billing_raw)
-    vol = billing_volume_drift(billing_raw, daily).agg(
-        F.try_divide(F.count_if("is_drift").cast("double"), F.count(F.lit(1)).cast("double")).alias("_vol_share")
-    )
-    dist = billing_distribution_drift(billing_raw, daily).agg(
-        F.try_divide(F.count_if("is_drift").cast("double"), F.count(F.lit(1)).cast("double")).alias("_dist_share")
+    drift_share = F.try_divide(F.count_if("is_drift").cast("double"), F.count(F.lit(1)).cast("double"))
+    # Each one-row figure joins the comparison row as a scalar subquery.
+    one = cmp.withColumns(
+        {
+            "days_with_mismatch": rec.select("days_with_mismatch").scalar(),
+            "days_compared": rec.select("days_compared").scalar(),
+            "_vol_share": billing_volume_drift(billing_raw, daily).agg(drift_share).scalar(),
+            "_dist_share": billing_distribution_drift(billing_raw, daily).agg(drift_share).scalar(),
+        }
     )
-    one = cmp.crossJoin(rec).crossJoin(vol).crossJoin(dist)
     crm_rows = F.col("crm_row_count").cast("double")
     bill_rows = F.col("billing_row_count").cast("double")
     comps = {

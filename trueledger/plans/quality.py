@@ -131,7 +131,7 @@ def comparison_summary(crm: DataFrame, billing: DataFrame) -> DataFrame:
         total("_bill_ma").alias("billing_missing_amount"),
     )
     billing_dups = excess_duplicates(billing, "transaction_id", "billing_duplicate_transaction_ids")
-    return link_stats.crossJoin(billing_dups).select(
+    return link_stats.withColumn("billing_duplicate_transaction_ids", billing_dups.scalar()).select(
         "crm_row_count",
         "billing_row_count",
         "crm_duplicate_customer_ids",

@@ -89,7 +89,7 @@ def _mean_total(totals: DataFrame) -> DataFrame:
 def above_average_members(o: DataFrame, c: DataFrame) -> DataFrame:
     """C rows of customers whose total sales exceed the mean customer total."""
     totals = cut_lineage(o.groupBy("customer_id").agg(dec_sum("sales").alias("total_sales")))
-    above = totals.crossJoin(F.broadcast(_mean_total(totals))).filter(F.col("total_sales") > F.col("_avg"))
+    above = totals.filter(F.col("total_sales") > _mean_total(totals).scalar())
     return c.join(above.select("customer_id"), "customer_id", "inner").select(
         "customer_id", "customer_name", "segment", "region"
     )
@@ -97,15 +97,14 @@ def above_average_members(o: DataFrame, c: DataFrame) -> DataFrame:
 
 def sales_vs_average(o: DataFrame) -> DataFrame:
     """Each line against the mean line sales, largest gap first."""
-    mean = o.agg((F.sum("sales").cast("double") / F.count("sales")).alias("_mean"))
+    mean = o.agg(F.sum("sales").cast("double") / F.count("sales")).scalar()
     return (
-        o.crossJoin(F.broadcast(mean))
-        .select(
+        o.select(
             "order_id",
             "customer_id",
             "sales",
-            F.round("_mean", 2).alias("avg_order_sales"),
-            F.round(F.col("sales").cast("double") - F.col("_mean"), 2).alias("diff_from_avg"),
+            F.round(mean, 2).alias("avg_order_sales"),
+            F.round(F.col("sales").cast("double") - mean, 2).alias("diff_from_avg"),
         )
         .orderBy(F.col("diff_from_avg").desc_nulls_last())
     )
@@ -225,7 +224,8 @@ def single_order_customers(o: DataFrame, c: DataFrame) -> DataFrame:
 def above_average_margin(o: DataFrame, c: DataFrame) -> DataFrame:
     """Customers above the mean customer total, with the margin, by sales descending."""
     totals = cut_lineage(o.groupBy("customer_id").agg(dec_sum("sales").alias("total_sales")))
-    above = totals.crossJoin(F.broadcast(_mean_total(totals))).filter(F.col("total_sales") > F.col("_avg"))
+    mean = _mean_total(totals).scalar()
+    above = totals.filter(F.col("total_sales") > mean)
     return (
         above.join(c, "customer_id", "inner")
         .select(
@@ -233,7 +233,7 @@ def above_average_margin(o: DataFrame, c: DataFrame) -> DataFrame:
             "segment",
             "region",
             "total_sales",
-            F.round(F.col("total_sales") - F.col("_avg"), 2).cast("double").alias("above_avg_by"),
+            F.round(F.col("total_sales") - mean, 2).cast("double").alias("above_avg_by"),
         )
         .orderBy(F.col("total_sales").desc_nulls_last())
     )
