@@ -12,6 +12,8 @@ CASES = [
     ("transaction_conflicts_query", "TRANSACTION_CONFLICTS_SQL"),
     ("volume_drift_query", "VOLUME_DRIFT_SQL"),
     ("distribution_drift_query", "DISTRIBUTION_DRIFT_SQL"),
+    ("store_day_anomalies_query", "STORE_DAY_ANOMALIES_SQL"),
+    ("late_revenue_impact_query", "LATE_REVENUE_IMPACT_SQL"),
 ]
 
 
@@ -23,3 +25,76 @@ def test_billing_query_matches_sql(spark, sf001, query, sql):
 def test_validate_billing_matches_sql(spark, sf001, scratch_dir):
     df = billing.validate_billing_query(spark, sf001, root=scratch_dir)
     assert_matches_sql(df, sf001, billing.VALIDATE_BILLING_SQL)
+
+
+BILLING_SCHEMA = (
+    "transaction_id long, customer_id long, amount string, transaction_date string, status string,"
+    " store_id long, received_at timestamp"
+)
+
+
+def _billing_rows(spark, rows):
+    from datetime import datetime, timezone
+
+    def ts(s):
+        return datetime.fromisoformat(s).replace(tzinfo=timezone.utc)
+
+    return spark.createDataFrame([(*r[:6], ts(r[6])) for r in rows], BILLING_SCHEMA)
+
+
+def test_store_day_anomalies_fill_gaps_and_flag_spikes(spark):
+    import numpy as np
+
+    rows = []
+    # Store 1: 10 a day for 30 days, then 100 on day 31; store 2 sells on days 1 and 32 only.
+    for day in range(1, 32):
+        rows.append((day, 1, "100.0" if day == 31 else "10.0", f"2024-01-{day:02d}", "completed", 1, "2024-02-05T00:00:00"))
+    rows.append((100, 2, "5.0", "2024-01-01", "completed", 2, "2024-02-05T00:00:00"))
+    rows.append((101, 2, "7.0", "2024-02-01", "completed", 2, "2024-02-05T00:00:00"))
+    # Not counted: another status, an unparsable date, a non-numeric amount (still a sale day).
+    rows.append((102, 1, "999.0", "2024-01-15", "refunded", 1, "2024-02-05T00:00:00"))
+    rows.append((103, 1, "999.0", "15/01/2024", "completed", 1, "2024-02-05T00:00:00"))
+    rows.append((104, 2, "n/a", "2024-01-10", "completed", 2, "2024-02-05T00:00:00"))
+    out = {(r.store_id, str(r.date)): r for r in billing.store_day_anomalies(_billing_rows(spark, rows)).collect()}
+    assert sorted(out) == [(1, "2024-01-31"), (2, "2024-01-31"), (2, "2024-02-01")]
+    spike = out[(1, "2024-01-31")]
+    assert (spike.revenue, spike.window_mean, spike.window_std, spike.z, spike.is_anomaly) == (100.0, 10.0, 0.0, None, True)
+    series = np.array([5.0] + [0.0] * 30 + [7.0])
+    for day_index, key in [(30, (2, "2024-01-31")), (31, (2, "2024-02-01"))]:
+        prior = series[day_index - 30:day_index]
+        r = out[key]
+        assert r.revenue == series[day_index]
+        assert r.window_mean == pytest.approx(prior.mean())
+        assert r.window_std == pytest.approx(prior.std(ddof=1))
+        if prior.std(ddof=1) == 0:
+            assert r.z is None and r.is_anomaly == (series[day_index] != prior.mean())
+        else:
+            z = (series[day_index] - prior.mean()) / prior.std(ddof=1)
+            assert r.z == pytest.approx(z) and r.is_anomaly == (abs(z) > 3)
+
+
+def test_late_revenue_impact_cut_off_is_the_fourth_utc_day(spark):
+    rows = [
+        (1, 1, "10.0", "2024-03-01", "completed", 7, "2024-03-01T12:00:00"),
+        (2, 1, "20.0", "2024-03-01", "completed", 7, "2024-03-04T23:59:59.999999"),
+        (3, 1, "40.0", "2024-03-01", "completed", 7, "2024-03-05T00:00:00"),
+        (3, 1, "40.0", "2024-03-01", "completed", 7, "2024-03-05T00:00:00"),
+        (4, 1, "80.0", "2024-03-01", "pending", 7, "2024-03-01T00:00:00"),
+        (5, 1, "x", "2024-03-01", "completed", 7, "2024-03-01T00:00:00"),
+        (6, 1, "5.0", "2024-03-02", "completed", 7, "2024-03-02T00:00:00"),
+    ]
+    out = {str(r.transaction_date): r for r in billing.late_revenue_impact(_billing_rows(spark, rows)).collect()}
+    first = out["2024-03-01"]
+    assert (first.rows, first.late_rows, first.total_revenue, first.on_time_revenue, first.late_revenue) == (4, 2, 110.0, 30.0, 80.0)
+    assert first.late_revenue_pct == 72.73
+    assert (out["2024-03-02"].late_rows, out["2024-03-02"].late_revenue_pct) == (0, 0.0)
+
+
+def test_on_time_revenue_is_what_streaming_counts(spark, sf001):
+    from conftest import rows_of_spark, rows_of_sql
+
+    from trueledger.streaming.queries import STREAM_DAILY_STORE_REVENUE_SQL
+
+    impact = billing.late_revenue_impact_query(spark, sf001).filter("rows > late_rows")
+    got = rows_of_spark(impact.select("store_id", "transaction_date", "on_time_revenue", (impact.rows - impact.late_rows)))
+    assert sorted(got, key=repr) == sorted(rows_of_sql(sf001, STREAM_DAILY_STORE_REVENUE_SQL), key=repr)

@@ -14,6 +14,7 @@ PLAIN = [
     (ecommerce, "monthly_active_customers"),
     (ecommerce, "cohort_retention"),
     (ecommerce, "spend_tiers"),
+    (ecommerce, "customer_spend_tiers_by_month"),
 ]
 EXPORTS = ["catalog_clean_export", "employee_bonus_export", "sales_clean_export", "ecommerce_clean_export"]
 
@@ -37,3 +38,30 @@ def test_employee_export_reports_count_before_null_drop(spark, sf001, scratch_di
     report = spark.read.parquet(f"{scratch_dir}/employee_bonus_report").first()[0]
     csv_rows = spark.read.csv(f"{scratch_dir}/employee_bonus_csv").count()
     assert report >= rows == csv_rows
+
+
+def test_monthly_tiers_match_window_ntile_and_previous_month(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(f"c{i}", "2024-01-10", 1, float(10 * i)) for i in range(1, 6)]
+    rows += [("c1", "2024-02-03", 1, 500.0), ("c2", "2024-02-04", 2, 1.0), ("c9", "2024-02-05", 1, 3.0)]
+    rows += [("c2", "2024-04-01", 1, 9.0), (None, "2024-01-10", 1, 99.0), ("c3", None, 1, 99.0)]
+    rows += [("c5", "2024-01-10", 1, 50.0)]  # an exact repeat, removed by the cleaning
+    orders = spark.createDataFrame(rows, "customer string, order_date string, quantity int, price double").withColumn(
+        "order_date", F.to_date("order_date")
+    )
+    got = {(str(r.month), r.customer): (r.monthly_spend, r.tier, r.previous_tier)
+           for r in ecommerce.customer_spend_tiers_by_month(cleaning.clean_ecommerce_orders(orders)).collect()}
+    assert got[("2024-01-01", "c5")] == (50.0, 1, None)
+    assert [got[("2024-01-01", c)][1] for c in ["c5", "c4", "c3", "c2", "c1"]] == [1, 1, 2, 3, 4]
+    assert got[("2024-02-01", "c1")] == (500.0, 1, 4)
+    assert got[("2024-02-01", "c2")] == (2.0, 3, 3)
+    assert got[("2024-02-01", "c9")] == (3.0, 2, None)
+    assert got[("2024-04-01", "c2")] == (9.0, 1, None)
+    assert len(got) == 9
+    monthly = cleaning.clean_ecommerce_orders(orders).filter("customer IS NOT NULL AND order_date IS NOT NULL").groupBy(
+        F.trunc("order_date", "month").alias("m"), "customer"
+    ).agg(F.sum("TotalAmount").alias("s"))
+    want = monthly.select("m", "customer", F.ntile(4).over(Window.partitionBy("m").orderBy(F.desc("s"), "customer")).alias("t"))
+    assert {(str(r.m), r.customer): r.t for r in want.collect()} == {k: v[1] for k, v in got.items()}

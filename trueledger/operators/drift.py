@@ -8,6 +8,8 @@ same daily figures.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +33,75 @@ def daily_moments(df: DataFrame, date_col: str, value_col: str | None = None) ->
     return cut_lineage(df.filter(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("date")).agg(*aggs))
 
 
-def daily_counts_on_calendar(daily: DataFrame) -> DataFrame:
-    """Rows per day on a gap-free calendar from the first to the last day of ``daily``
-    (``date, row_count``); a day without rows counts 0."""
-    bounds = daily.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+def fill_calendar(
+    daily: DataFrame, value_cols: Sequence[str], partition_by: Sequence[str] = (), date_col: str = "date"
+) -> DataFrame:
+    """Per ``partition_by`` group, one row for every day from the group's first to its last
+    day in ``daily``, with ``value_cols`` taken from ``daily`` and 0 on days it lacks.
+
+    ``daily`` holds at most one row per group and day. Rows with a null group key or date
+    are left out. The calendar grows with groups × days, not with the rows behind ``daily``.
+    """
+    groups = list(partition_by)
+    keyed = daily.filter(F.col(date_col).isNotNull())
+    for g in groups:
+        keyed = keyed.filter(F.col(g).isNotNull())
+    bounds = keyed.groupBy(*groups).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
     calendar = bounds.filter(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date")
+        *groups, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(date_col)
     )
-    return calendar.join(daily.select("date", "row_count"), "date", "left").select(
-        "date", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
+    joined = calendar.join(keyed.select(*groups, date_col, *value_cols), [*groups, date_col], "left")
+    return joined.select(*groups, date_col, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols])
+
+
+def rolling_zscore(
+    df: DataFrame,
+    value_col: str,
+    partition_by: Sequence[str] = (),
+    date_col: str = "date",
+    window: int = 30,
+    z_threshold: float = 3.0,
+    flag: str = "is_drift",
+) -> DataFrame:
+    """Scores each row of a gap-free daily series against the ``window`` rows before it in
+    its ``partition_by`` group: ``window_mean``, ``window_std`` (sample), ``z = (value − mean)
+    / std`` (null when the deviation is 0) and ``flag`` when ``|z| > z_threshold`` or, with a
+    zero deviation, when the value differs from the mean. Rows without a full window are not
+    returned.
+
+    The window is partitioned by group and ordered by day, so a task holds one group's days;
+    the series has one row per day, however many rows were aggregated into each day.
+    """
+    groups = list(partition_by)
+    w = Window.partitionBy(*groups).orderBy(date_col).rowsBetween(-window, -1)
+    scored = df.select(
+        *groups,
+        date_col,
+        value_col,
+        F.avg(value_col).over(w).alias("window_mean"),
+        F.stddev_samp(value_col).over(w).alias("window_std"),
+        F.count(F.lit(1)).over(w).alias("_n"),
+    ).filter(F.col("_n") == window)
+    v = F.col(value_col)
+    z = F.when(F.col("window_std") != 0, (v - F.col("window_mean")) / F.col("window_std"))
+    return scored.select(
+        *groups,
+        date_col,
+        value_col,
+        "window_mean",
+        "window_std",
+        z.alias("z"),
+        F.when(F.col("window_std") == 0, v != F.col("window_mean")).otherwise(F.abs(z) > z_threshold).alias(flag),
     )
 
 
+def daily_counts_on_calendar(daily: DataFrame) -> DataFrame:
+    """Rows per day on a gap-free calendar from the first to the last day of ``daily``
+    (``date, row_count``); a day without rows counts 0."""
+    filled = fill_calendar(daily.select("date", "row_count"), ["row_count"])
+    return filled.withColumn("row_count", F.col("row_count").cast("long"))
+
+
 def volume_drift(df: DataFrame, date_col: str, window: int = 30, z_threshold: float = 3.0) -> DataFrame:
     """Scores each day with ``window`` earlier calendar days against their counts; see
     :func:`volume_drift_from_daily`."""
@@ -55,27 +114,8 @@ def volume_drift_from_daily(daily: DataFrame, window: int = 30, z_threshold: flo
     or, with a zero deviation, when the count differs from the mean. Days without a full
     window are not returned.
     """
-    counts = daily_counts_on_calendar(daily)
     # The calendar spans the data's date range (days, not rows), so one ordered window is small.
-    w = Window.orderBy("date").rowsBetween(-window, -1)
-    scored = counts.select(
-        "date",
-        "row_count",
-        F.avg("row_count").over(w).alias("window_mean"),
-        F.stddev_samp("row_count").over(w).alias("window_std"),
-        F.count(F.lit(1)).over(w).alias("_n"),
-    ).filter(F.col("_n") == window)
-    z = F.when(F.col("window_std") != 0, (F.col("row_count") - F.col("window_mean")) / F.col("window_std"))
-    return scored.select(
-        "date",
-        "row_count",
-        "window_mean",
-        "window_std",
-        z.alias("z"),
-        F.when(F.col("window_std") == 0, F.col("row_count") != F.col("window_mean"))
-        .otherwise(F.abs(z) > z_threshold)
-        .alias("is_drift"),
-    )
+    return rolling_zscore(daily_counts_on_calendar(daily), "row_count", window=window, z_threshold=z_threshold)
 
 
 def _shift_pct(new: Column, old: Column) -> Column:

@@ -172,10 +172,13 @@ def global_row_number(
     )
 
 
-def global_ntile(df: DataFrame, order: Sequence[Column], n: int, name: str = "ntile") -> DataFrame:
-    """Splits rows, in ``order``, into ``n`` groups as equal as possible, earlier groups taking
-    the extra rows (the SQL ``NTILE`` rule), without a single-task window."""
-    numbered = ordered_prefix(df, order)
+def global_ntile(
+    df: DataFrame, order: Sequence[Column], n: int, name: str = "ntile", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Splits rows of the whole table, or of each ``partition_by`` group, in ``order`` into
+    ``n`` tiles as equal as possible, earlier tiles taking the extra rows (the SQL ``NTILE``
+    rule), without a single-task window."""
+    numbered = ordered_prefix(df, order, partition_by)
     q = F.floor(F.col("_group_rows") / n)
     r = F.col("_group_rows") - q * n
     idx = F.col("_index")

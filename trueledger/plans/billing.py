@@ -21,14 +21,21 @@ from trueledger.functions import (
     parse_iso_date,
     percent_of,
     utc_date,
+    utc_day_start_micros,
+)
+from trueledger.operators.drift import (
+    daily_moments,
+    distribution_drift_from_daily,
+    fill_calendar,
+    rolling_zscore,
+    volume_drift_from_daily,
 )
-from trueledger.operators.drift import daily_moments, distribution_drift_from_daily, volume_drift_from_daily
 from trueledger.operators.profile import table_profile
 from trueledger.operators.quality import version_conflicts
 from trueledger.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from trueledger.plans.feeds import BILLING_COLUMNS, clean_analytics, clean_billing, clean_crm, money_sum, read_feed
 from trueledger.plans.quality import comparison_summary, daily_kpi_reconciliation, mismatch_summary
-from trueledger.session import run_root
+from trueledger.session import cut_lineage, run_root
 from trueledger.sources import LayerStore
 
 
@@ -196,6 +203,54 @@ def billing_distribution_drift(billing: DataFrame, daily: DataFrame | None = Non
     return distribution_drift_from_daily(daily if daily is not None else billing_daily_moments(billing))
 
 
+def store_day_anomalies(billing: DataFrame, window: int = 30, z_threshold: float = 3.0) -> DataFrame:
+    """Per store and sale day, completed revenue scored against the same store's previous
+    ``window`` calendar days: ``store_id, date, revenue, window_mean, window_std, z,
+    is_anomaly``. Days inside a store's active span without completed sales count as 0.
+
+    Billing is reduced to one row per store and day first (combined map-side), so a store
+    with a large share of the rows is one short series of days in the window step.
+    """
+    done = clean_billing(billing).filter((F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull())
+    daily = done.groupBy("store_id", F.col("transaction_date").alias("date")).agg(
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue")
+    )
+    # The calendar reads the store-days twice (bounds, then values): store them once, so
+    # billing is scanned once.
+    filled = fill_calendar(cut_lineage(daily), ["revenue"], ["store_id"])
+    return rolling_zscore(filled, "revenue", ["store_id"], window=window, z_threshold=z_threshold, flag="is_anomaly")
+
+
+def late_revenue_impact(billing: DataFrame, lateness_days: int = 3) -> DataFrame:
+    """Per store and sale day, completed revenue split by arrival: rows received before the
+    start of the ``lateness_days + 1``-th UTC day after the sale are on time (the rows the
+    streaming revenue accepts), the rest arrive too late for it.
+
+    ``store_id, transaction_date, rows, late_rows, total_revenue, on_time_revenue,
+    late_revenue, late_revenue_pct`` (percent of total revenue, null when it is 0).
+    """
+    counted = billing.filter(F.col("status") == COMPLETED).select(
+        "store_id",
+        parse_iso_date("transaction_date").alias("transaction_date"),
+        parse_double("amount").alias("amount"),
+        "received_at",
+    ).filter(F.col("transaction_date").isNotNull() & F.col("amount").isNotNull())
+    on_time = F.coalesce(
+        F.unix_micros("received_at") < utc_day_start_micros("transaction_date", lateness_days + 1), F.lit(False)
+    )
+    split = counted.withColumns(
+        {"_late": ~on_time, "_on_time_amount": F.when(on_time, F.col("amount")), "_late_amount": F.when(~on_time, F.col("amount"))}
+    )
+    totals = split.groupBy("store_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_late").alias("late_rows"),
+        money_sum("amount").alias("total_revenue"),
+        F.coalesce(money_sum("_on_time_amount"), F.lit(0.0)).alias("on_time_revenue"),
+        F.coalesce(money_sum("_late_amount"), F.lit(0.0)).alias("late_revenue"),
+    )
+    return totals.withColumn("late_revenue_pct", percent_of("late_revenue", "total_revenue"))
+
+
 def approx_daily_distinct_customers(billing: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct completed customers per store and day (HyperLogLog++)."""
     b = clean_billing(billing).filter((F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull())
@@ -320,6 +375,14 @@ def distribution_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_distribution_drift(read_feed(spark, data_dir, "billing"))
 
 
+def store_day_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_day_anomalies(read_feed(spark, data_dir, "billing"))
+
+
+def late_revenue_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_revenue_impact(read_feed(spark, data_dir, "billing"))
+
+
 def approx_daily_distinct_customers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_daily_distinct_customers(read_feed(spark, data_dir, "billing"))
 
@@ -485,3 +548,36 @@ SELECT * FROM (VALUES (1, 'transaction_id', 'bigint'), (2, 'customer_id', 'bigin
                       (7, 'received_at', 'timestamp')) AS t(position, column_name, data_type),
 LATERAL (SELECT [c1, c2, c3, c4, c5, c6, c7][position] AS non_null, total_rows FROM n)
 """
+
+STORE_DAY_ANOMALIES_SQL = f"""
+WITH s AS (SELECT store_id, {_DATE} AS d, TRY_CAST(amount AS DOUBLE) AS amount
+           FROM billing_txns WHERE status = 'completed'),
+daily AS (SELECT store_id, d, COALESCE(SUM(amount::DECIMAL(38, 6))::DOUBLE, 0.0) AS revenue
+          FROM s WHERE d IS NOT NULL AND store_id IS NOT NULL GROUP BY 1, 2),
+bounds AS (SELECT store_id, MIN(d) AS lo, MAX(d) AS hi FROM daily GROUP BY 1),
+cal AS (SELECT store_id, UNNEST(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS d FROM bounds),
+filled AS (SELECT cal.store_id, cal.d, COALESCE(daily.revenue, 0.0) AS revenue
+           FROM cal LEFT JOIN daily ON cal.store_id = daily.store_id AND cal.d = daily.d),
+scored AS (SELECT store_id, d, revenue, AVG(revenue) OVER w AS m, STDDEV_SAMP(revenue) OVER w AS sd,
+                  COUNT(*) OVER w AS n
+           FROM filled WINDOW w AS (PARTITION BY store_id ORDER BY d ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT store_id, d AS date, revenue, m AS window_mean, sd AS window_std,
+       CASE WHEN sd <> 0 THEN (revenue - m) / sd END AS z,
+       CASE WHEN sd = 0 THEN revenue <> m ELSE abs((revenue - m) / sd) > 3 END AS is_anomaly
+FROM scored WHERE n = 30
+"""
+
+LATE_REVENUE_IMPACT_SQL = f"""
+WITH s AS (SELECT store_id, {_DATE} AS d, TRY_CAST(amount AS DOUBLE) AS a, received_at
+           FROM billing_txns WHERE status = 'completed'),
+c AS (SELECT *, COALESCE(received_at < (d + 4)::TIMESTAMPTZ, false) AS on_time
+      FROM s WHERE d IS NOT NULL AND a IS NOT NULL),
+g AS (SELECT store_id, d, COUNT(*) AS rows, COUNT(*) FILTER (WHERE NOT on_time) AS late_rows,
+             SUM(a::DECIMAL(38, 6))::DOUBLE AS total_revenue,
+             COALESCE(SUM(a::DECIMAL(38, 6)) FILTER (WHERE on_time)::DOUBLE, 0.0) AS on_time_revenue,
+             COALESCE(SUM(a::DECIMAL(38, 6)) FILTER (WHERE NOT on_time)::DOUBLE, 0.0) AS late_revenue
+      FROM c GROUP BY 1, 2)
+SELECT store_id, d AS transaction_date, rows, late_rows, total_revenue, on_time_revenue, late_revenue,
+       CASE WHEN total_revenue <> 0 THEN round(late_revenue / total_revenue * 100, 2) END AS late_revenue_pct
+FROM g
+"""

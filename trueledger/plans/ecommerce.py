@@ -81,6 +81,32 @@ def spend_tiers(orders: DataFrame, tiers: int = 4) -> DataFrame:
     return global_ntile(totals, order, tiers, "tier").select("customer", "total_spend", "tier")
 
 
+def customer_spend_tiers_by_month(orders: DataFrame, tiers: int = 4) -> DataFrame:
+    """Per calendar month, customers split into ``tiers`` spend tiers of that month (tier 1
+    highest, ties by customer, earlier tiers taking the extra customers), with the tier the
+    customer had in the previous calendar month (null when it did not order then).
+
+    ``month, customer, monthly_spend, tier, previous_tier``. The tiers of all months come from
+    one distributed NTILE partitioned by month; the previous tier is an equi-join of the tiers
+    with themselves shifted by one month, so no customer's history passes through one task.
+    """
+    monthly = (
+        orders.filter(F.col("customer").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("month"), "customer")
+        .agg(money_sum("TotalAmount").alias("monthly_spend"))
+    )
+    order = [F.col("monthly_spend").desc_nulls_last(), F.col("customer").asc()]
+    tiered = global_ntile(monthly, order, tiers, "tier", partition_by=["month"]).select(
+        "month", "customer", "monthly_spend", "tier"
+    )
+    earlier = tiered.select(
+        F.add_months("month", 1).alias("month"), "customer", F.col("tier").alias("previous_tier")
+    )
+    return tiered.join(earlier, ["month", "customer"], "left").select(
+        "month", "customer", "monthly_spend", "tier", "previous_tier"
+    )
+
+
 def customer_spend_query(spark, data_dir):
     return customer_spend(read_orders(spark, data_dir))
 
@@ -101,6 +127,10 @@ def spend_tiers_query(spark, data_dir):
     return spend_tiers(read_orders(spark, data_dir))
 
 
+def customer_spend_tiers_by_month_query(spark, data_dir):
+    return customer_spend_tiers_by_month(read_orders(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # ---------------------------------------------------------------------------------------
@@ -138,3 +168,12 @@ WITH t AS (SELECT customer, SUM(TotalAmount::DECIMAL(38, 6))::DOUBLE AS total_sp
 SELECT customer, total_spend, (ntile(4) OVER (ORDER BY total_spend DESC NULLS LAST, customer ASC))::INTEGER AS tier
 FROM t
 """
+
+CUSTOMER_SPEND_TIERS_BY_MONTH_SQL = f"""
+WITH m AS (SELECT date_trunc('month', order_date)::DATE AS month, customer,
+                  SUM(TotalAmount::DECIMAL(38, 6))::DOUBLE AS monthly_spend
+           FROM {_CLEAN} WHERE customer IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, NTILE(4) OVER (PARTITION BY month ORDER BY monthly_spend DESC NULLS LAST, customer ASC) AS tier FROM m)
+SELECT t.month, t.customer, t.monthly_spend, t.tier, p.tier AS previous_tier
+FROM t LEFT JOIN t AS p ON p.customer = t.customer AND (p.month + INTERVAL 1 MONTH)::DATE = t.month
+"""
