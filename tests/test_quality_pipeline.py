@@ -13,6 +13,14 @@ def test_reconciliation_summary_matches_sql(spark, sf001):
     assert_matches_sql(quality.reconciliation_summary_query(spark, sf001), sf001, quality.RECONCILIATION_SUMMARY_SQL)
 
 
+def test_store_reconciliation_trend_matches_sql_and_adds_up(spark, sf001):
+    trend = quality.store_reconciliation_trend_query(spark, sf001)
+    assert_matches_sql(trend, sf001, quality.STORE_RECONCILIATION_TREND_SQL)
+    total = quality.reconciliation_summary_query(spark, sf001).first()
+    sums = trend.groupBy().sum("days_compared", "days_with_mismatch", "days_missing_in_billing").first()
+    assert tuple(sums) == (total.days_compared, total.days_with_mismatch, total.days_missing_in_billing)
+
+
 def test_crm_billing_comparison_matches_sql(spark, sf001, scratch_dir):
     df = quality.crm_billing_comparison_query(spark, sf001, root=scratch_dir)
     assert_matches_sql(df, sf001, quality.CRM_BILLING_COMPARISON_SQL)

@@ -10,13 +10,13 @@ marketplace customer that holds a tenth of billing is one row in every join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from trueledger.functions import COMPLETED, exceeds_tolerance, percent_of, relative_diff
+from trueledger.functions import COMPLETED, exceeds_tolerance, month_start, percent_of, relative_diff
 from trueledger.operators.quality import duplicate_keys, excess_duplicates, orphan_records, schema_drift
 from trueledger.operators.rows import conform_to_schema
 from trueledger.plans.feeds import (
@@ -235,16 +235,19 @@ def daily_kpi_reconciliation(billing: DataFrame, analytics: DataFrame) -> DataFr
     return reconcile_aggregates(reported, daily_rollup(billing), ["store_id", "date"]).select(*RECONCILED_COLUMNS)
 
 
-def mismatch_summary(reconciled: DataFrame) -> DataFrame:
-    """Six figures over reconciled rows: rows compared, rows missing on each side, mismatches,
-    mismatch rate (%) and the average revenue difference (%)."""
-    return reconciled.agg(
+def mismatch_summary(reconciled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Six figures over reconciled rows, for all rows or per ``keys`` group: rows compared,
+    rows missing on each side, mismatches, mismatch rate (%) and the average revenue
+    difference (%)."""
+    names = list(keys)
+    return reconciled.groupBy(*names).agg(
         F.count(F.lit(1)).alias("days_compared"),
         F.count_if(F.col("total_customers").isNull()).alias("days_missing_in_analytics"),
         F.count_if(F.col("billing_total_customers").isNull()).alias("days_missing_in_billing"),
         F.count_if(F.col("mismatch_flag")).alias("days_with_mismatch"),
         F.avg("revenue_diff_pct").alias("_avg_rev"),
     ).select(
+        *names,
         "days_compared",
         "days_missing_in_analytics",
         "days_missing_in_billing",
@@ -254,6 +257,14 @@ def mismatch_summary(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def store_reconciliation_trend(reconciled: DataFrame) -> DataFrame:
+    """The summary figures per store and calendar month of the reconciled store-days
+    (``month`` is null for days whose date could not be read), to show which store's
+    reported KPIs disagree with billing, and since when."""
+    monthly = reconciled.withColumn("month", month_start("date"))
+    return mismatch_summary(monthly, ["store_id", "month"])
+
+
 def reconcile_stage(spark: SparkSession, store: LayerStore) -> DataFrame:
     """Reads silver billing and analytics, writes the reconciled rows and their summary as
     gold tables (replacing previous ones), and returns the stored summary."""
@@ -379,6 +390,10 @@ def reconciliation_summary_query(spark: SparkSession, data_dir: str) -> DataFram
     return mismatch_summary(daily_kpi_reconciliation_frame(spark, data_dir))
 
 
+def store_reconciliation_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_reconciliation_trend(daily_kpi_reconciliation_frame(spark, data_dir))
+
+
 def quality_run_all_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All four stages over the feeds of ``data_dir``; headline figures per stage."""
     store = LayerStore(root or run_root(spark, "quality_run_all"))
@@ -480,3 +495,14 @@ WITH b AS ({CLEAN_BILLING_SQL})
 SELECT transaction_id, customer_id, amount, transaction_date, status, store_id FROM b
 WHERE NOT EXISTS (SELECT 1 FROM crm_accounts c WHERE c.customer_id = b.customer_id)
 """
+
+STORE_RECONCILIATION_TREND_SQL = f"""
+WITH r AS ({DAILY_KPI_RECONCILIATION_SQL})
+SELECT store_id, date_trunc('month', date)::DATE AS month, COUNT(*) AS days_compared,
+       COUNT(*) FILTER (WHERE total_customers IS NULL) AS days_missing_in_analytics,
+       COUNT(*) FILTER (WHERE billing_total_customers IS NULL) AS days_missing_in_billing,
+       COUNT(*) FILTER (WHERE mismatch_flag) AS days_with_mismatch,
+       round(100.0 * COUNT(*) FILTER (WHERE mismatch_flag) / NULLIF(COUNT(*), 0), 2) AS mismatch_rate_pct,
+       round(100 * AVG(revenue_diff_pct), 2) AS avg_revenue_diff_pct
+FROM r GROUP BY 1, 2
+"""
