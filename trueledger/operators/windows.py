@@ -36,12 +36,20 @@ def sort_key(col: str, descending: bool = False, nulls_last: bool = True) -> Col
 
 
 def row_number_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Numbers rows 1, 2, 3 … within each partition in ``order`` (no gaps, no ties)."""
+    """Numbers rows 1, 2, 3 … within each partition in ``order`` (no gaps, no ties).
+
+    Each group is sorted in one task, so this suits groups of bounded size; for a key that
+    may hold a large share of the rows use ``global_row_number(..., partition_by=...)``.
+    """
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
 
 
 def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank with gaps within each partition; equal keys share a rank."""
+    """Rank with gaps within each partition; equal keys share a rank.
+
+    Each group is sorted in one task, so this suits groups of bounded size; for a key that
+    may hold a large share of the rows use ``global_rank(..., partition_by=...)``.
+    """
     return df.withColumn(name, F.rank().over(Window.partitionBy(*partition).orderBy(*order)))
 
 
