@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -179,37 +180,42 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
     """Reconciles billing against cleaned analytics per store-day as billing arrives.
 
     Each micro-batch's completed, dated rows are landed under ``root/landed``, partitioned by
-    sale month and batch (a repeated batch overwrites only its own partitions). The store-days
-    the batch touches are then rolled up again from the landed rows of those sale months only
-    (partition pruning keeps the work per batch proportional to the days it touches, not to
-    the history) and reconciled against the analytics rows of those days. Revised rows go to
-    ``root/revisions``; :func:`current_reconciliation` gives the current state, with flags
-    revised as late rows arrive.
+    sale month and batch (a repeated batch overwrites only its own partitions). The rows are
+    range-partitioned on (sale day, store) before the write, so a month with many rows is
+    written by many tasks, and sorted by sale day inside each file. The store-days the batch
+    touches are then rolled up again from the landed rows: partition pruning keeps only the
+    sale months the batch touched, and a per-month range of sale days, checked against the
+    Parquet row-group statistics, skips the other days. The work per batch thus follows the
+    days it touches, not the history. The roll-up is reconciled against the analytics rows
+    of those days. Revised rows go to ``root/revisions``; :func:`current_reconciliation`
+    gives the current state, with flags revised as late rows arrive.
     """
     spark = stream.sparkSession
     keys = ["store_id", "date"]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sales = (
-            clean_billing(batch)
-            .filter((F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull())
-            .withColumns({"sale_month": F.trunc("transaction_date", "month"), "batch_id": F.lit(batch_id)})
-        )
+    def land_and_reconcile(sales: DataFrame, batch_id: int) -> None:
         (
-            sales.repartition("sale_month")
+            sales.repartitionByRange("transaction_date", "store_id")
+            .sortWithinPartitions("sale_month", "batch_id", "transaction_date", "store_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sale_month", "batch_id")
             .parquet(f"{root}/landed")
         )
         touched = sales.select("store_id", F.col("transaction_date").alias("date")).distinct()
-        # Sale months of one batch: bounded by the lateness of arrivals, not by the data volume.
-        months = [r[0] for r in sales.select("sale_month").distinct().collect()]
-        if not months:
+        # One row per sale month of the batch: bounded by the lateness of arrivals, not by the
+        # data volume.
+        spans = sales.groupBy("sale_month").agg(
+            F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")
+        ).collect()
+        if not spans:
             return
+        in_span = F.lit(False)
+        for s in spans:
+            in_span = in_span | ((F.col("sale_month") == F.lit(s.sale_month)) & F.col("transaction_date").between(s.lo, s.hi))
         landed = (
             spark.read.parquet(f"{root}/landed")
-            .filter(F.col("sale_month").isin(months) & (F.col("batch_id") <= batch_id))
+            .filter(F.col("sale_month").isin([s.sale_month for s in spans]) & (F.col("batch_id") <= batch_id) & in_span)
             .drop("sale_month", "batch_id")
         )
         rollup = daily_rollup(landed).join(touched, keys, "left_semi")
@@ -219,6 +225,20 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
         revised = reconcile_aggregates(reported, rollup, keys).select(*RECONCILED_COLUMNS)
         revised.write.mode("overwrite").parquet(f"{root}/revisions/batch_id={batch_id}")
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sales = (
+            clean_billing(batch)
+            .filter((F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull())
+            .withColumns({"sale_month": F.trunc("transaction_date", "month"), "batch_id": F.lit(batch_id)})
+        )
+        # The batch is used by several actions (landing, its day spans, the touched days);
+        # kept for this micro-batch only, and recomputed from the source files if lost.
+        sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            land_and_reconcile(sales, batch_id)
+        finally:
+            sales.unpersist()
+
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer)
 
