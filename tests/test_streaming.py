@@ -82,5 +82,5 @@ def test_stream_dedup_across_batches_and_restarts(spark, sf0001, scratch_dir):
         pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
         stream_dedup_first_arrival(billing_stream(spark, landing), out, cp)
         stream_dedup_first_arrival(billing_stream(spark, landing), out, cp)
-    kept = spark.read.parquet(out).drop("batch_id")
+    kept = spark.read.parquet(out).drop("received_month", "batch_id")
     assert_matches_sql(kept, sf0001, queries.STREAM_DEDUP_TRANSACTIONS_SQL)

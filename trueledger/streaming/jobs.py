@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trueledger.functions import COMPLETED, parse_double, parse_iso_date, utc_day_start_micros
+from trueledger.functions import COMPLETED, parse_double, parse_iso_date, utc_date, utc_day_start_micros
 from trueledger.plans.feeds import BILLING_COLUMNS, clean_billing, money_sum
 from trueledger.plans.quality import RECONCILED_COLUMNS, daily_rollup, reconcile_aggregates
 from trueledger.sources import ingest_with_lineage
@@ -56,6 +58,21 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _month_dirs_since(spark: SparkSession, root: str, first_month: date) -> list[str]:
+    """The ``received_month=<yyyy-MM-dd>`` folders directly under ``root`` from
+    ``first_month`` on; one shallow listing, so older history is never walked."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("received_month="):
+            if date.fromisoformat(name.split("=", 1)[1]) >= first_month:
+                out.append(status.getPath().toString())
+    return out
+
+
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """Per transaction id of a batch, the row with the smallest ``received_at``; ties go to
     the greatest tie columns as text, nulls lowest. A ``max_by`` aggregate, combined per task
@@ -79,22 +96,44 @@ def stream_dedup_first_arrival(
 
     Each micro-batch is reduced to its first arrival per id, then anti-joined against the
     ids already kept by earlier micro-batches whose arrival lies within ``retention_days``
-    of the batch's earliest arrival (re-deliveries arrive within that window; the time
-    filter prunes old output files instead of scanning all history). The kept rows go to
-    ``out_path/batch_id=<n>``, replaced whole when a micro-batch is repeated after a failure,
-    so the result is exactly once. Everything runs in the JVM: no per-key Python state.
+    of the batch's earliest arrival (re-deliveries arrive within that window). Kept rows are
+    stored under ``out_path/received_month=<UTC month>/batch_id=<n>``, range-partitioned by
+    arrival (a task writes a contiguous span, so few files) and sorted by it inside each file, so the retention window skips older months by directory (they are not
+    even listed) and older days within a month by Parquet row-group statistics. A micro-batch repeated after a
+    failure replaces only its own partitions, so the result is exactly once.
+    Everything runs in the JVM: no per-key Python state.
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch)
-        if _path_exists(spark, out_path):
+        # Read twice (first arrivals, earliest arrival): kept for this micro-batch only.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            firsts = first_arrivals(batch)
             earliest = batch.agg(F.min("received_at")).first()[0]
-            kept = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
-            if earliest is not None:
-                kept = kept.filter(F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {retention_days} DAYS"))
-            firsts = firsts.join(kept.select("transaction_id"), "transaction_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            if earliest is not None and _path_exists(spark, out_path):
+                since = earliest.astimezone(timezone.utc) - timedelta(days=retention_days)
+                months = _month_dirs_since(spark, out_path, since.date().replace(day=1))
+                if months:
+                    kept = (
+                        spark.read.option("basePath", out_path)
+                        .parquet(*months)
+                        .filter((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(since)))
+                    )
+                    firsts = firsts.join(kept.select("transaction_id"), "transaction_id", "left_anti")
+            (
+                firsts.withColumns(
+                    {"received_month": F.trunc(utc_date("received_at"), "month"), "batch_id": F.lit(batch_id)}
+                )
+                .repartitionByRange("received_at", "transaction_id")
+                .sortWithinPartitions("received_month", "batch_id", "received_at")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("received_month", "batch_id")
+                .parquet(out_path)
+            )
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer)

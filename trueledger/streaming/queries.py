@@ -37,7 +37,7 @@ def stream_billing_ingest_query(spark: SparkSession, data_dir: str, root: str |
 def stream_dedup_transactions_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     base = root or run_root(spark, "stream_dedup_transactions")
     stream_dedup_first_arrival(billing_stream(spark, billing_files(data_dir)), f"{base}/dedup", f"{base}/checkpoints/dedup")
-    return spark.read.parquet(f"{base}/dedup").drop("batch_id")
+    return spark.read.parquet(f"{base}/dedup").drop("received_month", "batch_id")
 
 
 def stream_daily_store_revenue_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
