@@ -252,9 +252,12 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
         in_span = F.lit(False)
         for s in spans:
             in_span = in_span | ((F.col("sale_month") == F.lit(s.sale_month)) & F.col("transaction_date").between(s.lo, s.hi))
+        # Only the folders of the touched sale months are listed and read, not all history.
+        month_dirs = [f"{root}/landed/sale_month={s.sale_month.isoformat()}" for s in spans]
         landed = (
-            spark.read.parquet(f"{root}/landed")
-            .filter(F.col("sale_month").isin([s.sale_month for s in spans]) & (F.col("batch_id") <= batch_id) & in_span)
+            spark.read.option("basePath", f"{root}/landed")
+            .parquet(*month_dirs)
+            .filter((F.col("batch_id") <= batch_id) & in_span)
             .drop("sale_month", "batch_id")
         )
         rollup = daily_rollup(landed).join(touched, keys, "left_semi")
