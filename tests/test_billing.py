@@ -14,6 +14,7 @@ CASES = [
     ("distribution_drift_query", "DISTRIBUTION_DRIFT_SQL"),
     ("store_day_anomalies_query", "STORE_DAY_ANOMALIES_SQL"),
     ("late_revenue_impact_query", "LATE_REVENUE_IMPACT_SQL"),
+    ("store_trust_scores_query", "STORE_TRUST_SCORES_SQL"),
 ]
 
 
@@ -98,3 +99,27 @@ def test_on_time_revenue_is_what_streaming_counts(spark, sf001):
     impact = billing.late_revenue_impact_query(spark, sf001).filter("rows > late_rows")
     got = rows_of_spark(impact.select("store_id", "transaction_date", "on_time_revenue", (impact.rows - impact.late_rows)))
     assert sorted(got, key=repr) == sorted(rows_of_sql(sf001, STREAM_DAILY_STORE_REVENUE_SQL), key=repr)
+
+
+def test_store_trust_scores_components_by_hand(spark):
+    rows = [
+        (1, 10, "5.0", "2024-01-01", "completed", 1, "2024-01-01T10:00:00"),
+        (1, 10, "5.0", "2024-01-01", "completed", 1, "2024-01-01T11:00:00"),
+        (2, 99, "abc", "2024-01-01", "completed", 1, "2024-01-01T12:00:00"),
+        (3, None, "7.0", "2024-01-02", "pending", 1, "2024-01-02T12:00:00"),
+        (4, 10, "8.0", "2024-01-02", "completed", 2, "2024-01-02T12:00:00"),
+    ]
+    crm = spark.createDataFrame([(10, "Ann"), (11, "Bob")], "customer_id long, name string")
+    # Store 1 reports one day exactly; store 2 reports nothing, so its billing day mismatches.
+    analytics = spark.createDataFrame(
+        [(1, "2024-01-01", "2", "10.0", "5.0")],
+        "store_id long, date string, total_customers string, total_revenue string, avg_transaction string",
+    )
+    out = {r.store_id: r for r in billing.store_trust_scores(crm, _billing_rows(spark, rows), analytics).collect()}
+    s1, s2 = out[1], out[2]
+    assert s1.rows == 4 and s1.completeness == 0.75 and s1.uniqueness == 0.75
+    # Orphans: customer 99 and the null customer (2 of 4); store-days: 2024-01-01 matches.
+    assert s1.consistency == pytest.approx(1 - (0.5 + 0.0) / 2)
+    assert s1.stability is None and s2.stability is None
+    assert s1.score == pytest.approx(100 * (0.75 * 0.30 + 0.75 * 0.20 + 0.75 * 0.35) / 0.85)
+    assert (s2.rows, s2.completeness, s2.uniqueness, s2.consistency) == (1, 1.0, 1.0, 0.5)

@@ -34,7 +34,13 @@ from trueledger.operators.profile import table_profile
 from trueledger.operators.quality import version_conflicts
 from trueledger.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from trueledger.plans.feeds import BILLING_COLUMNS, clean_analytics, clean_billing, clean_crm, money_sum, read_feed
-from trueledger.plans.quality import comparison_summary, daily_kpi_reconciliation, mismatch_summary
+from trueledger.plans.quality import (
+    CLEAN_BILLING_SQL,
+    DAILY_KPI_RECONCILIATION_SQL,
+    comparison_summary,
+    daily_kpi_reconciliation,
+    mismatch_summary,
+)
 from trueledger.session import cut_lineage, run_root
 from trueledger.sources import LayerStore
 
@@ -322,12 +328,80 @@ def trust_score(crm_raw: DataFrame, billing_raw: DataFrame, analytics_raw: DataF
         "stability": 1 - _mean_of(F.col("_vol_share"), F.col("_dist_share")),
     }
     scored = one.select(*[c.alias(n) for n, c in comps.items()])
+    return scored.withColumn("score", _weighted_score({n: F.col(n) for n in TRUST_WEIGHTS}))
+
+
+def _weighted_score(comps: dict[str, F.Column]) -> F.Column:
+    """``100 × Σ weight·component / Σ weight`` over the components that are not null."""
     weighted = F.lit(0.0)
     weights = F.lit(0.0)
     for n, w in TRUST_WEIGHTS.items():
-        weighted = weighted + F.coalesce(F.col(n) * w, F.lit(0.0))
-        weights = weights + F.when(F.col(n).isNotNull(), F.lit(w)).otherwise(F.lit(0.0))
-    return scored.withColumn("score", F.when(weights > 0, 100 * weighted / weights))
+        weighted = weighted + F.coalesce(comps[n] * w, F.lit(0.0))
+        weights = weights + F.when(comps[n].isNotNull(), F.lit(w)).otherwise(F.lit(0.0))
+    return F.when(weights > 0, 100 * weighted / weights)
+
+
+def store_trust_scores(crm_raw: DataFrame, billing_raw: DataFrame, analytics_raw: DataFrame) -> DataFrame:
+    """The trust score per store, from the billing side of each component:
+
+    - completeness: share of the store's rows with a numeric amount;
+    - uniqueness: 1 − surplus copies of repeated transaction ids among the store's rows, as
+      a share of its rows;
+    - consistency: 1 − the mean of the share of its rows whose customer is null or unknown
+      to the CRM and the share of its reconciled store-days that mismatch;
+    - stability: 1 − the share of its scored days flagged by :func:`store_day_anomalies`.
+
+    ``store_id, rows, completeness, uniqueness, consistency, stability, score``; one row per
+    store with billing rows, weights rescaled over the components that can be computed.
+
+    Every part is an aggregate per store (or per store and customer, transaction id or day,
+    combined map-side), so a store holding most of the rows leaves each task as a few rows;
+    the parts meet in joins on the store id.
+    """
+    billing = clean_billing(billing_raw)
+    known = crm_raw.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    per_customer = billing.groupBy("store_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("amount").isNull()).alias("_missing")
+    )
+    per_store = (
+        per_customer.join(known, "customer_id", "left")
+        .groupBy("store_id")
+        .agg(
+            F.sum("_n").alias("rows"),
+            F.sum("_missing").alias("_missing"),
+            F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("_orphans"),
+        )
+    )
+    surplus = (
+        billing.groupBy("store_id", "transaction_id")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .filter(F.col("_c") > 1)
+        .groupBy("store_id")
+        .agg(F.sum(F.col("_c") - 1).alias("_surplus"))
+    )
+    reconciled = daily_kpi_reconciliation(billing, clean_analytics(analytics_raw)).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("_days"), F.count_if("mismatch_flag").alias("_mismatch_days")
+    )
+    anomalies = store_day_anomalies(billing_raw).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("_scored"), F.count_if("is_anomaly").alias("_anomalies")
+    )
+    joined = (
+        per_store.join(surplus, "store_id", "left")
+        .join(reconciled, "store_id", "left")
+        .join(anomalies, "store_id", "left")
+    )
+    rows = F.col("rows").cast("double")
+    comps = {
+        "completeness": 1 - F.col("_missing") / rows,
+        "uniqueness": 1 - F.coalesce(F.col("_surplus"), F.lit(0)) / rows,
+        "consistency": 1
+        - _mean_of(F.col("_orphans") / rows, F.try_divide(F.col("_mismatch_days").cast("double"), F.col("_days").cast("double"))),
+        "stability": 1 - F.try_divide(F.col("_anomalies").cast("double"), F.col("_scored").cast("double")),
+    }
+    scored = joined.select("store_id", F.col("rows").cast("long").alias("rows"), *[c.alias(n) for n, c in comps.items()])
+    return scored.withColumn("score", _weighted_score({n: F.col(n) for n in TRUST_WEIGHTS}))
 
 
 # ---------------------------------------------------------------------------------------
@@ -395,6 +469,12 @@ def approx_heavy_customers_query(spark: SparkSession, data_dir: str) -> DataFram
     return approx_heavy_customers(read_feed(spark, data_dir, "billing"))
 
 
+def store_trust_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_trust_scores(
+        read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "analytics")
+    )
+
+
 def trust_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust_score(
         read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "analytics")
@@ -581,3 +661,29 @@ SELECT store_id, d AS transaction_date, rows, late_rows, total_revenue, on_time_
        CASE WHEN total_revenue <> 0 THEN round(late_revenue / total_revenue * 100, 2) END AS late_revenue_pct
 FROM g
 """
+
+STORE_TRUST_SCORES_SQL = f"""
+WITH b AS ({CLEAN_BILLING_SQL}),
+per_store AS (
+  SELECT store_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE amount IS NULL) AS miss,
+         COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM crm_accounts c WHERE c.customer_id = b.customer_id)) AS orphans
+  FROM b GROUP BY 1),
+dup AS (SELECT store_id, SUM(c - 1) AS x FROM (SELECT store_id, transaction_id, COUNT(*) AS c FROM b GROUP BY ALL)
+        WHERE c > 1 GROUP BY 1),
+rec AS (SELECT store_id, COUNT(*) AS days, COUNT(*) FILTER (WHERE mismatch_flag) AS bad
+        FROM ({DAILY_KPI_RECONCILIATION_SQL}) GROUP BY 1),
+anom AS (SELECT store_id, COUNT(*) AS days, COUNT(*) FILTER (WHERE is_anomaly) AS bad
+         FROM ({STORE_DAY_ANOMALIES_SQL}) GROUP BY 1),
+comp AS (
+  SELECT p.store_id, p.n AS rows, 1 - p.miss / p.n AS completeness, 1 - COALESCE(d.x, 0) / p.n AS uniqueness,
+         p.orphans / p.n AS os, r.bad / r.days AS ms, 1 - a.bad / a.days AS stability
+  FROM per_store p LEFT JOIN dup d USING (store_id) LEFT JOIN rec r USING (store_id) LEFT JOIN anom a USING (store_id)),
+full_comp AS (
+  SELECT store_id, rows, completeness, uniqueness,
+         1 - (os + COALESCE(ms, 0)) / (1 + CASE WHEN ms IS NULL THEN 0 ELSE 1 END) AS consistency, stability
+  FROM comp)
+SELECT store_id, rows, completeness, uniqueness, consistency, stability,
+       100 * (completeness * 0.30 + uniqueness * 0.20 + consistency * 0.35 + COALESCE(stability * 0.15, 0))
+         / (0.30 + 0.20 + 0.35 + CASE WHEN stability IS NULL THEN 0 ELSE 0.15 END) AS score
+FROM full_comp
+"""
