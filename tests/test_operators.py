@@ -277,3 +277,16 @@ def test_enrich_orders_keeps_lines_with_unknown_keys(spark):
     out = {r.order_id: r for r in enrich_orders(o, c, p).collect()}
     assert (out["O1"].customer_name, out["O1"].category, out["O1"].unit_price, out["O1"].ship_days, out["O1"].line_margin) == ("Ann", "Furniture", 5.0, 3, 0.1)
     assert (out["O2"].customer_name, out["O2"].product_name, out["O2"].unit_price, out["O2"].ship_days, out["O2"].line_margin) == (None, None, None, None, None)
+
+
+def test_run_concurrently_keeps_order_and_raises(spark):
+    from trueledger.session import run_concurrently
+
+    jobs = [lambda n=n: spark.range(n).count() for n in [5, 0, 12]]
+    assert run_concurrently(jobs) == [5, 0, 12]
+
+    def failing():
+        raise ValueError("made-up failure for the test")
+
+    with pytest.raises(ValueError):
+        run_concurrently([lambda: spark.range(3).count(), failing])

@@ -29,7 +29,7 @@ from trueledger.plans.feeds import (
     money_sum,
     read_feed,
 )
-from trueledger.session import run_root
+from trueledger.session import run_concurrently, run_root
 from trueledger.sources import LayerStore, ingest_with_lineage
 
 FEEDS = ["crm", "billing", "analytics"]
@@ -50,12 +50,17 @@ def bronze_ingest(sources: Mapping[str, DataFrame], store: LayerStore) -> DataFr
     Row counts are observed during the write itself (no second scan of the source).
     """
     spark = next(iter(sources.values())).sparkSession
-    counts = []
-    for name, df in sources.items():
-        obs = Observation(f"bronze_{name}")
-        landed = ingest_with_lineage(df).observe(obs, F.count(F.lit(1)).alias("rows"))
-        store.write(landed, "bronze", name)
-        counts.append((name, int(obs.get["rows"])))
+
+    def land(name: str, df: DataFrame):
+        def job() -> tuple[str, int]:
+            obs = Observation(f"bronze_{name}")
+            store.write(ingest_with_lineage(df).observe(obs, F.count(F.lit(1)).alias("rows")), "bronze", name)
+            return name, int(obs.get["rows"])
+
+        return job
+
+    # The feeds are independent: their writes run as concurrent jobs.
+    counts = run_concurrently([land(name, df) for name, df in sources.items()])
     return spark.createDataFrame(counts, "dataset string, rows_written bigint")
 
 
@@ -71,12 +76,17 @@ def silver_standardize(spark: SparkSession, store: LayerStore, feeds: list[str]
 
     Returns one drift row per feed. No row is dropped; extra columns pass through.
     """
-    reports = []
-    for name in feeds:
-        bronze = store.read(spark, "bronze", name)
-        reports.append(schema_drift(spark, bronze.columns, name, EXPECTED_COLUMNS[name]))
-        typed = CLEANERS[name](conform_to_schema(bronze, DELIVERED_SCHEMAS[name]))
-        store.write(typed, "silver", name)
+    def standardize(name: str):
+        def job() -> DataFrame:
+            bronze = store.read(spark, "bronze", name)
+            typed = CLEANERS[name](conform_to_schema(bronze, DELIVERED_SCHEMAS[name]))
+            store.write(typed, "silver", name)
+            return schema_drift(spark, bronze.columns, name, EXPECTED_COLUMNS[name])
+
+        return job
+
+    # The feeds are independent: their writes run as concurrent jobs.
+    reports = run_concurrently([standardize(name) for name in feeds])
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -155,8 +165,8 @@ def orphan_billing_rows(crm: DataFrame, billing: DataFrame) -> DataFrame:
 
 def persist_findings(findings: Mapping[str, DataFrame], store: LayerStore) -> list[str]:
     """Stores each findings table under ``findings/<name>`` for investigation, replacing the
-    previous run's copy; returns the paths written."""
-    return [store.write(df, "findings", name) for name, df in findings.items()]
+    previous run's copy; returns the paths written. The tables are written concurrently."""
+    return run_concurrently([lambda n=name, d=df: store.write(d, "findings", n) for name, df in findings.items()])
 
 
 def compare_stage(spark: SparkSession, store: LayerStore) -> DataFrame:
@@ -164,14 +174,16 @@ def compare_stage(spark: SparkSession, store: LayerStore) -> DataFrame:
     CRM keys) and the summary, and returns the stored one-row summary."""
     crm = store.read(spark, "silver", "crm")
     billing = store.read(spark, "silver", "billing")
-    persist_findings(
-        {
-            "billing_orphans": orphan_billing_rows(crm, billing),
-            "crm_duplicate_keys": duplicate_keys(crm, "customer_id"),
-        },
-        store,
+    findings = {
+        "billing_orphans": orphan_billing_rows(crm, billing),
+        "crm_duplicate_keys": duplicate_keys(crm, "customer_id"),
+    }
+    run_concurrently(
+        [
+            lambda: persist_findings(findings, store),
+            lambda: store.write(comparison_summary(crm, billing), "gold", "comparison_summary"),
+        ]
     )
-    store.write(comparison_summary(crm, billing), "gold", "comparison_summary")
     return store.read(spark, "gold", "comparison_summary")
 
 
@@ -295,8 +307,9 @@ def _figures(stage: str, one_row: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def quality_run_all(spark: SparkSession, sources: Mapping[str, DataFrame], store: LayerStore) -> DataFrame:
-    """Runs bronze → silver → compare → reconcile, each stage reading only what the one before
-    stored, and returns the headline figures as ``stage, metric, value``.
+    """Runs bronze → silver → (compare, reconcile), each stage reading only what the one before
+    stored, and returns the headline figures as ``stage, metric, value``. Compare and
+    reconcile both read only silver, so they run as concurrent jobs.
 
     Each stage stores its figures under ``reports/<stage>`` after its tables; a stage whose
     report exists is complete and is skipped, so a rerun or a restart after a failure resumes
@@ -316,10 +329,12 @@ def quality_run_all(spark: SparkSession, sources: Mapping[str, DataFrame], store
             F.first(F.col("drift_detected").cast("int"))
         )
         store.write(_figures("silver", flags, "drift_"), "reports", "silver")
+    pending = []
     if not done("compare"):
-        store.write(_figures("compare", compare_stage(spark, store)), "reports", "compare")
+        pending.append(lambda: store.write(_figures("compare", compare_stage(spark, store)), "reports", "compare"))
     if not done("reconcile"):
-        store.write(_figures("reconcile", reconcile_stage(spark, store)), "reports", "reconcile")
+        pending.append(lambda: store.write(_figures("reconcile", reconcile_stage(spark, store)), "reports", "reconcile"))
+    run_concurrently(pending)
     out = store.read(spark, "reports", "bronze")
     for stage in ["silver", "compare", "reconcile"]:
         out = out.unionByName(store.read(spark, "reports", stage))

@@ -9,11 +9,16 @@ so that every executor can reach it; a caller may always pass an explicit root i
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured for checkpoints.
@@ -57,3 +62,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Runs independent Spark jobs (for example writes of unrelated tables) from parallel
+    threads and returns their results in order; the first failure is raised.
+
+    Spark schedules jobs submitted from different threads side by side, so a small table's
+    write does not wait behind a large one and the cluster stays busy.
+    """
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
