@@ -370,8 +370,13 @@ def crm_billing_comparison_query(spark: SparkSession, data_dir: str, root: str |
     store = LayerStore(root or run_root(spark, "crm_billing_comparison"))
     crm = clean_crm(read_feed(spark, data_dir, "crm"))
     billing = clean_billing(read_feed(spark, data_dir, "billing"))
-    store.write(orphan_billing_rows(crm, billing), "findings", "billing_orphans")
-    store.write(duplicate_keys(crm, "customer_id"), "findings", "crm_duplicate_keys")
+    persist_findings(
+        {
+            "billing_orphans": orphan_billing_rows(crm, billing),
+            "crm_duplicate_keys": duplicate_keys(crm, "customer_id"),
+        },
+        store,
+    )
     return comparison_summary(crm, billing)
 
 

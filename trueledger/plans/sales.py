@@ -24,7 +24,7 @@ from trueledger.functions import month_start
 from trueledger.operators.profile import null_profile
 from trueledger.operators.topk import bottom_k, most_frequent, preview, top_k
 from trueledger.operators.windows import global_rank, global_row_number, sort_key
-from trueledger.session import cut_lineage, run_root
+from trueledger.session import cut_lineage, run_concurrently, run_root
 from trueledger.sources import LayerStore, read_table
 
 ORDER_COLUMNS = [
@@ -464,8 +464,10 @@ def sales_normalize_query(spark: SparkSession, data_dir: str, root: str | None =
     """Stores customers, products and order lines (dropped and recreated on rerun) and
     returns the stored order lines."""
     store = LayerStore(root or run_root(spark, "sales_normalize"))
-    for name, df in normalize_sales(read_sales(spark, data_dir)).items():
-        store.write(df, "sales", name)
+    # The three tables are independent projections: written as concurrent jobs.
+    run_concurrently(
+        [lambda n=name, d=table: store.write(d, "sales", n) for name, table in normalize_sales(read_sales(spark, data_dir)).items()]
+    )
     return store.read(spark, "sales", "orders")
 
 
@@ -546,8 +548,13 @@ def retail_staging_load_query(spark: SparkSession, data_dir: str, root: str | No
     """Writes the staging table and the quarantine of rejected rows; returns the staging table."""
     store = LayerStore(root or run_root(spark, "retail_staging_load"))
     fit, rejected = retail_staging_load(read_sales(spark, data_dir))
-    store.write(fit, "staging", "retail_orders")
-    store.write(rejected, "quarantine", "retail_orders")
+    # Independent tables: written as concurrent jobs.
+    run_concurrently(
+        [
+            lambda: store.write(fit, "staging", "retail_orders"),
+            lambda: store.write(rejected, "quarantine", "retail_orders"),
+        ]
+    )
     return store.read(spark, "staging", "retail_orders")
 
 
