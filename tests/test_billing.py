@@ -15,6 +15,7 @@ CASES = [
     ("store_day_anomalies_query", "STORE_DAY_ANOMALIES_SQL"),
     ("late_revenue_impact_query", "LATE_REVENUE_IMPACT_SQL"),
     ("store_trust_scores_query", "STORE_TRUST_SCORES_SQL"),
+    ("reconciliation_gap_causes_query", "RECONCILIATION_GAP_CAUSES_SQL"),
 ]
 
 
@@ -123,3 +124,25 @@ def test_store_trust_scores_components_by_hand(spark):
     assert s1.stability is None and s2.stability is None
     assert s1.score == pytest.approx(100 * (0.75 * 0.30 + 0.75 * 0.20 + 0.75 * 0.35) / 0.85)
     assert (s2.rows, s2.completeness, s2.uniqueness, s2.consistency) == (1, 1.0, 1.0, 0.5)
+
+
+def test_gap_causes_attribute_each_row_once(spark):
+    rows = [
+        (1, 10, "10.0", "2024-03-01", "completed", 1, "2024-03-01T09:00:00"),
+        (1, 10, "10.0", "2024-03-01", "completed", 1, "2024-03-02T09:00:00"),  # on-time re-delivery
+        (2, 99, "5.0", "2024-03-01", "completed", 1, "2024-03-01T10:00:00"),  # unknown customer
+        (3, 10, "20.0", "2024-03-01", "completed", 1, "2024-03-06T00:00:00"),  # late
+        (3, 10, "20.0", "2024-03-01", "completed", 1, "2024-03-07T00:00:00"),  # late copy: late first
+        (None, None, "3.0", "2024-03-01", "completed", 1, "2024-03-01T11:00:00"),  # no id, no customer
+        (5, 10, "7.0", "2024-03-01", "pending", 1, "2024-03-01T11:00:00"),  # not counted
+    ]
+    crm = spark.createDataFrame([(10, "Ann")], "customer_id long, name string")
+    analytics = spark.createDataFrame(
+        [(1, "2024-03-01", "3", "10.0", "2.0")],
+        "store_id long, date string, total_customers string, total_revenue string, avg_transaction string",
+    )
+    out = billing.reconciliation_gap_causes(crm, _billing_rows(spark, rows), analytics).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.reported_revenue, r.billing_revenue, r.revenue_gap) == (10.0, 68.0, 58.0)
+    assert (r.late_revenue, r.redelivered_revenue, r.unknown_customer_revenue, r.unexplained_revenue) == (40.0, 10.0, 8.0, 0.0)

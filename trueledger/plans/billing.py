@@ -404,6 +404,78 @@ def store_trust_scores(crm_raw: DataFrame, billing_raw: DataFrame, analytics_raw
     return scored.withColumn("score", _weighted_score({n: F.col(n) for n in TRUST_WEIGHTS}))
 
 
+def reconciliation_gap_causes(
+    crm_raw: DataFrame, billing_raw: DataFrame, analytics_raw: DataFrame, lateness_days: int = 3
+) -> DataFrame:
+    """For each mismatched store-day with revenue on both sides, how much of the gap between
+    billing and the reported revenue three billing effects explain. Each completed, dated
+    row with a numeric amount counts towards at most one cause, in this order:
+
+    1. ``late_revenue``: received after the ``lateness_days`` cut-off of
+       :func:`late_revenue_impact`;
+    2. ``redelivered_revenue``: an on-time copy of a transaction id after its first on-time
+       arrival (earliest ``received_at``, then smallest amount, then customer, nulls first);
+    3. ``unknown_customer_revenue``: a first arrival whose customer is null or not in the CRM.
+
+    ``store_id, date, reported_revenue, billing_revenue, revenue_gap`` (billing − reported),
+    the three causes, and ``unexplained_revenue`` (gap − causes). First arrivals come from a
+    ``min_by`` aggregate per transaction, not a window, so a repeated id is combined map-side.
+    """
+    billing = clean_billing(billing_raw)
+    reconciled = daily_kpi_reconciliation(billing, clean_analytics(analytics_raw)).filter(
+        F.col("mismatch_flag") & F.col("total_revenue").isNotNull() & F.col("billing_total_revenue").isNotNull()
+    )
+    dec = "decimal(38,6)"
+    counted = billing.filter(
+        (F.col("status") == COMPLETED) & F.col("transaction_date").isNotNull() & F.col("amount").isNotNull()
+    ).withColumn("_amount", F.col("amount").cast(dec))
+    on_time = F.coalesce(
+        F.unix_micros("received_at") < utc_day_start_micros("transaction_date", lateness_days + 1), F.lit(False)
+    )
+    day = ["store_id", F.col("transaction_date").alias("date")]
+    late = counted.filter(~on_time).groupBy(*day).agg(F.sum("_amount").alias("_late"))
+    timely = counted.filter(on_time)
+    arrival = F.struct("received_at", "_amount", F.col("customer_id").isNotNull(), "customer_id")
+    per_txn = (
+        timely.filter(F.col("transaction_id").isNotNull())
+        .groupBy("store_id", "transaction_date", "transaction_id")
+        .agg(
+            F.sum("_amount").alias("_sum"),
+            F.min_by(F.struct(F.col("_amount").alias("amount"), "customer_id"), arrival).alias("_first"),
+        )
+        .select("store_id", "transaction_date", "_sum", "_first")
+    )
+    # A row without a transaction id cannot be a copy: it is its own first arrival.
+    single = timely.filter(F.col("transaction_id").isNull()).select(
+        "store_id",
+        "transaction_date",
+        F.col("_amount").alias("_sum"),
+        F.struct(F.col("_amount").alias("amount"), "customer_id").alias("_first"),
+    )
+    known = crm_raw.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    firsts = per_txn.unionByName(single).withColumn("_cid", F.col("_first.customer_id"))
+    firsts = firsts.join(known.withColumnRenamed("customer_id", "_cid"), "_cid", "left")
+    per_day = firsts.groupBy(*day).agg(
+        F.sum(F.col("_sum") - F.col("_first.amount")).alias("_redelivered"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_first.amount"))).alias("_unknown"),
+    )
+    zero = F.lit(0.0)
+    out = reconciled.join(late, ["store_id", "date"], "left").join(per_day, ["store_id", "date"], "left").select(
+        "store_id",
+        "date",
+        F.col("total_revenue").alias("reported_revenue"),
+        F.col("billing_total_revenue").alias("billing_revenue"),
+        (F.col("billing_total_revenue") - F.col("total_revenue")).alias("revenue_gap"),
+        F.coalesce(F.col("_late").cast("double"), zero).alias("late_revenue"),
+        F.coalesce(F.col("_redelivered").cast("double"), zero).alias("redelivered_revenue"),
+        F.coalesce(F.col("_unknown").cast("double"), zero).alias("unknown_customer_revenue"),
+    )
+    explained = F.col("late_revenue") + F.col("redelivered_revenue") + F.col("unknown_customer_revenue")
+    return out.withColumn("unexplained_revenue", F.col("revenue_gap") - explained)
+
+
 # ---------------------------------------------------------------------------------------
 # Queries over a data folder
 # ---------------------------------------------------------------------------------------
@@ -475,6 +547,12 @@ def store_trust_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconciliation_gap_causes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconciliation_gap_causes(
+        read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "analytics")
+    )
+
+
 def trust_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust_score(
         read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "analytics")
@@ -687,3 +765,33 @@ SELECT store_id, rows, completeness, uniqueness, consistency, stability,
          / (0.30 + 0.20 + 0.35 + CASE WHEN stability IS NULL THEN 0 ELSE 0.15 END) AS score
 FROM full_comp
 """
+
+RECONCILIATION_GAP_CAUSES_SQL = f"""
+WITH b AS ({CLEAN_BILLING_SQL}),
+r AS (SELECT * FROM ({DAILY_KPI_RECONCILIATION_SQL})
+      WHERE mismatch_flag AND total_revenue IS NOT NULL AND billing_total_revenue IS NOT NULL),
+c AS (SELECT *, COALESCE(received_at < (transaction_date + 4)::TIMESTAMPTZ, false) AS on_time
+      FROM b WHERE status = 'completed' AND transaction_date IS NOT NULL AND amount IS NOT NULL),
+late AS (SELECT store_id, transaction_date AS date, SUM(amount::DECIMAL(38, 6))::DOUBLE AS late_revenue
+         FROM c WHERE NOT on_time GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CASE WHEN transaction_id IS NULL THEN 1 ELSE row_number() OVER (
+              PARTITION BY store_id, transaction_date, transaction_id
+              ORDER BY received_at, amount::DECIMAL(38, 6), customer_id NULLS FIRST) END AS rn
+  FROM c WHERE on_time),
+per_day AS (
+  SELECT store_id, transaction_date AS date,
+         SUM(amount::DECIMAL(38, 6)) FILTER (WHERE rn > 1)::DOUBLE AS redelivered,
+         SUM(amount::DECIMAL(38, 6)) FILTER (
+           WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM crm_accounts k WHERE k.customer_id = ranked.customer_id))::DOUBLE
+           AS unknown
+  FROM ranked GROUP BY 1, 2),
+o AS (
+  SELECT r.store_id, r.date, r.total_revenue AS reported_revenue, r.billing_total_revenue AS billing_revenue,
+         r.billing_total_revenue - r.total_revenue AS revenue_gap,
+         COALESCE(l.late_revenue, 0.0) AS late_revenue, COALESCE(p.redelivered, 0.0) AS redelivered_revenue,
+         COALESCE(p.unknown, 0.0) AS unknown_customer_revenue
+  FROM r LEFT JOIN late l ON l.store_id = r.store_id AND l.date = r.date
+         LEFT JOIN per_day p ON p.store_id = r.store_id AND p.date = r.date)
+SELECT *, revenue_gap - (late_revenue + redelivered_revenue + unknown_customer_revenue) AS unexplained_revenue FROM o
+"""
