@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from trueledger.functions import month_start
 from trueledger.operators.profile import null_profile
 from trueledger.operators.topk import bottom_k, most_frequent, preview, top_k
-from trueledger.operators.windows import global_rank, global_row_number, sort_key
+from trueledger.operators.windows import global_rank, global_row_number
 from trueledger.session import cut_lineage, run_concurrently, run_root
 from trueledger.sources import LayerStore, read_table
 
