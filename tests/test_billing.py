@@ -16,6 +16,7 @@ CASES = [
     ("late_revenue_impact_query", "LATE_REVENUE_IMPACT_SQL"),
     ("store_trust_scores_query", "STORE_TRUST_SCORES_SQL"),
     ("reconciliation_gap_causes_query", "RECONCILIATION_GAP_CAUSES_SQL"),
+    ("unknown_customer_trend_query", "UNKNOWN_CUSTOMER_TREND_SQL"),
 ]
 
 
@@ -146,3 +147,20 @@ def test_gap_causes_attribute_each_row_once(spark):
     r = out[0]
     assert (r.reported_revenue, r.billing_revenue, r.revenue_gap) == (10.0, 68.0, 58.0)
     assert (r.late_revenue, r.redelivered_revenue, r.unknown_customer_revenue, r.unexplained_revenue) == (40.0, 10.0, 8.0, 0.0)
+
+
+def test_unknown_customer_trend_by_hand(spark):
+    rows = [
+        (1, 10, "10.0", "2024-01-05", "completed", 1, "2024-01-05T09:00:00"),
+        (2, 99, "30.0", "2024-01-06", "completed", 1, "2024-01-06T09:00:00"),
+        (3, None, "5.0", "2024-01-07", "pending", 1, "2024-01-07T09:00:00"),
+        (4, 10, "x", "2024-02-01", "completed", 1, "2024-02-01T09:00:00"),
+        (5, 99, "1.0", "01/02/2024", "completed", 1, "2024-02-01T09:00:00"),
+    ]
+    crm = spark.createDataFrame([(10, "Ann")], "customer_id long, name string")
+    out = {str(r.month): r for r in billing.unknown_customer_trend(crm, _billing_rows(spark, rows)).collect()}
+    assert sorted(out) == ["2024-01-01", "2024-02-01"]
+    jan, feb = out["2024-01-01"], out["2024-02-01"]
+    assert (jan.rows, jan.unknown_rows, jan.unknown_row_pct) == (3, 2, 66.67)
+    assert (jan.revenue, jan.unknown_revenue, jan.unknown_revenue_pct) == (40.0, 30.0, 75.0)
+    assert (feb.rows, feb.unknown_rows, feb.revenue, feb.unknown_revenue, feb.unknown_revenue_pct) == (1, 0, None, 0.0, None)

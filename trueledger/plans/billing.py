@@ -476,6 +476,40 @@ def reconciliation_gap_causes(
     return out.withColumn("unexplained_revenue", F.col("revenue_gap") - explained)
 
 
+def unknown_customer_trend(crm: DataFrame, billing_raw: DataFrame) -> DataFrame:
+    """Per calendar month of sale: billing rows and the rows whose customer is null or unknown
+    to the CRM, completed revenue and the part of it from such customers, with both shares in
+    percent. A rising share means the CRM falls behind the customers billing sees.
+
+    ``month, rows, unknown_rows, unknown_row_pct, revenue, unknown_revenue,
+    unknown_revenue_pct``. Billing is reduced to one row per month and customer (combined
+    map-side) before it meets the distinct CRM ids.
+    """
+    billing = clean_billing(billing_raw).filter(F.col("transaction_date").isNotNull())
+    done = (F.col("status") == COMPLETED) & F.col("amount").isNotNull()
+    per_customer = billing.groupBy(month_start("transaction_date").alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(done, F.col("amount").cast("decimal(38,6)"))).alias("_rev"),
+    )
+    known = crm.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn("_k", F.lit(True))
+    unknown = F.col("_k").isNull()
+    per_month = per_customer.join(known, "customer_id", "left").groupBy("month").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(unknown, F.col("_n"))), F.lit(0)).alias("unknown_rows"),
+        F.sum("_rev").cast("double").alias("revenue"),
+        F.coalesce(F.sum(F.when(unknown, F.col("_rev"))).cast("double"), F.lit(0.0)).alias("unknown_revenue"),
+    )
+    return per_month.select(
+        "month",
+        F.col("rows").cast("long").alias("rows"),
+        F.col("unknown_rows").cast("long").alias("unknown_rows"),
+        percent_of("unknown_rows", "rows").alias("unknown_row_pct"),
+        "revenue",
+        "unknown_revenue",
+        percent_of("unknown_revenue", "revenue").alias("unknown_revenue_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Queries over a data folder
 # ---------------------------------------------------------------------------------------
@@ -553,6 +587,10 @@ def reconciliation_gap_causes_query(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def unknown_customer_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unknown_customer_trend(read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"))
+
+
 def trust_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust_score(
         read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "analytics")
@@ -795,3 +833,19 @@ o AS (
          LEFT JOIN per_day p ON p.store_id = r.store_id AND p.date = r.date)
 SELECT *, revenue_gap - (late_revenue + redelivered_revenue + unknown_customer_revenue) AS unexplained_revenue FROM o
 """
+
+UNKNOWN_CUSTOMER_TREND_SQL = f"""
+WITH b AS ({CLEAN_BILLING_SQL}),
+s AS (SELECT date_trunc('month', transaction_date)::DATE AS month, status, amount,
+             EXISTS (SELECT 1 FROM crm_accounts c WHERE c.customer_id = b.customer_id) AS known
+      FROM b WHERE transaction_date IS NOT NULL),
+g AS (SELECT month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE NOT known) AS unknown_rows,
+             SUM(amount::DECIMAL(38, 6)) FILTER (WHERE status = 'completed')::DOUBLE AS revenue,
+             COALESCE(SUM(amount::DECIMAL(38, 6)) FILTER (WHERE status = 'completed' AND NOT known)::DOUBLE, 0.0)
+               AS unknown_revenue
+      FROM s GROUP BY month)
+SELECT month, rows, unknown_rows, round(unknown_rows::DOUBLE / rows * 100, 2) AS unknown_row_pct,
+       revenue, unknown_revenue,
+       CASE WHEN revenue <> 0 THEN round(unknown_revenue / revenue * 100, 2) END AS unknown_revenue_pct
+FROM g
+"""
