@@ -17,6 +17,7 @@ CASES = [
     ("store_trust_scores_query", "STORE_TRUST_SCORES_SQL"),
     ("reconciliation_gap_causes_query", "RECONCILIATION_GAP_CAUSES_SQL"),
     ("unknown_customer_trend_query", "UNKNOWN_CUSTOMER_TREND_SQL"),
+    ("arrival_profile_query", "ARRIVAL_PROFILE_SQL"),
 ]
 
 
@@ -164,3 +165,24 @@ def test_unknown_customer_trend_by_hand(spark):
     assert (jan.rows, jan.unknown_rows, jan.unknown_row_pct) == (3, 2, 66.67)
     assert (jan.revenue, jan.unknown_revenue, jan.unknown_revenue_pct) == (40.0, 30.0, 75.0)
     assert (feb.rows, feb.unknown_rows, feb.revenue, feb.unknown_revenue, feb.unknown_revenue_pct) == (1, 0, None, 0.0, None)
+
+
+def test_arrival_profile_buckets_lags_in_utc_hours(spark):
+    rows = [
+        (1, 1, "1.0", "2024-01-10", "completed", 1, "2024-01-10T23:30:00"),
+        (2, 1, "1.0", "2024-01-09", "completed", 1, "2024-01-10T23:59:59"),
+        (3, 1, "1.0", "2024-01-06", "completed", 1, "2024-01-10T23:00:00"),
+        (4, 1, "1.0", "2024-01-11", "completed", 1, "2024-01-10T23:10:00"),
+        (5, 1, "1.0", "bad", "completed", 1, "2024-01-10T23:10:00"),
+        (6, 1, "1.0", "2024-01-07", "completed", 1, "2024-01-10T00:00:00"),
+    ]
+    df = _billing_rows(spark, rows)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        out = {r.arrival_hour: r for r in billing.arrival_profile(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(out) == [0, 23]
+    late = out[23]
+    assert (late.rows, late.early, late.same_day, late.one_day, late.later, late.max_lag_days) == (4, 1, 1, 1, 1, 4)
+    assert (out[0].rows, out[0].three_days) == (1, 1)

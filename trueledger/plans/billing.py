@@ -510,6 +510,37 @@ def unknown_customer_trend(crm: DataFrame, billing_raw: DataFrame) -> DataFrame:
     )
 
 
+def arrival_profile(billing: DataFrame) -> DataFrame:
+    """Per store and UTC hour of arrival, billing rows with a readable sale date split by
+    lag (calendar days from the sale to the UTC arrival date): ``early`` (arrived before the
+    sale day), ``same_day``, ``one_day``, ``two_days``, ``three_days``, ``later`` (four or
+    more), and the largest lag. It shows when rows arrive and how many a lateness cut-off
+    would drop, for sizing micro-batch intervals and the cut-off of the streaming revenue.
+
+    Exact counts in one aggregation, combined map-side, so a busy store and hour is a few
+    rows per task.
+    """
+    day_micros = 86_400_000_000
+    dated = billing.select(
+        "store_id",
+        F.floor(F.pmod(F.unix_micros("received_at"), F.lit(day_micros)) / F.lit(3_600_000_000)).cast("int").alias(
+            "arrival_hour"
+        ),
+        F.datediff(utc_date("received_at"), parse_iso_date("transaction_date")).alias("_lag"),
+    ).filter(F.col("_lag").isNotNull())
+    lag = F.col("_lag")
+    return dated.groupBy("store_id", "arrival_hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag < 0).alias("early"),
+        F.count_if(lag == 0).alias("same_day"),
+        F.count_if(lag == 1).alias("one_day"),
+        F.count_if(lag == 2).alias("two_days"),
+        F.count_if(lag == 3).alias("three_days"),
+        F.count_if(lag >= 4).alias("later"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Queries over a data folder
 # ---------------------------------------------------------------------------------------
@@ -591,6 +622,10 @@ def unknown_customer_trend_query(spark: SparkSession, data_dir: str) -> DataFram
     return unknown_customer_trend(read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"))
 
 
+def arrival_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_profile(read_feed(spark, data_dir, "billing"))
+
+
 def trust_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust_score(
         read_feed(spark, data_dir, "crm"), read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "analytics")
@@ -849,3 +884,15 @@ SELECT month, rows, unknown_rows, round(unknown_rows::DOUBLE / rows * 100, 2) AS
        CASE WHEN revenue <> 0 THEN round(unknown_revenue / revenue * 100, 2) END AS unknown_revenue_pct
 FROM g
 """
+
+ARRIVAL_PROFILE_SQL = f"""
+WITH s AS (SELECT store_id, hour(received_at) AS arrival_hour,
+                  date_diff('day', {_DATE}, CAST(timezone('UTC', received_at) AS DATE)) AS lag
+           FROM billing_txns)
+SELECT store_id, arrival_hour, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lag < 0) AS early, COUNT(*) FILTER (WHERE lag = 0) AS same_day,
+       COUNT(*) FILTER (WHERE lag = 1) AS one_day, COUNT(*) FILTER (WHERE lag = 2) AS two_days,
+       COUNT(*) FILTER (WHERE lag = 3) AS three_days, COUNT(*) FILTER (WHERE lag >= 4) AS later,
+       MAX(lag)::INTEGER AS max_lag_days
+FROM s WHERE lag IS NOT NULL GROUP BY 1, 2
+"""
