@@ -15,6 +15,7 @@ PLAIN = [
     (ecommerce, "cohort_retention"),
     (ecommerce, "spend_tiers"),
     (ecommerce, "customer_spend_tiers_by_month"),
+    (ecommerce, "cohort_revenue_retention"),
 ]
 EXPORTS = ["catalog_clean_export", "employee_bonus_export", "sales_clean_export", "ecommerce_clean_export"]
 
@@ -65,3 +66,13 @@ def test_monthly_tiers_match_window_ntile_and_previous_month(spark):
     ).agg(F.sum("TotalAmount").alias("s"))
     want = monthly.select("m", "customer", F.ntile(4).over(Window.partitionBy("m").orderBy(F.desc("s"), "customer")).alias("t"))
     assert {(str(r.m), r.customer): r.t for r in want.collect()} == {k: v[1] for k, v in got.items()}
+
+
+def test_cohort_revenue_adds_up_to_dated_spend(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = ecommerce.cohort_revenue_retention_query(spark, sf001)
+    assert all(r.revenue_retention in (1.0, None) for r in out.filter("months_since = 0").collect())
+    total = out.agg(F.sum("revenue")).first()[0]
+    orders = ecommerce.read_orders(spark, sf001).filter("customer IS NOT NULL AND order_date IS NOT NULL")
+    assert abs(total - orders.agg(F.sum("TotalAmount")).first()[0]) < 1e-6 * max(1.0, abs(total))

@@ -69,6 +69,35 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(orders: DataFrame) -> DataFrame:
+    """Per first-order month (cohort) and months since it: the cohort's spend in that month,
+    its spend in its first month, and their ratio (null when the first month's spend is 0),
+    the revenue counterpart of :func:`cohort_retention`.
+
+    Orders are reduced to one row per customer and month first (combined map-side), so a
+    customer with many orders is one row per month in the joins.
+    """
+    monthly = (
+        orders.filter(F.col("customer").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer", month_start("order_date").alias("month"))
+        .agg(F.sum(F.col("TotalAmount").cast("decimal(38,6)")).alias("_spend"))
+    )
+    first = monthly.groupBy("customer").agg(F.min("month").alias("cohort"))
+    per_month = (
+        monthly.join(first, "customer")
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+        .agg(F.sum("_spend").cast("double").alias("revenue"))
+    )
+    base = per_month.filter(F.col("months_since") == 0).select("cohort", F.col("revenue").alias("cohort_revenue"))
+    return per_month.join(base, "cohort").select(
+        "cohort",
+        "months_since",
+        "revenue",
+        "cohort_revenue",
+        F.try_divide(F.col("revenue"), F.col("cohort_revenue")).alias("revenue_retention"),
+    )
+
+
 def spend_tiers(orders: DataFrame, tiers: int = 4) -> DataFrame:
     """Customers split into ``tiers`` equal-as-possible groups by total spend (tier 1
     highest, ties by customer), earlier tiers taking the extra customers."""
@@ -123,6 +152,10 @@ def cohort_retention_query(spark, data_dir):
     return cohort_retention(read_orders(spark, data_dir))
 
 
+def cohort_revenue_retention_query(spark, data_dir):
+    return cohort_revenue_retention(read_orders(spark, data_dir))
+
+
 def spend_tiers_query(spark, data_dir):
     return spend_tiers(read_orders(spark, data_dir))
 
@@ -177,3 +210,15 @@ t AS (SELECT *, NTILE(4) OVER (PARTITION BY month ORDER BY monthly_spend DESC NU
 SELECT t.month, t.customer, t.monthly_spend, t.tier, p.tier AS previous_tier
 FROM t LEFT JOIN t AS p ON p.customer = t.customer AND (p.month + INTERVAL 1 MONTH)::DATE = t.month
 """
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH a AS (SELECT customer, date_trunc('month', order_date)::DATE AS month, SUM(TotalAmount::DECIMAL(38, 6)) AS spend
+           FROM {_CLEAN} WHERE customer IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT customer, MIN(month) AS cohort FROM a GROUP BY 1),
+t AS (SELECT f.cohort, date_diff('month', f.cohort, a.month)::INTEGER AS months_since, SUM(a.spend)::DOUBLE AS revenue
+      FROM a JOIN f ON a.customer = f.customer GROUP BY 1, 2),
+b AS (SELECT cohort, revenue AS cohort_revenue FROM t WHERE months_since = 0)
+SELECT t.cohort, t.months_since, t.revenue, b.cohort_revenue,
+       CASE WHEN b.cohort_revenue <> 0 THEN t.revenue / b.cohort_revenue END AS revenue_retention
+FROM t JOIN b ON t.cohort = b.cohort
+"""
