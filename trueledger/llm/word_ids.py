@@ -31,9 +31,11 @@ class WordIds(dict):
     #: Words kept at once.
     MOST = 500_000
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, special: bool = True):
+        """``special``: whether strings of special tokens in a text become those tokens."""
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = not special
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         ids = self._ids
