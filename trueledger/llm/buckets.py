@@ -18,7 +18,8 @@ TILE = ["_low", "_high"]
 
 
 def tiled(entries: DataFrame, keys: list[str], member: str, most: int) -> DataFrame:
-    """``entries`` with tile numbers ``_low`` and ``_high``; each tile holds about ``2 * most`` rows.
+    """``entries`` with its chunk, ``own``, and tile numbers ``_low`` and ``_high``; each tile holds
+    about ``2 * most`` rows.
 
     A bucket (a value of ``keys``) of more than ``most`` rows is cut into chunks by the hash of
     ``member``, and each row goes to every tile that joins its chunk with another or itself.
@@ -29,10 +30,10 @@ def tiled(entries: DataFrame, keys: list[str], member: str, most: int) -> DataFr
     count = F.coalesce("_chunks", F.lit(1))
     return (
         entries.join(chunks, keys, "left")
-        .withColumn("_own", F.pmod(F.xxhash64(member), count).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64(member), count).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
-        .drop("_chunks", "_own", "_other")
+        .withColumns({"_low": F.least("own", "_other"), "_high": F.greatest("own", "_other")})
+        .drop("_chunks", "_other")
     )
 
 
