@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trueledger.llm.word_ids import tokenizer_json
+from trueledger.llm.word_ids import byte_letters, reused, tokenizer_json
 from trueledger.sources import read_table
 
 #: White space with what follows it up to the next white space: a cut before each is certain.
@@ -34,14 +34,6 @@ WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 RARE_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: printable bytes stand
-    for themselves, the others follow from code point 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Fragments(dict):
     """Ids of fragments between certain cuts, as little-endian unsigned 32-bit integers."""
 
@@ -53,9 +45,9 @@ class Fragments(dict):
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(merges)}
 
     def __missing__(self, fragment: str) -> bytes:
-        if len(self) >= self.MOST:
-            self.clear()
-        self[fragment] = ids = b"".join(map(self.ids.__getitem__, self.merged(fragment)))
+        ids = b"".join(map(self.ids.__getitem__, self.merged(fragment)))
+        if len(self) < self.MOST:
+            self[fragment] = ids
         return ids
 
     def merged(self, fragment: str) -> list[str]:
@@ -131,9 +123,9 @@ class ForcedBoundaryBpe(dict):
                     parts.append(fragments[piece[start:k]])
                     start = k
             parts.append(fragments[piece[start:]])
-        if len(self) >= self.MOST:
-            self.clear()
-        self[word] = ids = b"".join(parts)
+        ids = b"".join(parts)
+        if len(self) < self.MOST:
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -157,7 +149,7 @@ def encoded(text: Column | str, tokenizer: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = ForcedBoundaryBpe(tokenizer)
+        bpe = reused(ForcedBoundaryBpe, tokenizer)
         for texts in batches:
             yield pd.Series([bpe.encode(t) for t in texts], dtype=object)
 
@@ -169,7 +161,7 @@ def decoded(ids: Column | str, tokenizer: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = ForcedBoundaryBpe(tokenizer)
+        bpe = reused(ForcedBoundaryBpe, tokenizer)
         for rows in batches:
             yield pd.Series([bpe.decode(r) for r in rows], dtype=object)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from trueledger.llm.word_ids import WordIds, tokenizer_json
+from trueledger.llm.word_ids import WordIds, reused, tokenizer_json
 from trueledger.session import cut_lineage
 from trueledger.sources import read_table
 
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, tokens: int) -> Dat
     """
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = reused(WordIds, tokenizer), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(tokens + 1, np.int64)
         for frame in frames:
             rows = []

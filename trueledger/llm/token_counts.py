@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueledger.llm.storage import created, opened
-from trueledger.llm.word_ids import WordIds, tokenizer_json
+from trueledger.llm.word_ids import WordIds, reused, tokenizer_json
 from trueledger.session import run_root
 from trueledger.sources import read_table
 
@@ -36,7 +36,7 @@ def write_flat(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> Dat
     """
 
     def write(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, file, place = WordIds(tokenizer, special=False), None, 0
+        words, file, place = reused(WordIds, tokenizer, False), None, 0
         for frame in frames:
             if file is None:
                 uri, file = created(folder, TaskContext.get().partitionId(), "bin")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueledger.llm.storage import created, opened
-from trueledger.llm.word_ids import WordIds, tokenizer_json
+from trueledger.llm.word_ids import WordIds, reused, tokenizer_json
 from trueledger.session import run_root
 from trueledger.sources import read_table
 
@@ -103,7 +103,7 @@ def write_frames(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> D
     """
 
     def write(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = reused(WordIds, tokenizer), np.array([end_id], "<u4").tobytes()
         part, writer, tokens = TaskContext.get().partitionId(), None, 0
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"].tolist(), frame["text"]):
