@@ -186,3 +186,31 @@ def test_arrival_profile_buckets_lags_in_utc_hours(spark):
     late = out[23]
     assert (late.rows, late.early, late.same_day, late.one_day, late.later, late.max_lag_days) == (4, 1, 1, 1, 1, 4)
     assert (out[0].rows, out[0].three_days) == (1, 1)
+
+
+def test_trust_score_components_by_hand(spark):
+    rows = [
+        (1, 10, "5.0", "2024-01-01", "completed", 1, "2024-01-01T10:00:00"),
+        (1, 10, "5.0", "2024-01-01", "completed", 1, "2024-01-01T11:00:00"),
+        (2, 99, "abc", "2024-01-01", "completed", 1, "2024-01-01T12:00:00"),
+        (3, 11, "8.0", "2024-01-02", "completed", 2, "2024-01-02T12:00:00"),
+    ]
+    crm = spark.createDataFrame(
+        [(10, "Ann", "a@x.org", "Rome"), (10, "Ann", "a@x.org", "Rome"), (11, "Bob", None, "Oslo")],
+        "customer_id long, name string, email string, city string",
+    ).selectExpr("*", "CAST(NULL AS string) AS signup_date")
+    analytics = spark.createDataFrame(
+        [(1, "2024-01-01", "2", "10.0", "5.0")],
+        "store_id long, date string, total_customers string, total_revenue string, avg_transaction string",
+    )
+    got = billing.trust_score(crm, _billing_rows(spark, rows), analytics).first()
+    # One e-mail and one amount of 2 * 3 + 4 fields are missing; one row of each feed is a repeat.
+    assert got.completeness == pytest.approx(1 - 2 / 10)
+    assert got.uniqueness == pytest.approx(1 - 2 / 7)
+    # One of four rows is an orphan; the analytics system misses one of two store-days.
+    assert got.consistency == pytest.approx(1 - (1 / 4 + 1 / 2) / 2)
+    # Two days are too few to tell a drift.
+    assert got.stability is None
+    w = billing.TRUST_WEIGHTS
+    parts = {"completeness": got.completeness, "uniqueness": got.uniqueness, "consistency": got.consistency}
+    assert got.score == pytest.approx(100 * sum(w[k] * v for k, v in parts.items()) / sum(w[k] for k in parts))

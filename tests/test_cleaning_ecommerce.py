@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import assert_matches_sql
+from conftest import assert_matches_sql, assert_same_rows, rows_of_spark
 
 from trueledger.plans import cleaning, ecommerce
 
@@ -30,8 +30,39 @@ def test_query_matches_sql(spark, sf001, module, name):
 def test_export_matches_sql_and_writes(spark, sf001, scratch_dir, name):
     df = getattr(cleaning, f"{name}_query")(spark, sf001, root=scratch_dir)
     assert_matches_sql(df, sf001, getattr(cleaning, f"{name.upper()}_SQL"))
-    written = [d for d in os.listdir(scratch_dir) if not d.startswith(".")]
-    assert written
+    (exported,) = [d for d in os.listdir(scratch_dir) if d.endswith("_csv")]
+    header = name != "employee_bonus_export"
+    back = spark.read.schema(df.schema).csv(f"{scratch_dir}/{exported}", header=header, escape='"', multiLine=True)
+    # Spark's reader takes an empty text for a null
+    plain = lambda rows: [tuple(None if v == "" else v for v in r) for r in rows]
+    assert_same_rows(plain(rows_of_spark(back)), plain(rows_of_spark(df)))
+
+
+def test_csv_keeps_spaces_quotes_line_breaks_and_nulls(spark, scratch_dir):
+    from trueledger.sources import csv_sink
+
+    rows = [("a ", 1), (" b", 2), ('say "hi", now', 3), ("two\nlines", 4), (None, 5), ("", 6)]
+    csv_sink(spark.createDataFrame(rows, "text string, n int"), f"{scratch_dir}/out")
+    back = spark.read.schema("text string, n int").csv(f"{scratch_dir}/out", header=True, escape='"', multiLine=True)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [*rows[:5], (None, 6)]
+    lines = "".join(r[0] + "\n" for r in spark.read.text(f"{scratch_dir}/out").collect())
+    assert "\n,5\n" in lines
+    assert '"",6' in lines  # the file itself tells an empty text from a null
+
+
+def test_only_finite_decimal_numbers_are_amounts_and_huge_ones_are_summed(spark):
+    from pyspark.sql import functions as F
+
+    from trueledger.functions import parse_double, parse_price
+    from trueledger.plans.feeds import money_sum
+
+    texts = ["1.5", "-2", " 3e2 ", ".5", "NaN", "inf", "12d", "1f", "1e999", "", "1,000", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(parse_double("t"), parse_price("t")).collect()]
+    assert [r[0] for r in got] == [1.5, -2.0, 300.0, 0.5, *[None] * 8]
+    assert got[4][1] is None and got[10][1] == 1000.0
+    sums = spark.createDataFrame([("a", 1e40), ("a", 0.25), ("b", 0.1), ("b", 0.2), ("c", None)], "k string, x double")
+    assert {r.k: r.s for r in sums.groupBy("k").agg(money_sum("x").alias("s")).collect()} == {"a": 1e40, "b": 0.3, "c": None}
 
 
 def test_employee_export_reports_count_before_null_drop(spark, sf001, scratch_dir):

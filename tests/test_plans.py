@@ -33,3 +33,15 @@ def test_no_python_evaluation(spark, sf0001, module, name):
 @pytest.mark.parametrize("name", ["top_customers_query", "bottom_customers_query", "largest_order_per_customer_query"])
 def test_top_k_is_take_ordered(spark, sf0001, name):
     assert "TakeOrderedAndProject" in _plan(getattr(sales, name)(spark, sf0001))
+
+
+def test_rankings_sum_lines_before_joining(spark):
+    from trueledger.plans import sales
+
+    lines = spark.createDataFrame([(1, 2.0)] * 6 + [(2, 5.0)], "customer_id long, sales double").selectExpr("customer_id", "CAST(sales AS decimal(10,2)) AS sales")
+    people = spark.createDataFrame([(1, "Ann", "a"), (1, "Ann", "a"), (1, "Ann", "b"), (2, "Bob", "a")], "customer_id long, customer_name string, segment string")
+    totals = sales.sums_per_attributes(lines, people, "customer_id", ["customer_name", "segment"])
+    got = {(r.customer_name, r.segment): float(r.total_sales) for r in totals.collect()}
+    assert got == {("Ann", "a"): 24.0, ("Ann", "b"): 12.0, ("Bob", "a"): 5.0}
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")

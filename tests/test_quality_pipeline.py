@@ -35,6 +35,7 @@ import os
 import shutil
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from trueledger.plans import billing, crm
@@ -86,12 +87,34 @@ def test_run_all_figures_and_restart(spark, sf001, scratch_dir):
         assert figures[("reconcile", k)] == (None if v is None else float(v))
     assert figures[("silver", "drift_crm")] == 1.0
     # A stop during the last two stages: their reports are gone, the rerun resumes there.
-    shutil.rmtree(f"{scratch_dir}/reports/compare")
-    shutil.rmtree(f"{scratch_dir}/reports/reconcile")
+    shutil.rmtree(f"{scratch_dir}/runs/1/compare")
+    shutil.rmtree(f"{scratch_dir}/runs/1/reconcile")
     bronze_before = os.listdir(f"{scratch_dir}/bronze/crm")
     again = {(r.stage, r.metric): r.value for r in quality.quality_run_all_query(spark, sf001, root=scratch_dir).collect()}
     assert again == figures
     assert os.listdir(f"{scratch_dir}/bronze/crm") == bronze_before
+    # After a complete run, the next call reads the feeds anew.
+    quality.quality_run_all_query(spark, sf001, root=scratch_dir)
+    assert os.listdir(f"{scratch_dir}/bronze/crm") != bronze_before
+
+
+def test_drift_report_outlives_a_failing_cleaner_and_case_changes_keep_values(spark, scratch_dir, monkeypatch):
+    store = quality.LayerStore(scratch_dir)
+    rows = spark.createDataFrame([(1, "Ann", "a@x.org", "2024-01-01", "Rome")], "customer_id long, name string, Email string, signup_date string, city string")
+    store.write(rows, "bronze", "crm")
+    report = quality.silver_standardize(spark, store, ["crm"]).first()
+    assert (report.missing_columns, report.extra_columns) == (["email"], ["Email"])
+    assert store.read(spark, "silver", "crm").first().email == "a@x.org"
+
+    def fail(df):
+        raise ValueError("cannot clean")
+
+    monkeypatch.setitem(quality.CLEANERS, "crm", fail)
+    other = quality.LayerStore(f"{scratch_dir}/other")
+    other.write(rows, "bronze", "crm")
+    with pytest.raises(ValueError):
+        quality.silver_standardize(spark, other, ["crm"])
+    assert other.read(spark, "reports", "schema_drift").count() == 1
 
 
 def test_trust_score_recombines_components(spark, sf001):

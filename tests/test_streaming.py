@@ -71,7 +71,7 @@ def test_stream_kpi_reconciliation_converges_to_batch(spark, sf0001, scratch_dir
 def test_stream_dedup_across_batches_and_restarts(spark, sf0001, scratch_dir):
     import os
 
-    from trueledger.streaming.jobs import stream_dedup_first_arrival
+    from trueledger.streaming.jobs import kept_first_arrivals, stream_dedup_first_arrival
 
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
@@ -82,5 +82,36 @@ def test_stream_dedup_across_batches_and_restarts(spark, sf0001, scratch_dir):
         pq.write_table(table.slice(i * step, step), f"{landing}/part-{i}.parquet")
         stream_dedup_first_arrival(billing_stream(spark, landing), out, cp)
         stream_dedup_first_arrival(billing_stream(spark, landing), out, cp)
-    kept = spark.read.parquet(out).drop("received_month", "batch_id")
-    assert_matches_sql(kept, sf0001, queries.STREAM_DEDUP_TRANSACTIONS_SQL)
+    assert_matches_sql(kept_first_arrivals(spark, out), sf0001, queries.STREAM_DEDUP_TRANSACTIONS_SQL)
+
+
+def _deliver(spark, folder, number, rows):
+    """One billing file; later files are read by later micro-batches."""
+    schema = "transaction_id bigint, customer_id bigint, amount string, transaction_date string, status string, store_id bigint, received string"
+    df = spark.createDataFrame(rows, schema).selectExpr("* except (received)", "timestamp(received) AS received_at")
+    df.coalesce(1).write.parquet(f"{folder}/file-{number}")
+
+
+def test_future_sale_date_makes_no_later_row_late(spark, scratch_dir):
+    from trueledger.streaming.jobs import accumulated_revenue, stream_daily_store_revenue
+
+    for k, day in enumerate(["2024-01-01", "2099-01-01", "2024-01-04", "2024-01-01"]):
+        _deliver(spark, f"{scratch_dir}/in", k, [(k, 1, "5.5", day, "completed", 1, "2024-01-04 10:00:00")])
+        stream_daily_store_revenue(billing_stream(spark, f"{scratch_dir}/in/*"), scratch_dir, f"{scratch_dir}/cp")
+    got = {str(r.transaction_date): (r.revenue, r.transactions) for r in accumulated_revenue(spark, scratch_dir).collect()}
+    assert got == {"2024-01-01": (11.0, 2), "2099-01-01": (5.5, 1), "2024-01-04": (5.5, 1)}
+
+
+def test_first_arrival_is_kept_whatever_the_order_and_gap(spark, scratch_dir):
+    from trueledger.streaming.jobs import kept_first_arrivals, stream_dedup_first_arrival
+
+    arrivals = ["2024-03-01 08:00:00", "2024-06-10 08:00:00", "2024-02-20 08:00:00"]  # 101 days later, then earlier
+    for k, received in enumerate(arrivals):
+        _deliver(spark, f"{scratch_dir}/in", k, [(7, 1, str(k), "2024-02-20", "completed", 1, received)])
+        stream_dedup_first_arrival(billing_stream(spark, f"{scratch_dir}/in/*"), f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    assert [(r.transaction_id, r.amount) for r in kept_first_arrivals(spark, f"{scratch_dir}/out").collect()] == [(7, "2")]
+
+
+def test_registered_call_resumes_in_its_lasting_folder(spark, sf0001):
+    first = queries.stream_orphan_alerts_query(spark, sf0001).count()
+    assert queries.stream_orphan_alerts_query(spark, sf0001).count() == first > 0

@@ -21,6 +21,7 @@ COMPLETED = "completed"
 # The billing status values the system defines.
 KNOWN_STATUSES = ["completed", "pending", "failed", "refunded"]
 
+_NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -29,8 +30,11 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text to double; anything that is not a number (``abc``, ``''``, ``1,234.50``) is null."""
-    return _col(c).try_cast("double")
+    """Text to double; anything that is not a finite decimal number is null: ``abc``, ``''``,
+    ``1,234.50``, and also ``NaN``, ``inf`` and ``12d``, which a plain cast would accept."""
+    c = _col(c)
+    number = F.when(c.cast("string").rlike(_NUMBER), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_iso_date(c: str | Column) -> Column:
@@ -45,15 +49,13 @@ parse_date = parse_iso_date
 
 def parse_int_via_double(c: str | Column) -> Column:
     """Text to int through double, truncating: ``'12.0'`` gives 12, ``'n/a'`` null."""
-    d = _col(c).try_cast("double")
-    return F.when(
-        (F.abs(d) < F.lit(2147483648.0)) & ~F.isnan(d), d.cast("int")
-    )
+    d = parse_double(c)
+    return F.when(F.abs(d) < F.lit(2147483648.0), d.cast("int"))
 
 
 def parse_price(c: str | Column) -> Column:
     """Rupee price text such as ``"₹3,995.00"`` to double: drops ``₹``, ``,`` and ``"``."""
-    return F.translate(_col(c), '₹,"', "").try_cast("double")
+    return parse_double(F.translate(_col(c), '₹,"', ""))
 
 
 def nullify_placeholders(c: str | Column, tokens: Iterable[str] = PLACEHOLDER_VALUES) -> Column:

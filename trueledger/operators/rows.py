@@ -87,6 +87,12 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Adds every column of ``schema`` missing from ``df`` as typed nulls; keeps the rest."""
+    """Adds every column of ``schema`` missing from ``df`` as typed nulls; keeps the rest.
+
+    A column that differs from one of ``schema`` in case only is that column under another
+    spelling: it gets the name of ``schema`` and keeps its values.
+    """
+    names = {f.name.lower(): f.name for f in schema.fields if f.name not in df.columns}
+    df = df.withColumnsRenamed({c: names[c.lower()] for c in df.columns if c.lower() in names})
     missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in df.columns}
     return df.withColumns(missing) if missing else df

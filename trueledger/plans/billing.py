@@ -41,7 +41,7 @@ from trueledger.plans.quality import (
     daily_kpi_reconciliation,
     mismatch_summary,
 )
-from trueledger.session import cut_lineage, run_root
+from trueledger.session import cut_lineage, job_root
 from trueledger.sources import LayerStore
 
 
@@ -572,7 +572,7 @@ def transaction_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def validate_billing_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Billing integrity audit, stored as an audit table and returned from storage."""
-    store = LayerStore(root or run_root(spark, "validate_billing"))
+    store = LayerStore(root or job_root(spark, "validate_billing", data_dir))
     audit = validate_billing(read_feed(spark, data_dir, "billing"), read_feed(spark, data_dir, "crm"))
     store.write(audit, "audit", "billing_rules")
     return store.read(spark, "audit", "billing_rules")

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from trueledger.functions import discounted_price, line_total, parse_price
 from trueledger.operators.profile import describe_numeric
 from trueledger.operators.rows import add_constant, derive_columns, drop_null_rows, fill_nulls, rename_columns
-from trueledger.session import run_root
+from trueledger.session import job_root
 from trueledger.sources import csv_sink, parquet_sink, read_table
 
-CATALOG_CHECK_COLUMNS = ["product_id", "title", "initial_price", "discount", "final_price", "calculated_final_price", "category"]
-
-
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Distinct catalog rows with ``final_price`` parsed to a number and the price implied by
     the discount appended as ``calculated_final_price`` (the stated price is kept)."""
@@ -125,13 +122,19 @@ def clean_ecommerce_orders(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
+def export(rows: DataFrame, base: str, name: str) -> DataFrame:
+    """Stores ``rows`` as Parquet, writes the CSV export from there, and returns the stored rows,
+    so that the cleaning runs once."""
+    parquet_sink(rows, f"{base}/{name}_parquet")
+    stored = rows.sparkSession.read.parquet(f"{base}/{name}_parquet")
+    csv_sink(stored, f"{base}/{name}_csv", header=True)
+    return stored
+
+
 def catalog_clean_export_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Exports the cleaned catalog as CSV (header, doubled quotes, no index column) and
-    returns the columns the price check relies on."""
-    out = f"{root or run_root(spark, 'catalog_clean_export')}/catalog_clean_csv"
-    cleaned = clean_catalog(read_table(spark, data_dir, "catalog_products"))
-    csv_sink(cleaned, out, header=True)
-    return cleaned.select(*CATALOG_CHECK_COLUMNS)
+    """Exports the cleaned catalog, all its columns and the calculated price, and returns it."""
+    base = root or job_root(spark, "catalog_clean_export", data_dir)
+    return export(clean_catalog(read_table(spark, data_dir, "catalog_products")), base, "catalog_clean")
 
 
 def catalog_price_check_query(spark, data_dir):
@@ -149,7 +152,7 @@ def category_price_stats_query(spark, data_dir):
 def employee_bonus_export_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Writes the employee bonus rows as header-less CSV and as Parquet, and stores the row
     count taken before nulls were dropped; returns the rows read back from Parquet."""
-    base = root or run_root(spark, "employee_bonus_export")
+    base = root or job_root(spark, "employee_bonus_export", data_dir)
     rows, obs = employee_bonus(read_table(spark, data_dir, "employees"))
     parquet_sink(rows, f"{base}/employee_bonus_parquet")
     stored = spark.read.parquet(f"{base}/employee_bonus_parquet")
@@ -163,18 +166,14 @@ def employee_bonus_export_query(spark: SparkSession, data_dir: str, root: str |
 
 def sales_clean_export_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Exports the cleaned sales lines as CSV with a header and returns them."""
-    out = f"{root or run_root(spark, 'sales_clean_export')}/sales_clean_csv"
-    cleaned = clean_sales(read_table(spark, data_dir, "retail_orders"))
-    csv_sink(cleaned, out, header=True)
-    return cleaned
+    base = root or job_root(spark, "sales_clean_export", data_dir)
+    return export(clean_sales(read_table(spark, data_dir, "retail_orders")), base, "sales_clean")
 
 
 def ecommerce_clean_export_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Exports the cleaned e-commerce orders as CSV with a header and returns them."""
-    out = f"{root or run_root(spark, 'ecommerce_clean_export')}/ecommerce_clean_csv"
-    cleaned = clean_ecommerce_orders(read_table(spark, data_dir, "ecommerce_orders"))
-    csv_sink(cleaned, out, header=True)
-    return cleaned
+    base = root or job_root(spark, "ecommerce_clean_export", data_dir)
+    return export(clean_ecommerce_orders(read_table(spark, data_dir, "ecommerce_orders")), base, "ecommerce_clean")
 
 
 # ---------------------------------------------------------------------------------------
@@ -184,8 +183,7 @@ def ecommerce_clean_export_query(spark: SparkSession, data_dir: str, root: str |
 _PRICE = "TRY_CAST(replace(replace(replace(final_price, '₹', ''), ',', ''), '\"', '') AS DOUBLE)"
 
 CATALOG_CLEAN_EXPORT_SQL = f"""
-SELECT product_id, title, initial_price, discount, {_PRICE} AS final_price,
-       initial_price - initial_price * discount / 100 AS calculated_final_price, category
+SELECT * REPLACE ({_PRICE} AS final_price), initial_price - initial_price * discount / 100 AS calculated_final_price
 FROM (SELECT DISTINCT * FROM catalog_products)
 """
 

@@ -105,5 +105,9 @@ CLEANERS = {"crm": clean_crm, "billing": clean_billing, "analytics": clean_analy
 
 def money_sum(c: str) -> F.Column:
     """Sum of a double money column, accumulated exactly as decimal and returned as double,
-    so the result does not depend on the order in which partitions are combined."""
-    return F.sum(F.col(c).cast("decimal(38,6)")).cast("double")
+    so the result does not depend on the order in which partitions are combined. Amounts of
+    10^15 or more, which could overflow the decimal sum, are added as doubles."""
+    fits = F.abs(c) < 1e15
+    exact = F.sum(F.when(fits, F.col(c)).cast("decimal(38,6)")).cast("double")
+    huge = F.sum(F.when(~fits, F.col(c)))
+    return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)

@@ -10,6 +10,8 @@ marketplace customer that holds a tenth of billing is one row in every join.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +31,7 @@ from trueledger.plans.feeds import (
     money_sum,
     read_feed,
 )
-from trueledger.session import run_concurrently, run_root
+from trueledger.session import job_root, run_concurrently
 from trueledger.sources import LayerStore, ingest_with_lineage
 
 FEEDS = ["crm", "billing", "analytics"]
@@ -71,26 +73,23 @@ def ingest_sources(sources: Mapping[str, DataFrame], root: str) -> DataFrame:
 
 
 def silver_standardize(spark: SparkSession, store: LayerStore, feeds: list[str] = FEEDS) -> DataFrame:
-    """Checks each bronze feed's column names against its contract (before cleaning), adds
-    missing contract columns as typed nulls, cleans, and writes ``silver/<feed>``.
+    """Checks each bronze feed's column names against its contract and stores the report, one row
+    per feed, as ``reports/schema_drift``; then adds missing contract columns as typed nulls,
+    cleans, and writes ``silver/<feed>``.
 
-    Returns one drift row per feed. No row is dropped; extra columns pass through.
+    The report is there even if a feed can't be cleaned. No row is dropped; extra columns pass
+    through.
     """
-    def standardize(name: str):
-        def job() -> DataFrame:
-            bronze = store.read(spark, "bronze", name)
-            typed = CLEANERS[name](conform_to_schema(bronze, DELIVERED_SCHEMAS[name]))
-            store.write(typed, "silver", name)
-            return schema_drift(spark, bronze.columns, name, EXPECTED_COLUMNS[name])
+    bronze = {name: store.read(spark, "bronze", name) for name in feeds}
+    reports = [schema_drift(spark, df.columns, name, EXPECTED_COLUMNS[name]) for name, df in bronze.items()]
+    store.write(reduce(DataFrame.unionByName, reports).coalesce(1), "reports", "schema_drift")
 
-        return job
+    def standardize(name: str):
+        return lambda: store.write(CLEANERS[name](conform_to_schema(bronze[name], DELIVERED_SCHEMAS[name])), "silver", name)
 
     # The feeds are independent: their writes run as concurrent jobs.
-    reports = run_concurrently([standardize(name) for name in feeds])
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    run_concurrently([standardize(name) for name in feeds])
+    return store.read(spark, "reports", "schema_drift")
 
 
 def standardize_sources(spark: SparkSession, root: str, feeds: list[str] = FEEDS) -> DataFrame:
@@ -307,37 +306,35 @@ def _figures(stage: str, one_row: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def quality_run_all(spark: SparkSession, sources: Mapping[str, DataFrame], store: LayerStore) -> DataFrame:
-    """Runs bronze → silver → (compare, reconcile), each stage reading only what the one before
-    stored, and returns the headline figures as ``stage, metric, value``. Compare and
-    reconcile both read only silver, so they run as concurrent jobs.
+    """Runs bronze → silver → compare → reconcile, each stage starting once the one before has
+    stored its tables, and returns the headline figures as ``stage, metric, value``.
 
-    Each stage stores its figures under ``reports/<stage>`` after its tables; a stage whose
-    report exists is complete and is skipped, so a rerun or a restart after a failure resumes
-    at the first incomplete stage and ends with the same tables and figures.
+    Each stage stores its figures under ``runs/<number>`` after its tables. After a failure, the
+    next call goes on with the same run at its first incomplete stage. After a complete run, it
+    starts the next one, which reads the feeds anew and replaces the tables.
     """
+    run = next(n for n in count(1) if not store.exists(spark, f"runs/{n}", "reconcile"))
+    reports = f"runs/{run}"
 
     def done(stage: str) -> bool:
-        return store.exists(spark, "reports", stage)
+        return store.exists(spark, reports, stage)
 
     if not done("bronze"):
         counts = bronze_ingest(sources, store)
         wide = counts.groupBy().pivot("dataset", list(sources)).agg(F.first("rows_written"))
-        store.write(_figures("bronze", wide, "rows_written_"), "reports", "bronze")
+        store.write(_figures("bronze", wide, "rows_written_"), reports, "bronze")
     if not done("silver"):
         drift = silver_standardize(spark, store, list(sources))
         flags = drift.groupBy().pivot("dataset", list(sources)).agg(
             F.first(F.col("drift_detected").cast("int"))
         )
-        store.write(_figures("silver", flags, "drift_"), "reports", "silver")
-    pending = []
+        store.write(_figures("silver", flags, "drift_"), reports, "silver")
     if not done("compare"):
-        pending.append(lambda: store.write(_figures("compare", compare_stage(spark, store)), "reports", "compare"))
-    if not done("reconcile"):
-        pending.append(lambda: store.write(_figures("reconcile", reconcile_stage(spark, store)), "reports", "reconcile"))
-    run_concurrently(pending)
-    out = store.read(spark, "reports", "bronze")
+        store.write(_figures("compare", compare_stage(spark, store)), reports, "compare")
+    store.write(_figures("reconcile", reconcile_stage(spark, store)), reports, "reconcile")
+    out = store.read(spark, reports, "bronze")
     for stage in ["silver", "compare", "reconcile"]:
-        out = out.unionByName(store.read(spark, "reports", stage))
+        out = out.unionByName(store.read(spark, reports, stage))
     return out
 
 
@@ -353,13 +350,13 @@ def feed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def bronze_ingest_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lands the three feeds of ``data_dir`` in bronze and reports the rows landed per feed."""
-    store = LayerStore(root or run_root(spark, "bronze_ingest"))
+    store = LayerStore(root or job_root(spark, "bronze_ingest", data_dir))
     return bronze_ingest(feed_sources(spark, data_dir), store)
 
 
 def silver_standardize_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bronze ingest, then standardisation into silver; returns the schema drift report."""
-    store = LayerStore(root or run_root(spark, "silver_standardize"))
+    store = LayerStore(root or job_root(spark, "silver_standardize", data_dir))
     bronze_ingest(feed_sources(spark, data_dir), store)
     return silver_standardize(spark, store)
 
@@ -367,7 +364,7 @@ def silver_standardize_query(spark: SparkSession, data_dir: str, root: str | Non
 def crm_billing_comparison_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ten comparison figures of cleaned CRM and billing; stores the orphan billing rows and
     the duplicated CRM keys as findings tables."""
-    store = LayerStore(root or run_root(spark, "crm_billing_comparison"))
+    store = LayerStore(root or job_root(spark, "crm_billing_comparison", data_dir))
     crm = clean_crm(read_feed(spark, data_dir, "crm"))
     billing = clean_billing(read_feed(spark, data_dir, "billing"))
     persist_findings(
@@ -382,7 +379,7 @@ def crm_billing_comparison_query(spark: SparkSession, data_dir: str, root: str |
 
 def orphan_transactions_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cleaned billing rows whose customer is unknown to the CRM, stored as a findings table."""
-    store = LayerStore(root or run_root(spark, "orphan_transactions"))
+    store = LayerStore(root or job_root(spark, "orphan_transactions", data_dir))
     crm = read_feed(spark, data_dir, "crm")
     billing = clean_billing(read_feed(spark, data_dir, "billing"))
     store.write(orphan_billing_rows(crm, billing), "findings", "billing_orphans")
@@ -391,7 +388,7 @@ def orphan_transactions_query(spark: SparkSession, data_dir: str, root: str | No
 
 def daily_kpi_reconciliation_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store-day reconciliation of analytics against billing, written as a gold table."""
-    store = LayerStore(root or run_root(spark, "daily_kpi_reconciliation"))
+    store = LayerStore(root or job_root(spark, "daily_kpi_reconciliation", data_dir))
     billing = clean_billing(read_feed(spark, data_dir, "billing"))
     analytics = clean_analytics(read_feed(spark, data_dir, "analytics"))
     store.write(daily_kpi_reconciliation(billing, analytics), "gold", "daily_reconciliation")
@@ -416,7 +413,7 @@ def store_reconciliation_trend_query(spark: SparkSession, data_dir: str) -> Data
 
 def quality_run_all_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All four stages over the feeds of ``data_dir``; headline figures per stage."""
-    store = LayerStore(root or run_root(spark, "quality_run_all"))
+    store = LayerStore(root or job_root(spark, "quality_run_all", data_dir))
     return quality_run_all(spark, feed_sources(spark, data_dir), store)
 
 

@@ -24,7 +24,7 @@ from trueledger.functions import month_start
 from trueledger.operators.profile import null_profile
 from trueledger.operators.topk import bottom_k, most_frequent, preview, top_k
 from trueledger.operators.windows import global_rank, global_row_number
-from trueledger.session import cut_lineage, run_concurrently, run_root
+from trueledger.session import cut_lineage, job_root, run_concurrently
 from trueledger.sources import LayerStore, read_table
 
 ORDER_COLUMNS = [
@@ -110,14 +110,21 @@ def sales_vs_average(o: DataFrame) -> DataFrame:
     )
 
 
+def sums_per_attributes(o: DataFrame, attributes: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """``total_sales`` per ``key`` and ``names``, as if every line were joined to its attribute rows.
+
+    Lines are summed per key first, with partial sums in every task, and each sum counts once per
+    attribute row. So a key that holds a large share of all lines never meets in one task.
+    """
+    sums = o.groupBy(key).agg(dec_sum("sales").alias("_sum"))
+    rows = attributes.groupBy(key, *names).agg(F.count("*").cast("decimal(10,0)").alias("_rows"))
+    return sums.join(rows, key).select(key, *names, (F.col("_sum") * F.col("_rows")).alias("total_sales"))
+
+
 def top_product_per_category(o: DataFrame, p: DataFrame) -> DataFrame:
     """The best-selling product of each category (ties kept) from O joined to P."""
-    totals = (
-        o.join(p, "product_id", "inner")
-        .groupBy("category", "product_id")
-        .agg(dec_sum("sales").alias("total_sales"))
-        .filter(F.col("total_sales").isNotNull())
-    )
+    totals = sums_per_attributes(o, p, "product_id", ["category"]).filter(F.col("total_sales").isNotNull())
+    totals = totals.select("category", "product_id", "total_sales")
     w = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
     return totals.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
 
@@ -154,24 +161,16 @@ def rank_lines_per_customer(o: DataFrame) -> DataFrame:
 
 
 def rank_customers(o: DataFrame, c: DataFrame) -> DataFrame:
-    """Joins O to C first (multiplying lines of customers with several C rows), sums per
-    (customer id, name, segment) and ranks all groups with and without gaps."""
-    totals = (
-        o.join(c, "customer_id", "inner")
-        .groupBy("customer_id", "customer_name", "segment")
-        .agg(dec_sum("sales").alias("total_sales"))
-    )
+    """Sums the lines of O joined to C (lines of customers with several C rows count several
+    times) per (customer id, name, segment) and ranks all groups with and without gaps."""
+    totals = sums_per_attributes(o, c, "customer_id", ["customer_name", "segment"])
     ranked = global_rank(totals, "total_sales", rank_name="sales_rank", dense_name="sales_dense_rank")
     return ranked.select("customer_name", "segment", "total_sales", "sales_rank", "sales_dense_rank")
 
 
 def rank_customers_by_region(o: DataFrame, c: DataFrame) -> DataFrame:
-    """Joins O to C first, sums per (customer id, name, region) and ranks within region."""
-    totals = (
-        o.join(c, "customer_id", "inner")
-        .groupBy("customer_id", "customer_name", "region")
-        .agg(dec_sum("sales").alias("total_sales"))
-    )
+    """Sums the lines of O joined to C per (customer id, name, region) and ranks within region."""
+    totals = sums_per_attributes(o, c, "customer_id", ["customer_name", "region"])
     ranked = global_rank(totals, "total_sales", partition_by=["region"], rank_name="region_rank", dense_name=None)
     return ranked.select("customer_name", "region", "total_sales", "region_rank")
 
@@ -463,7 +462,7 @@ def _oc(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def sales_normalize_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stores customers, products and order lines (dropped and recreated on rerun) and
     returns the stored order lines."""
-    store = LayerStore(root or run_root(spark, "sales_normalize"))
+    store = LayerStore(root or job_root(spark, "sales_normalize", data_dir))
     # The three tables are independent projections: written as concurrent jobs.
     run_concurrently(
         [lambda n=name, d=table: store.write(d, "sales", n) for name, table in normalize_sales(read_sales(spark, data_dir)).items()]
@@ -546,7 +545,7 @@ def sales_totals_query(spark, data_dir):
 
 def retail_staging_load_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Writes the staging table and the quarantine of rejected rows; returns the staging table."""
-    store = LayerStore(root or run_root(spark, "retail_staging_load"))
+    store = LayerStore(root or job_root(spark, "retail_staging_load", data_dir))
     fit, rejected = retail_staging_load(read_sales(spark, data_dir))
     # Independent tables: written as concurrent jobs.
     run_concurrently(

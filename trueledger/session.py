@@ -8,6 +8,7 @@ so that every executor can reach it; a caller may always pass an explicit root i
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,14 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory already set on the
-    SparkContext), else a folder inside ``spark.sql.warehouse.dir``. Raises when none is set:
+    SparkContext), else, in local mode only, a folder inside ``spark.sql.warehouse.dir``. Raises when none is set:
     a job that stores tables must be told where the shared storage is.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # The warehouse folder is the other storage location a cluster configures for tables.
+    if not root and spark.sparkContext.master.startswith("local"):
+        # On a single machine the warehouse folder serves; on a cluster it may be local to it.
         root = spark.conf.get("spark.sql.warehouse.dir", None)
         root = f"{root.rstrip('/')}/_trueledger" if root else None
     if not root:
@@ -49,6 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def job_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of a named job over one data folder: a new run replaces its tables,
+    and a stream goes on where the last run stopped."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/trueledger/{name}/{key}"
+
+
 def run_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a named job."""
     return f"{checkpoint_root(spark)}/trueledger/{name}/{uuid.uuid4().hex}"

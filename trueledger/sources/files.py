@@ -58,12 +58,14 @@ def ingest_with_lineage(df: DataFrame) -> DataFrame:
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = True) -> None:
-    """Overwrites ``path`` with CSV part files; quotes inside values are doubled."""
+    """Overwrites ``path`` with CSV part files; quotes inside values are doubled, and spaces
+    around values are kept."""
     (
         df.write.mode("overwrite")
         .option("header", header)
         .option("escape", '"')
-        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

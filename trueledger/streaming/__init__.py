@@ -2,10 +2,10 @@
 
 - :func:`stream_ingest` appends each arriving file to bronze exactly once (file sink plus
   checkpoint);
-- :func:`stream_dedup_first_arrival` keeps the first arrival of each transaction id, checking
-  each micro-batch against the ids kept within a retention window;
-- :func:`stream_daily_store_revenue` aggregates completed revenue per store and sale day with
-  a watermark, writing each micro-batch's updated groups idempotently;
+- :func:`stream_dedup_first_arrival` stores the first arrivals of each micro-batch, from which
+  :func:`kept_first_arrivals` takes the first of each transaction id;
+- :func:`stream_daily_store_revenue` stores each micro-batch's completed revenue per store and
+  sale day, which :func:`accumulated_revenue` adds up;
 - :func:`stream_orphan_alerts` is a stateless stream-static join against the CRM keys;
 - :func:`stream_kpi_reconciliation` re-reconciles only the store-days a micro-batch touched.
 
@@ -14,8 +14,10 @@ and a restart resumes from its checkpoint without losing or repeating rows.
 """
 
 from trueledger.streaming.jobs import (
+    accumulated_revenue,
     billing_stream,
     current_reconciliation,
+    kept_first_arrivals,
     latest_revisions,
     stream_daily_store_revenue,
     stream_dedup_first_arrival,
@@ -25,8 +27,10 @@ from trueledger.streaming.jobs import (
 )
 
 __all__ = [
+    "accumulated_revenue",
     "billing_stream",
     "current_reconciliation",
+    "kept_first_arrivals",
     "latest_revisions",
     "stream_daily_store_revenue",
     "stream_dedup_first_arrival",

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta, timezone
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trueledger.functions import COMPLETED, parse_double, parse_iso_date, utc_date, utc_day_start_micros
+from trueledger.functions import COMPLETED, parse_double, parse_iso_date, utc_day_start_micros
 from trueledger.plans.feeds import BILLING_COLUMNS, clean_billing, money_sum
 from trueledger.plans.quality import RECONCILED_COLUMNS, daily_rollup, reconcile_aggregates
 from trueledger.sources import ingest_with_lineage
@@ -52,27 +50,6 @@ def stream_ingest(stream: DataFrame, bronze_path: str, checkpoint: str) -> Strea
 DEDUP_TIE_COLUMNS = ["amount", "status", "transaction_date", "customer_id", "store_id"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _month_dirs_since(spark: SparkSession, root: str, first_month: date) -> list[str]:
-    """The ``received_month=<yyyy-MM-dd>`` folders directly under ``root`` from
-    ``first_month`` on; one shallow listing, so older history is never walked."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("received_month="):
-            if date.fromisoformat(name.split("=", 1)[1]) >= first_month:
-                out.append(status.getPath().toString())
-    return out
-
-
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """Per transaction id of a batch, the row with the smallest ``received_at``; ties go to
     the greatest tie columns as text, nulls lowest. A ``max_by`` aggregate, combined per task
@@ -89,54 +66,21 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in BILLING_COLUMNS])
 
 
-def stream_dedup_first_arrival(
-    stream: DataFrame, out_path: str, checkpoint: str, retention_days: int = 45
-) -> StreamingQuery:
-    """Keeps the first arrival of each transaction id and drops later re-deliveries.
+def stream_dedup_first_arrival(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Stores each micro-batch's first arrival per transaction id in ``out_path/batch_id=<n>``;
+    :func:`kept_first_arrivals` gives the first of all.
 
-    Each micro-batch is reduced to its first arrival per id, then anti-joined against the
-    ids already kept by earlier micro-batches whose arrival lies within ``retention_days``
-    of the batch's earliest arrival (re-deliveries arrive within that window). Kept rows are
-    stored under ``out_path/received_month=<UTC month>/batch_id=<n>``, range-partitioned by
-    arrival (a task writes a contiguous span, so few files) and sorted by it inside each file, so the retention window skips older months by directory (they are not
-    even listed) and older days within a month by Parquet row-group statistics. A micro-batch repeated after a
-    failure replaces only its own partitions, so the result is exactly once.
-    Everything runs in the JVM: no per-key Python state.
+    Which row came first is settled when reading, so re-deliveries are recognised however late
+    they come and in whatever order files arrive. A repeated micro-batch replaces its own output.
     """
-    spark = stream.sparkSession
+    write = _batch_writer(out_path)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(first_arrivals(batch), batch_id))
+    return _run(writer.option("checkpointLocation", checkpoint))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Read twice (first arrivals, earliest arrival): kept for this micro-batch only.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            firsts = first_arrivals(batch)
-            earliest = batch.agg(F.min("received_at")).first()[0]
-            if earliest is not None and _path_exists(spark, out_path):
-                since = earliest.astimezone(timezone.utc) - timedelta(days=retention_days)
-                months = _month_dirs_since(spark, out_path, since.date().replace(day=1))
-                if months:
-                    kept = (
-                        spark.read.option("basePath", out_path)
-                        .parquet(*months)
-                        .filter((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(since)))
-                    )
-                    firsts = firsts.join(kept.select("transaction_id"), "transaction_id", "left_anti")
-            (
-                firsts.withColumns(
-                    {"received_month": F.trunc(utc_date("received_at"), "month"), "batch_id": F.lit(batch_id)}
-                )
-                .repartitionByRange("received_at", "transaction_id")
-                .sortWithinPartitions("received_month", "batch_id", "received_at")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("received_month", "batch_id")
-                .parquet(out_path)
-            )
-        finally:
-            batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _run(writer)
+def kept_first_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The first arrival of each transaction id over all stored micro-batches."""
+    return first_arrivals(spark.read.parquet(path))
 
 
 def _batch_writer(path: str):
@@ -157,42 +101,34 @@ def latest_revisions(spark: SparkSession, path: str, keys: list[str]) -> DataFra
     return log.join(last, cond, "left_semi").drop("batch_id")
 
 
-def stream_daily_store_revenue(
-    stream: DataFrame, root: str, checkpoint: str, lateness_days: int = 3
-) -> StreamingQuery:
+def stream_daily_store_revenue(stream: DataFrame, root: str, checkpoint: str, lateness_days: int = 3) -> StreamingQuery:
     """Completed revenue and transactions per store and sale day, counting rows that arrive
     before the start of the ``lateness_days + 1``-th UTC day after the sale.
 
-    The lateness rule is a row filter, so the result does not depend on micro-batch
-    boundaries; the watermark on the sale day only bounds the aggregation state (with the
-    files arriving in arrival order it never drops a row the rule accepts). Updated groups
-    of each micro-batch go to ``root/changes``; :func:`latest_revisions` gives the result.
+    Each micro-batch's sums go to ``root/sums/batch_id=<n>``; :func:`accumulated_revenue` adds
+    them up. There is no state and no watermark, so a sale dated in the future can't make later
+    rows late, and the result doesn't depend on how rows fall into micro-batches.
     """
-    d = parse_iso_date("transaction_date")
-    amount = parse_double("amount")
+    d, amount = parse_iso_date("transaction_date"), parse_double("amount")
     counted = stream.filter(
         (F.col("status") == COMPLETED)
         & d.isNotNull()
         & amount.isNotNull()
         & (F.unix_micros("received_at") < utc_day_start_micros(d, lateness_days + 1))
-    ).select(
-        "store_id",
-        d.alias("transaction_date"),
-        amount.alias("amount"),
-        F.timestamp_micros(utc_day_start_micros(d)).alias("sale_ts"),
-    )
-    totals = (
-        counted.withWatermark("sale_ts", f"{lateness_days + 2} days")
-        .groupBy("store_id", "sale_ts", "transaction_date")
-        .agg(money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
-        .drop("sale_ts")
-    )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{root}/changes"))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer)
+    ).select("store_id", d.alias("transaction_date"), amount.alias("amount"))
+    write = _batch_writer(f"{root}/sums")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("store_id", "transaction_date").agg(money_sum("amount").alias("revenue"), F.count("*").alias("transactions"))
+        write(sums, batch_id)
+
+    return _run(counted.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+
+
+def accumulated_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and transactions per store and sale day over all micro-batches."""
+    sums = spark.read.parquet(f"{root}/sums").groupBy("store_id", "transaction_date")
+    return sums.agg(money_sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions"))
 
 
 def stream_orphan_alerts(stream: DataFrame, crm: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:

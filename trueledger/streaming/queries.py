@@ -1,8 +1,8 @@
 """The streaming jobs run over the billing files of a data folder.
 
 Each query streams ``<data_dir>/billing_txns*.parquet`` (every file of the billing table)
-into a fresh folder under the shared root, waits until all available input is processed,
-and returns the stored result read back.
+into the job's lasting folder under the shared root, waits until all available input is
+processed, and returns the stored result read back. A later call processes only new files.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trueledger.plans.feeds import clean_analytics, read_feed
-from trueledger.session import run_root
+from trueledger.session import job_root
 from trueledger.streaming.jobs import (
     billing_stream,
+    accumulated_revenue,
     current_reconciliation,
-    latest_revisions,
+    kept_first_arrivals,
     stream_daily_store_revenue,
     stream_dedup_first_arrival,
     stream_ingest,
@@ -29,32 +30,32 @@ def billing_files(data_dir: str) -> str:
 
 
 def stream_billing_ingest_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    base = root or run_root(spark, "stream_billing_ingest")
+    base = root or job_root(spark, "stream_billing_ingest", data_dir)
     stream_ingest(billing_stream(spark, billing_files(data_dir)), f"{base}/bronze/billing", f"{base}/checkpoints/ingest")
     return spark.read.parquet(f"{base}/bronze/billing")
 
 
 def stream_dedup_transactions_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    base = root or run_root(spark, "stream_dedup_transactions")
+    base = root or job_root(spark, "stream_dedup_transactions", data_dir)
     stream_dedup_first_arrival(billing_stream(spark, billing_files(data_dir)), f"{base}/dedup", f"{base}/checkpoints/dedup")
-    return spark.read.parquet(f"{base}/dedup").drop("received_month", "batch_id")
+    return kept_first_arrivals(spark, f"{base}/dedup")
 
 
 def stream_daily_store_revenue_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    base = root or run_root(spark, "stream_daily_store_revenue")
+    base = root or job_root(spark, "stream_daily_store_revenue", data_dir)
     stream_daily_store_revenue(billing_stream(spark, billing_files(data_dir)), base, f"{base}/checkpoints/revenue")
-    return latest_revisions(spark, f"{base}/changes", ["store_id", "transaction_date"])
+    return accumulated_revenue(spark, base)
 
 
 def stream_orphan_alerts_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    base = root or run_root(spark, "stream_orphan_alerts")
+    base = root or job_root(spark, "stream_orphan_alerts", data_dir)
     crm = read_feed(spark, data_dir, "crm")
     stream_orphan_alerts(billing_stream(spark, billing_files(data_dir)), crm, f"{base}/alerts", f"{base}/checkpoints/alerts")
     return spark.read.parquet(f"{base}/alerts")
 
 
 def stream_kpi_reconciliation_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    base = root or run_root(spark, "stream_kpi_reconciliation")
+    base = root or job_root(spark, "stream_kpi_reconciliation", data_dir)
     analytics = clean_analytics(read_feed(spark, data_dir, "analytics"))
     stream_kpi_reconciliation(billing_stream(spark, billing_files(data_dir)), analytics, base, f"{base}/checkpoints/kpi")
     return current_reconciliation(spark, base, analytics)
