@@ -78,7 +78,7 @@ class WordIds(dict):
         return np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if self.splits and word[-1:] and word[-1] in self.MARKS and word[-2:-1].isalpha():
+        if self.splits and word[-1:] and word[-1] in self.MARKS and word[-2:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif self.direct and word.isalpha() and unicodedata.is_normalized("NFC", word) and "Σ" not in word:
             lower = word.lower()  # but for a final sigma, as the tokenizer does it
