@@ -168,14 +168,29 @@ def decoded(ids: Column | str, tokenizer: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column | str, tokenizer: str) -> Column:
+    """Token ids of each whole text and the text they decode to, as (ids, text).
+
+    One worker per task does both, so that its memory holds one set of tables.
+    """
+
+    @F.pandas_udf("ids binary, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = reused(ForcedBoundaryBpe, tokenizer)
+        for texts in batches:
+            ids = [bpe.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "text": [bpe.decode(i) for i in ids]})
+
+    return both(text)
+
+
 def bpe_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: number of token ids, and digests of the ids and of the text they decode to."""
-    tokenizer = tokenizer_json("byte_bpe_50k.json")
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encoded("text", tokenizer).alias("ids"))
-    texts = ids.withColumn("decoded", decoded("ids", tokenizer))
-    return texts.select(
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", round_trip("text", tokenizer_json("byte_bpe_50k.json")).alias("r")).select("doc_id", "r.*")
+    return found.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
