@@ -105,6 +105,7 @@ class ForcedBoundaryBpe(dict):
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.any_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         letters = byte_letters()
+        self.letters = str.maketrans({chr(b): letter for letter, b in letters.items()})
         self.tokens = {number: bytes(map(letters.__getitem__, token)) for token, number in vocabulary.items()}
         self.tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
@@ -114,9 +115,12 @@ class ForcedBoundaryBpe(dict):
         if word[-1] in ".,;:!?" and word[-2:-1].isalpha() and word[-2:] not in inside:
             pieces = []  # a word before a mark is often met without it, too
             parts = [self[word[:-1]], self[word[-1]]]
+        elif (word[1:] if word[0] == " " else word).isalpha():
+            # letters after a space or none: the rules leave them whole
+            pieces = [word.encode().decode("latin-1").translate(self.letters)]
         else:
-            pieces = self.rules(word)
-        for piece, _ in pieces:
+            pieces = [piece for piece, _ in self.rules(word)]
+        for piece in pieces:
             start = 0
             for k in range(1, len(piece)):
                 if piece[k - 1 : k + 1] not in inside:
