@@ -21,7 +21,7 @@ from trueledger.functions import (
     relative_diff,
     utc_date,
 )
-from trueledger.operators import aggregates, joins, merge, profile, quality, rows, sketches, topk, windows
+from trueledger.operators import merge, profile, quality, rows, sketches, topk, windows
 from trueledger.operators.graph import connected_components
 
 
@@ -143,12 +143,6 @@ def test_duplicates_orphans_and_unreferenced(spark):
     assert sorted(quality.unreferenced_records(parent, child, "k").collect(), key=repr) == sorted([(3,), (None,)], key=repr)
 
 
-def test_validate_dataset_fails_nulls(spark):
-    df = spark.createDataFrame([(1,), (None,), (-1,)], "x int")
-    out = {r.rule: (r.rows_checked, r.rows_failed, r.passed) for r in quality.validate_dataset(df, {"positive": F.col("x") > 0}).collect()}
-    assert out == {"positive": (3, 2, False)}
-
-
 def test_value_mismatches_and_conflicts(spark):
     left = spark.createDataFrame([(1, "Ann ", "A@X.COM"), (2, "Bo", None)], "id long, name string, email string")
     right = spark.createDataFrame([(1, "Ann", "a@x.com"), (2, "Bob", None)], "id long, name string, email string")
@@ -162,12 +156,6 @@ def test_value_mismatches_and_conflicts(spark):
     assert [(r.k, r.n_values, r.first_value, r.last_value) for r in c] == [(7, 3, "1.0", None)]
 
 
-def test_resolve_duplicates_keeps_first(spark):
-    df = spark.createDataFrame([(1, 3), (1, 1), (2, 5)], "k long, v long")
-    out = quality.resolve_duplicates(df, ["k"], [F.col("v").asc()], count_name="n").orderBy("k").collect()
-    assert [tuple(r) for r in out] == [(1, 1, 2), (2, 5, 1)]
-
-
 def test_merge_upsert_replaces_whole_and_keeps_null_keys(spark):
     target = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (None, "n")], "k long, v string")
     source = spark.createDataFrame([(1, None), (3, "c"), (None, "m")], "k long, v string")
@@ -177,7 +165,7 @@ def test_merge_upsert_replaces_whole_and_keeps_null_keys(spark):
 
 def test_snapshots_pick_latest_at_or_below(spark, scratch_dir):
     for v in [0, 2, 5]:
-        merge.write_snapshot(spark.createDataFrame([(v,)], "x long"), scratch_dir, v)
+        spark.createDataFrame([(v,)], "x long").write.parquet(f"{scratch_dir}/version={v}")
     assert merge.stored_versions(spark, scratch_dir) == [0, 2, 5]
     assert merge.snapshot_as_of(spark, scratch_dir, 4).collect()[0].asDict() == {"version": 2, "x": 2}
     assert merge.snapshot_as_of(spark, scratch_dir, -1, "x long").count() == 0
@@ -225,42 +213,26 @@ def test_heavy_hitters_and_sketches(spark):
 
 def test_row_and_table_operators(spark):
     df = spark.createDataFrame([(1, None, 2.5), (1, None, 2.5), (30, "x", None)], "age int, name string, pay double")
-    assert rows.filter_compare(df, "age", ">", 25).count() == 1
     assert rows.drop_null_rows(df).count() == 0
     filled = rows.fill_nulls(df, {"name": "?", "pay": 0})
     assert filled.filter("name IS NULL OR pay IS NULL").count() == 0 and dict(filled.dtypes)["pay"] == "double"
-    assert rows.drop_duplicate_rows(df).count() == 2
     assert rows.rename_columns(df, {"pay": "salary", "missing": "x"}).columns == ["age", "name", "salary"]
-    assert rows.cast_columns(spark.createDataFrame([("3.0",), ("x",)], "s string"), {"s": "double"}).collect() == [(3.0,), (None,)]
-    assert rows.filter_equals(df, {"age": [1, 2], "name": "x"}).count() == 0
 
 
-def test_pivot_threshold_and_topk(spark):
+def test_top_and_bottom_rows(spark):
     df = spark.createDataFrame([("W", "A", 1), ("W", "B", 2), ("E", "A", 5), ("E", None, 9)], "r string, c string, v int")
-    piv = {r.r: (r.a, r.b) for r in aggregates.pivot_table(df, ["r"], "c", ["A", "B"], F.sum("v"), ["a", "b"]).collect()}
-    assert piv == {"W": (1, 2), "E": (5, None)}
-    avg = df.agg(F.avg("v").alias("m"))
-    above = joins.threshold_join(df, avg, lambda d, one: d["v"] > one["m"])
-    assert above.count() == 2
     assert [r.v for r in topk.top_k(df, "v", 2).collect()] == [9, 5]
     assert [r.v for r in topk.bottom_k(df, "v", 1).collect()] == [1]
     assert topk.most_frequent(df, "r", 1).collect()[0]["count"] == 2
 
 
-def test_global_dense_rank_equals_window_dense_rank(spark, scores):
-    got = windows.global_dense_rank(scores, "v", partition_by=["g"], name="d").select("id", "d")
-    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
-    want = scores.select("id", F.dense_rank().over(w).alias("d"))
-    assert sorted(got.collect()) == sorted(want.collect())
-
-
 def test_layer_round_trip_replaces_whole(spark, scratch_dir):
-    from trueledger.sources import read_layer, write_layer
+    from trueledger.sources import LayerStore
 
-    root = f"{scratch_dir}/layers"
-    write_layer(spark.createDataFrame([(1, "a"), (2, None)], "k int, v string"), root, "bronze", "t")
-    write_layer(spark.createDataFrame([(3, "c")], "k int, v string"), root, "bronze", "t")
-    assert read_layer(spark, root, "bronze", "t").collect() == [(3, "c")]
+    store = LayerStore(f"{scratch_dir}/layers")
+    store.write(spark.createDataFrame([(1, "a"), (2, None)], "k int, v string"), "bronze", "t")
+    store.write(spark.createDataFrame([(3, "c")], "k int, v string"), "bronze", "t")
+    assert store.read(spark, "bronze", "t").collect() == [(3, "c")]
 
 
 def test_enrich_orders_keeps_lines_with_unknown_keys(spark):

@@ -7,17 +7,18 @@ import inspect
 
 import pytest
 
-from trueledger.plans import billing, cleaning, crm, ecommerce, quality, sales
+from trueledger.plans import billing, catalog, cleaning, crm, ecommerce, history, ledger, quality, sales
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
+MODULES_WITH_QUERIES = [billing, catalog, cleaning, crm, ecommerce, history, ledger, quality, sales]
 QUERIES = sorted(
     (module.__name__.rsplit(".", 1)[-1], name)
-    for module in [billing, cleaning, crm, ecommerce, quality, sales]
+    for module in MODULES_WITH_QUERIES
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if name.endswith("_query") and fn.__module__ == module.__name__
 )
-MODULES = {m.__name__.rsplit(".", 1)[-1]: m for m in [billing, cleaning, crm, ecommerce, quality, sales]}
+MODULES = {m.__name__.rsplit(".", 1)[-1]: m for m in MODULES_WITH_QUERIES}
 
 
 def _plan(df) -> str:

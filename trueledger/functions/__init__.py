@@ -53,6 +53,18 @@ def parse_int_via_double(c: str | Column) -> Column:
     return F.when(F.abs(d) < F.lit(2147483648.0), d.cast("int"))
 
 
+def parse_exactly(c: str | Column, type_name: str) -> Column:
+    """Text to ``type_name``, null unless the whole text is a value of that type, spaces around
+    it included: ``' 5'`` is no number, and ``'12.0'`` is an int but ``'12.5'`` is not."""
+    c = _col(c)
+    if type_name == "string":
+        return c
+    number = parse_double(c)
+    whole = (number == F.floor(number)) & number.between(-2147483648, 2147483647)
+    parsed = {"double": number, "int": F.when(whole, number.cast("int")), "date": parse_iso_date(c)}
+    return F.when(~c.rlike(r"^\s|\s$"), parsed.get(type_name, c.try_cast(type_name)))
+
+
 def parse_price(c: str | Column) -> Column:
     """Rupee price text such as ``"₹3,995.00"`` to double: drops ``₹``, ``,`` and ``"``."""
     return parse_double(F.translate(_col(c), '₹,"', ""))
@@ -81,11 +93,6 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def round_money(c: str | Column, places: int = 2) -> Column:
-    """Round half-up to ``places`` decimals."""
-    return F.round(_col(c), places)
-
-
 def discounted_price(price: str | Column, pct: str | Column) -> Column:
     """``price - price * pct / 100``, unrounded; null when either input is null."""
     p = _col(price)
@@ -126,8 +133,3 @@ def utc_date(ts: str | Column) -> Column:
 def utc_day_start_micros(d: str | Column, plus_days: int = 0) -> Column:
     """Microseconds since the epoch of midnight UTC at the start of ``d + plus_days``."""
     return (F.unix_date(_col(d)).cast("long") + F.lit(plus_days)) * F.lit(86_400_000_000)
-
-
-def as_text(c: str | Column) -> Column:
-    """Value rendered as text for reports that mix column types."""
-    return _col(c).cast("string")

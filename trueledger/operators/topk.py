@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Full sort (range-partitioned, so it runs in parallel)."""
-    return df.orderBy(*order)
-
-
 def _tie_breakers(df: DataFrame, order_cols: Sequence[str], tie_cols: Sequence[str] | None) -> list[Column]:
     cols = tie_cols if tie_cols is not None else [c for c in df.columns if c not in order_cols]
     return [F.col(c).asc_nulls_last() for c in cols]

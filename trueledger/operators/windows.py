@@ -1,4 +1,4 @@
-"""Window operators: row numbers, ranks and top rows per group, plus whole-table ranks.
+"""Row numbers, ranks and tiles over whole tables and over groups of any size.
 
 A window without ``PARTITION BY`` runs in a single task. For whole-table ranks this module
 therefore uses a distributed method instead:
@@ -35,34 +35,6 @@ def sort_key(col: str, descending: bool = False, nulls_last: bool = True) -> Col
     return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
 
 
-def row_number_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Numbers rows 1, 2, 3 … within each partition in ``order`` (no gaps, no ties).
-
-    Each group is sorted in one task, so this suits groups of bounded size; for a key that
-    may hold a large share of the rows use ``global_row_number(..., partition_by=...)``.
-    """
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-
-
-def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank with gaps within each partition; equal keys share a rank.
-
-    Each group is sorted in one task, so this suits groups of bounded size; for a key that
-    may hold a large share of the rows use ``global_rank(..., partition_by=...)``.
-    """
-    return df.withColumn(name, F.rank().over(Window.partitionBy(*partition).orderBy(*order)))
-
-
-def top_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: int = 1) -> DataFrame:
-    """Rows ranking within the first ``n`` of their group, ties kept.
-
-    Catalyst plans ``rank() <= n`` as a ``WindowGroupLimit`` below the shuffle, so each task
-    forwards only its own best rows per group.
-    """
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
-
-
 def ordered_prefix(
     df: DataFrame,
     order: Sequence[Column],
@@ -151,33 +123,40 @@ def global_rank(
     return d.join(r, cond, "inner").select(*[F.col(f"_d.{c}") for c in df.columns], *extra)
 
 
-def global_dense_rank(
-    df: DataFrame,
-    col: str,
-    descending: bool = True,
-    nulls_last: bool = True,
-    partition_by: Sequence[str] = (),
-    name: str = "dense_rank",
-) -> DataFrame:
-    """``dense_rank`` (no gaps) of ``col`` over the whole table or within ``partition_by``
-    groups, by the distributed method of :func:`global_rank`."""
-    return global_rank(df, col, descending, nulls_last, partition_by, rank_name="_rank", dense_name=name).drop("_rank")
-
-
 def global_row_number(
     df: DataFrame, order: Sequence[Column], name: str = "row_number", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """1, 2, 3 … over the whole table, or within each ``partition_by`` group, in ``order``;
     ``order`` should be total (no ties).
 
-    Unlike ``row_number_within``, a group is not sent whole to one task: the range sort
-    splits a group that holds a large share of the rows across many partitions, and the
-    per-partition offsets stitch its numbering together.
+    Unlike a plain window, a group is not sent whole to one task: the range sort splits a
+    group that holds a large share of the rows across many partitions. Only the groups at the
+    edges of a partition can go on in another, so only they get offsets: at most two small
+    rows per partition, however many groups there are.
     """
-    numbered = ordered_prefix(df, order, partition_by)
-    return numbered.withColumn(name, (F.col("_index") + 1).cast("int")).drop(
-        "_index", "_before", "_group_rows", "_group_weight"
+    groups = list(partition_by)
+    if not groups:
+        numbered = ordered_prefix(df, order)
+        return numbered.withColumn(name, (F.col("_index") + 1).cast("int")).drop(
+            "_index", "_before", "_group_rows", "_group_weight"
+        )
+    placed = df.orderBy(*[F.col(g).asc_nulls_last() for g in groups], *order)
+    placed = cut_lineage(placed.withColumn("_mid", F.monotonically_increasing_id()))
+    placed = placed.withColumns({"_pid": F.shiftright("_mid", _POS_BITS), "_group": F.struct(*groups)})
+    edges = placed.groupBy("_pid").agg(F.min_by("_group", "_mid").alias("_a"), F.max_by("_group", "_mid").alias("_b"))
+    edges = edges.select(F.explode(F.array("_a", "_b")).alias("_edge")).distinct()
+    shares = placed.join(F.broadcast(edges), F.col("_group") == F.col("_edge"), "left_semi")
+    earlier = Window.partitionBy("_og").orderBy("_op").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        shares.groupBy(F.col("_pid").alias("_op"), F.col("_group").alias("_og"))
+        .count()
+        .select("_op", "_og", F.sum("count").over(earlier).alias("_offset"))
+        .filter(F.col("_offset").isNotNull())
     )
+    local = F.row_number().over(Window.partitionBy("_pid", *groups).orderBy("_mid"))
+    same = (F.col("_pid") == F.col("_op")) & (F.col("_group") == F.col("_og"))
+    joined = placed.withColumn("_local", local).join(F.broadcast(offsets), same, "left")
+    return joined.select(*df.columns, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int").alias(name))
 
 
 def global_ntile(

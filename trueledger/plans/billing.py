@@ -111,8 +111,13 @@ def customer_billing_summary(crm: DataFrame, billing: DataFrame) -> DataFrame:
 
 def duplicate_transaction_keys(billing: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows: row count, distinct versions of the row over all
-    delivered columns (nulls equal), first and last arrival."""
-    versions = billing.groupBy(*BILLING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    delivered columns (nulls equal), first and last arrival.
+
+    Few ids repeat. They are found from the id column alone, and only their rows are compared.
+    """
+    repeated = billing.groupBy(F.col("transaction_id").alias("_id")).count().filter(F.col("count") > 1)
+    rows = billing.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi")
+    versions = rows.groupBy(*BILLING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("transaction_id")
         .agg(
@@ -121,7 +126,6 @@ def duplicate_transaction_keys(billing: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        .filter(F.col("count") > 1)
     )
 
 

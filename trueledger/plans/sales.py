@@ -449,6 +449,30 @@ def most_frequent_products(raw: DataFrame, k: int = 5) -> DataFrame:
     return most_frequent(raw, "product_name", k)
 
 
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """One row per pair of products that share an order: how many orders hold both, the share of
+    either product's orders that hold the other too, and ``lift``, how much more often they meet
+    than by chance."""
+    baskets = lines.select("order_id", "product_id").distinct()
+    orders = baskets.groupBy("product_id").count()
+    a, b = [baskets.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab"]
+    together = (
+        a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    )
+    for side in "ab":
+        together = together.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("count").alias(f"_{side}")), f"product_{side}")
+    total = lines.select(F.count_distinct("order_id")).scalar()
+    return together.select(
+        "product_a",
+        "product_b",
+        "orders_together",
+        (F.col("orders_together") / F.col("_a")).alias("confidence_a_b"),
+        (F.col("orders_together") / F.col("_b")).alias("confidence_b_a"),
+        (F.col("orders_together") * total.cast("double") / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Queries over a data folder
 # ---------------------------------------------------------------------------------------
@@ -577,6 +601,10 @@ def null_profile_query(spark, data_dir):
     return null_profile(read_sales(spark, data_dir))
 
 
+def products_bought_together_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products_bought_together(read_table(spark, data_dir, "retail_orders"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # ---------------------------------------------------------------------------------------
@@ -780,3 +808,13 @@ u AS (UNPIVOT (SELECT
   ON COLUMNS(*) INTO NAME column_name VALUE null_count)
 SELECT column_name, null_count, round(100.0 * null_count / n.rows, 2) AS null_pct FROM u, n
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM retail_orders),
+n AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS t
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, t AS orders_together, t / na.n AS confidence_a_b, t / nb.n AS confidence_b_a,
+  t * (SELECT COUNT(DISTINCT order_id) FROM b)::DOUBLE / (na.n * nb.n) AS lift
+FROM p JOIN n na ON product_a = na.product_id JOIN n nb ON product_b = nb.product_id
+"""

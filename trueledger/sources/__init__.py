@@ -1,29 +1,6 @@
-"""Readers and writers: CSV and Parquet scans, typed loads, lineage, layered tables and sinks."""
+"""Readers and writers: CSV and Parquet scans, lineage, layered tables and sinks."""
 
-from trueledger.sources.files import (
-    csv_scan,
-    csv_scan_quoted,
-    csv_sink,
-    create_table_as,
-    ingest_with_lineage,
-    parquet_scan,
-    parquet_sink,
-    read_table,
-    typed_csv_load,
-)
-from trueledger.sources.layers import LayerStore, read_layer, write_layer
+from trueledger.sources.files import csv_scan_quoted, csv_sink, ingest_with_lineage, parquet_sink, read_table
+from trueledger.sources.layers import LayerStore
 
-__all__ = [
-    "LayerStore",
-    "csv_scan",
-    "csv_scan_quoted",
-    "csv_sink",
-    "create_table_as",
-    "ingest_with_lineage",
-    "parquet_scan",
-    "parquet_sink",
-    "read_layer",
-    "read_table",
-    "typed_csv_load",
-    "write_layer",
-]
+__all__ = ["LayerStore", "csv_scan_quoted", "csv_sink", "ingest_with_lineage", "parquet_sink", "read_table"]

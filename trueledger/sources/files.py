@@ -9,29 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
-def csv_scan(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
-    """CSV with a header row; types inferred (one extra pass) unless ``infer_schema`` is off."""
-    return spark.read.csv(path, header=True, inferSchema=infer_schema)
+def csv_scan_quoted(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header, every value as the text that was delivered.
 
-
-def csv_scan_quoted(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV whose cells hold commas, doubled quotes, JSON text and non-ASCII signs.
-
-    Quotes inside a quoted cell are doubled (``""``), so the escape character is the quote
-    itself; ``multiLine`` keeps cells with embedded line breaks whole.
+    Cells may hold commas, doubled quotes, line breaks and outer spaces. An empty cell is null
+    and a quoted empty one is ``''``. Lines end with a line feed, as :func:`csv_sink` writes them.
+    A file is read by one task, so large deliveries should come in several files.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet dataset; filters and projections reach the scan."""
-    return spark.read.parquet(path)
+    # The mark for null must differ from '', or quoted empty cells would be null as well.
+    return reader.option("lineSep", "\n").option("nullValue", "\0").csv(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,11 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def typed_csv_load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV read into a declared schema, without an inference pass."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
-
-
 def ingest_with_lineage(df: DataFrame) -> DataFrame:
     """Adds ``_ingested_at`` (load time) and ``_source_file`` (file the row came from).
 
@@ -73,9 +57,3 @@ def csv_sink(df: DataFrame, path: str, header: bool = True) -> None:
 def parquet_sink(df: DataFrame, path: str) -> None:
     """Overwrites ``path`` with a Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
-
-
-def create_table_as(df: DataFrame, path: str) -> DataFrame:
-    """Drop-and-recreate of a stored table at ``path``; returns the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

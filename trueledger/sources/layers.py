@@ -41,13 +41,3 @@ class LayerStore:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
         fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
-
-
-def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Reads the stored table ``layer/name`` under ``root``."""
-    return LayerStore(root).read(spark, layer, name)
-
-
-def write_layer(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Replaces the table ``layer/name`` under ``root`` with ``df``; returns its path."""
-    return LayerStore(root).write(df, layer, name, partition_by)
