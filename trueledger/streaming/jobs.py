@@ -18,13 +18,18 @@ BILLING_SCHEMA = (
     "status string, store_id bigint, received_at timestamp"
 )
 
+# Bytes of new files that one micro-batch takes on.
+BATCH_BYTES = 64 << 30
+
 
 def billing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Billing files arriving under ``source`` (a directory or a glob) as a stream."""
-    reader = spark.readStream.schema(BILLING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    """Billing files arriving under ``source`` (a directory or a glob) as a stream.
+
+    A micro-batch takes ``max_files_per_trigger`` files or, without that, about ``BATCH_BYTES``,
+    so the first run over a long history goes through it in steps.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(BILLING_SCHEMA).option(*limit).parquet(source)
 
 
 def _run(writer, path: str | None = None) -> StreamingQuery:
