@@ -41,13 +41,14 @@ def ingest_with_lineage(df: DataFrame) -> DataFrame:
     )
 
 
-def csv_sink(df: DataFrame, path: str, header: bool = True) -> None:
+def csv_sink(df: DataFrame, path: str, header: bool = True, rows_per_file: int = 0) -> None:
     """Overwrites ``path`` with CSV part files; quotes inside values are doubled, and spaces
-    around values are kept."""
+    around values are kept. ``rows_per_file`` (0: no limit) lets many tasks read the files later."""
     (
         df.write.mode("overwrite")
         .option("header", header)
         .option("escape", '"')
+        .option("maxRecordsPerFile", rows_per_file)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
