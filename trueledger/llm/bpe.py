@@ -4,8 +4,8 @@ Merging never joins two symbols whose pair of neighbouring bytes occurs inside n
 vocabulary. Such pairs are certain cuts: the fragments between them are encoded independently
 and their ids are put in a row. Since no token holds a white-space byte after another kind of
 byte, a text falls apart into words at once, and most cuts within a word, such as rare pairs of
-accented letters, leave fragments that occur again and again. Every distinct fragment is merged
-once and looked up from then on.
+accented letters, lie within a word. The tokenizer's merges run on each fragment by itself, and the
+ids of short words are looked up when they are met again.
 
 The ids and texts equal those of the ``tokenizers`` library for the same file: strings of
 special tokens in a text become special tokens, and decoding keeps them. Null texts are empty.
@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
-from itertools import repeat
+from operator import add
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,74 +34,20 @@ WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 RARE_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
-class Fragments(dict):
-    """Ids of fragments between certain cuts, as little-endian unsigned 32-bit integers."""
-
-    MOST, SHORT = 300_000, 32
-
-    def __init__(self, vocabulary: dict[str, int], merges: list):
-        super().__init__()
-        self.ids = {token: number.to_bytes(4, "little") for token, number in vocabulary.items()}
-        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(merges)}
-
-    def __missing__(self, fragment: str) -> bytes:
-        ids = b"".join(map(self.ids.__getitem__, self.merged(fragment)))
-        if len(self) < self.MOST:
-            self[fragment] = ids
-        return ids
-
-    def merged(self, fragment: str) -> list[str]:
-        """Symbols after all merges: lowest rank first, leftmost among equals."""
-        if len(fragment) > self.SHORT:
-            return self.merged_by_heap(fragment)
-        symbols, rank_of, none = list(fragment), self.ranks.get, repeat(len(self.ranks))
-        while len(symbols) > 1:
-            ranks = list(map(rank_of, zip(symbols, symbols[1:]), none))
-            if (least := min(ranks)) == len(self.ranks):
-                break
-            at = ranks.index(least)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
-
-    def merged_by_heap(self, fragment: str) -> list[str]:
-        """The same for long fragments, in time that grows little faster than their length."""
-        symbols: list[str | None] = list(fragment)
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        ranks = self.ranks
-        heap = [(ranks[pair], k, *pair) for k, pair in enumerate(zip(fragment, fragment[1:])) if pair in ranks]
-        heapify(heap)
-        while heap:
-            _, left, first, second = heappop(heap)
-            right = after[left]
-            if symbols[left] != first or right == len(symbols) or symbols[right] != second:
-                continue  # one of the two has been merged meanwhile
-            symbols[left], symbols[right] = first + second, None
-            after[left] = following = after[right]
-            if following < len(symbols):
-                before[following] = left
-                pair = (symbols[left], symbols[following])
-                if pair in ranks:
-                    heappush(heap, (ranks[pair], left, *pair))
-            if before[left] >= 0:
-                pair = (symbols[before[left]], symbols[left])
-                if pair in ranks:
-                    heappush(heap, (ranks[pair], before[left], *pair))
-        return [s for s in symbols if s]
-
-
 class ForcedBoundaryBpe(dict):
-    """Encoder and decoder for a byte-level tokenizer file; holds the ids of words met so far."""
+    """Encoder and decoder for a byte-level tokenizer file; holds the ids of short words met so far."""
 
-    MOST = 400_000
+    #: Words kept, and their greatest length: texts without white space would fill the memory.
+    MOST, LONGEST = 400_000, 64
 
     def __init__(self, tokenizer: str):
         super().__init__()
         spec = json.loads(tokenizer)
         vocabulary = spec["model"]["vocab"]
-        self.fragments = Fragments(vocabulary, spec["model"]["merges"])
         #: Pairs of neighbouring bytes inside tokens; all others are certain cuts.
         self.inside = {token[k : k + 2] for token in vocabulary for k in range(len(token) - 1)}
-        self.rules = Tokenizer.from_str(tokenizer).pre_tokenizer.pre_tokenize_str
+        library = Tokenizer.from_str(tokenizer)
+        self.rules, self.merge = library.pre_tokenizer.pre_tokenize_str, library.model.tokenize
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.any_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         letters = byte_letters()
@@ -109,26 +55,27 @@ class ForcedBoundaryBpe(dict):
         self.tokens = {number: bytes(map(letters.__getitem__, token)) for token, number in vocabulary.items()}
         self.tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
-    def __missing__(self, word: str) -> bytes:
-        inside, fragments = self.inside, self.fragments
-        parts = []
-        if word[-1] in ".,;:!?" and word[-2:-1].isalpha() and word[-2:] not in inside:
-            pieces = []  # a word before a mark is often met without it, too
-            parts = [self[word[:-1]], self[word[-1]]]
-        elif (word[1:] if word[0] == " " else word).isalpha():
-            # letters after a space or none: the rules leave them whole
-            pieces = [word.encode().decode("latin-1").translate(self.letters)]
-        else:
-            pieces = [piece for piece, _ in self.rules(word)]
-        for piece in pieces:
-            start = 0
+    def fragments(self, piece: str) -> Iterator[str]:
+        """Cuts a piece wherever two neighbouring bytes occur inside no token."""
+        inside, start = self.inside, 0
+        if not inside.issuperset(map(add, piece, piece[1:])):
             for k in range(1, len(piece)):
                 if piece[k - 1 : k + 1] not in inside:
-                    parts.append(fragments[piece[start:k]])
+                    yield piece[start:k]
                     start = k
-            parts.append(fragments[piece[start:]])
-        ids = b"".join(parts)
-        if len(self) < self.MOST:
+        yield piece[start:]
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in ".,;:!?" and word[-2:-1].isalpha() and word[-2:] not in self.inside:
+            ids = self[word[:-1]] + self[word[-1]]  # a word before a mark is often met without it, too
+        else:
+            if (word[1:] if word[0] == " " else word).isalpha():
+                # letters after a space or none: the rules leave them whole
+                pieces = [word.encode().decode("latin-1").translate(self.letters)]
+            else:
+                pieces = [piece for piece, _ in self.rules(word)]
+            ids = array("I", [t.id for p in pieces for f in self.fragments(p) for t in self.merge(f)]).tobytes()
+        if len(self) < self.MOST and len(word) <= self.LONGEST:
             self[word] = ids
         return ids
 

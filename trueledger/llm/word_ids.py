@@ -51,8 +51,9 @@ class WordIds(dict):
 
     SPACE = "\n\t\r\f\v"
     MARKS = ".,;:!?"
-    #: Words kept. Frequent words are among the first; of the others few would be met again.
-    MOST = 500_000
+    #: Words kept, and their greatest length. Frequent words are among the first; of the others few
+    #: would be met again, and texts without white space would fill the memory.
+    MOST, LONGEST = 500_000, 64
 
     def __init__(self, tokenizer: str, special: bool = True):
         """``special``: whether strings of special tokens in a text become those tokens."""
@@ -85,7 +86,7 @@ class WordIds(dict):
             ids = self._word_ids(word) if lower == word else self[lower]
         else:
             ids = self._ids(word)
-        if len(self) < self.MOST:
+        if len(self) < self.MOST and len(word) <= self.LONGEST:
             self[word] = ids
         return ids
 
