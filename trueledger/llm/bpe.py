@@ -3,9 +3,9 @@
 Merging never joins two symbols whose pair of neighbouring bytes occurs inside no token of the
 vocabulary. Such pairs are certain cuts: the fragments between them are encoded independently
 and their ids are put in a row. Since no token holds a white-space byte after another kind of
-byte, a text falls apart into words at once, and most cuts within a word, such as rare pairs of
-accented letters, lie within a word. The tokenizer's merges run on each fragment by itself, and the
-ids of short words are looked up when they are met again.
+byte, a text falls apart into words at once; further cuts, such as between two accented letters,
+lie within words. The tokenizer's merges run on each fragment by itself, and the ids of short words
+are looked up when they are met again.
 
 The ids and texts equal those of the ``tokenizers`` library for the same file: strings of
 special tokens in a text become special tokens, and decoding keeps them. Null texts are empty.
