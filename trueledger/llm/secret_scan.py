@@ -133,7 +133,7 @@ def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes
     model.slope, model.shift = map(float, a)
     found = np.sort(model.score([windows[i] for i in kept if secret[i]]))
     if len(found):
-        model.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+        model.threshold = float(found[int((1 - recall) * len(found))])
     return model
 
 
