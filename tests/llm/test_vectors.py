@@ -62,3 +62,11 @@ def test_substring_index_finds_every_code_within_the_radius():
     for radius in (0, 3, 17, 110, 256):
         want = np.flatnonzero(nearest.differing(codes, codes[5]) <= radius)
         assert index.within(codes[5], radius).tolist() == want.tolist()
+
+
+def test_labels_may_be_text_and_rows_without_an_id_link_with_nothing(spark):
+    rows = [(None, [1.0, 0.0], "a"), (2**60 + 1, [1.0, 0.01], "a"), (2**60 + 3, [1.0, 0.02], "a"), (7, [1.0, 0.0], "b"), (None, [1.0, 0.01], "a")]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    got = [tuple(r) for r in vector_duplicates.vector_duplicates(vectors).orderBy("vec_id").collect()]
+    first = 2**60 + 1
+    assert got == [(None, 0, None, True)] * 2 + [(7, 0, 7, True), (first, 1, first, True), (first + 2, 1, first, False)]

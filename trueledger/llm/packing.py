@@ -29,7 +29,7 @@ from trueledger.llm.word_ids import WordIds, reused, tokenizer_json
 from trueledger.session import cut_lineage
 from trueledger.sources import read_table
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
+PIECES = "doc_id string, piece int, start bigint, length bigint, ids_crc32 bigint, part int, place bigint"
 PLAN = "length bigint, first bigint, last bigint, sequence bigint, each bigint, used bigint"
 
 
@@ -53,7 +53,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, tokens: int) -> Dat
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    # as text, since pandas rounds large numbers that stand next to a null
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def best_fit(counts: dict[int, int], tokens: int, documents: int | None = None, attention: int | None = None) -> list[tuple[int, ...]]:

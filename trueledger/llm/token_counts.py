@@ -50,7 +50,9 @@ def write_flat(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> Dat
         if file:
             file.close()
 
-    docs.select("doc_id", "text").mapInPandas(write, "file string, place bigint, doc_id bigint").write.parquet(f"{folder}/places")
+    # ids as text, since pandas rounds large numbers that stand next to a null
+    places = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(write, "file string, place bigint, doc_id string")
+    places.withColumn("doc_id", F.col("doc_id").cast("bigint")).write.parquet(f"{folder}/places")
     return docs.sparkSession.read.parquet(f"{folder}/places")
 
 

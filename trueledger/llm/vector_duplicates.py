@@ -10,8 +10,8 @@ Equal vectors are one class with a weight, so copies are not compared with each
 counted where they meet first, and only counts and links to a hub leave a bucket, never all its
 pairs.
 
-Vectors that are null, zero or hold a component that is null or not finite, and rows without a
-label, link with nothing and stay. Vectors of different lengths link with nothing either.
+Vectors that are null, zero or hold a component that is null or not finite, and rows without an id
+or a label, link with nothing and stay. Vectors of different lengths link with nothing either.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def compared(block: pd.DataFrame, least: float) -> pd.DataFrame:
     vectors = np.stack(block["vector"]).astype(float)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True))
-    _, bucket = np.unique(block[["label", "size", "table", "code", *TILE]].to_numpy(), axis=0, return_inverse=True)
+    bucket = block.groupby(["label", "size", "table", "code", *TILE]).ngroup().to_numpy()
     near = (vectors @ vectors.T >= least) & (bucket[:, None] == bucket)
     np.fill_diagonal(near, False)
     nodes, weights, own = (block[c].to_numpy() for c in ("node", "copies", "own"))
@@ -110,7 +110,8 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     rows of its label with a cosine of ``least`` or more; ``component_id``, the smallest id that
     links lead to; and ``kept``, true for that id's row."""
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
-    able = rows.where(usable("vector") & F.col("label").isNotNull())
+    linkable = usable("vector") & F.col("vec_id").isNotNull()
+    able = rows.where(linkable & F.col("label").isNotNull())
     classes = cut_lineage(able.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     hashes, most = 1, classes.count()
     while most > 512 * 128**hashes and hashes < 5:  # buckets stay small as the table grows
@@ -135,13 +136,13 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     groups = connected_components(found.select("node").distinct(), found.select("node", "hub"), "node", "hub")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = classes.join(links, "node", "left").join(groups, "node", "left")
-    result = rows.withColumn("able", usable("vector")).join(known.withColumn("able", F.lit(True)), ["able", "label", "vector"], "left")
+    result = rows.withColumn("able", linkable).join(known.withColumn("able", F.lit(True)), ["able", "label", "vector"], "left")
     component = F.coalesce("component", "node", "vec_id")
     return result.select(
         "vec_id",
         F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 
