@@ -1,8 +1,9 @@
 """Secrets in texts: three fixed rules, and a character convolutional network for the rest.
 
 The rules find assignments to names such as ``password``, access keys and long hexadecimal
-strings. Every other candidate, a run of 12 or more characters of the kind secrets are made of
-with a digit among them, is judged by a small network from its characters and those around it.
+strings. Every other candidate, a run of 12 or more characters of the kind secrets are made of,
+is judged by a small network from its characters and those around it; long plain words are among
+the findings it learns to reject.
 The network learns from labelled findings: candidates of a bounded sample of documents, labelled
 by the rules. Half of the found secrets are shown to it without the words before them, so that
 it knows a secret by its own shape too. Its scores are calibrated on findings kept back from
@@ -33,7 +34,6 @@ RULES = [
 LEARNED = "learned"
 KINDS = [*(rule[0] for rule in RULES), LEARNED]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
 
 BEFORE, INSIDE, AFTER = 24, 32, 8
 WIDTH, DIMS, FILTERS = 5, 8, 24
@@ -53,7 +53,7 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 def other_candidates(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Candidates that no rule's match touches."""
-    runs = [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m.group())]
+    runs = [m.span() for m in CANDIDATE.finditer(text)]
     return [(a, b) for a, b in runs if not any(a < end and start < b for start, end, _ in spans)]
 
 
@@ -154,7 +154,7 @@ def labelled_findings(text: Column | str) -> Column:
 def fit(docs: DataFrame, documents: int = SAMPLE_DOCS, findings: int = SAMPLE_FINDINGS) -> SecretModel | None:
     """Learns from the findings in at most ``documents`` documents, picked by a hash of their ids."""
     picked = docs.where(F.col("doc_id").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
-    sample = docs.where(F.col("text").rlike("[0-9]")).join(F.broadcast(picked), "doc_id", "left_semi")
+    sample = docs.join(F.broadcast(picked), "doc_id", "left_semi")
     found = sample.select(F.explode(labelled_findings("text")).alias("f")).select("f.*")
     table = found.orderBy(F.xxhash64("window"), "secret").limit(findings).toPandas()
     return train([bytes(w) for w in table["window"]], table["secret"].to_numpy(np.float32))
