@@ -3,7 +3,8 @@
 The rules find assignments to names such as ``password``, access keys and long hexadecimal
 strings. Every other candidate, a run of 12 or more characters of the kind secrets are made of,
 is judged by a small network from its characters and those around it; long plain words are among
-the findings it learns to reject.
+the findings it learns to reject. The network looks at a candidate from every place where a secret
+may start in it, and the highest score counts, so a key at the end of a long address is seen.
 The network learns from labelled findings: candidates of a bounded sample of documents, labelled
 by the rules. Half of the found secrets are shown to it without the words before them, so that
 it knows a secret by its own shape too. Its scores are calibrated on findings kept back from
@@ -16,7 +17,10 @@ empty; with too few findings to learn from, only the rules apply.
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -33,10 +37,13 @@ RULES = [
 ]
 LEARNED = "learned"
 KINDS = [*(rule[0] for rule in RULES), LEARNED]
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+SHORTEST = 12
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
 
 BEFORE, INSIDE, AFTER = 24, 32, 8
 WIDTH, DIMS, FILTERS = 5, 8, 24
+#: Windows that the network scores at a time.
+VIEWS = 1024
 #: Most documents whose findings are learned from, and most findings.
 SAMPLE_DOCS, SAMPLE_FINDINGS = 20_000, 20_000
 LETTERS = np.vstack([np.zeros((1, DIMS)), np.random.default_rng(5).normal(size=(127, DIMS))]).astype(np.float32)
@@ -52,9 +59,13 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def other_candidates(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Candidates that no rule's match touches."""
-    runs = [m.span() for m in CANDIDATE.finditer(text)]
-    return [(a, b) for a, b in runs if not any(a < end and start < b for start, end, _ in spans)]
+    """Candidates in the text before, between and after the rules' matches."""
+    runs, at = [], 0
+    for start, end, _ in [*spans, (len(text), len(text), "")]:
+        if at < start:
+            runs += [m.span() for m in CANDIDATE.finditer(text, at, start)]
+        at = max(at, end)
+    return runs
 
 
 def window(text: str, start: int, end: int) -> bytes:
@@ -63,6 +74,11 @@ def window(text: str, start: int, end: int) -> bytes:
     return "".join(parts).encode("ascii", "replace")
 
 
+def starts(start: int, end: int) -> range:
+    """Places in a candidate where a secret may start."""
+    return range(start, max(start, end - SHORTEST) + 1)
+
+
 @dataclass
 class SecretModel:
     """The network's weights, its calibration (slope and shift of the score) and its threshold."""
@@ -89,6 +105,15 @@ class SecretModel:
         logit = self.features(self.responses(windows)[1]) @ self.weights[2] + self.weights[3][0]
         return 1 / (1 + np.exp(-np.clip(self.slope * logit + self.shift, -30, 30)))
 
+    def highest(self, candidates: list[tuple[str, int, int]]) -> np.ndarray:
+        """Highest score of each candidate (text, start, end) over all places in it."""
+        best = np.zeros(len(candidates))
+        views = ((row, window(text, at, end)) for row, (text, start, end) in enumerate(candidates) for at in starts(start, end))
+        for part in batched(views, VIEWS):
+            rows, windows = zip(*part)
+            np.maximum.at(best, list(rows), self.score(list(windows)))
+        return best
+
 
 def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes: int = 8, seed: int = 0) -> SecretModel | None:
     """Fits, calibrates and sets the threshold; None with fewer than 20 findings of a class."""
@@ -137,6 +162,13 @@ def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes
     return model
 
 
+def rejected_windows(text: str, start: int, end: int) -> Iterator[bytes]:
+    """Windows of a candidate that holds no secret: at its start and at a place drawn by its text."""
+    places = starts(start, end)
+    for at in {start, places[zlib.crc32(text[start:end].encode()) % len(places)]}:
+        yield window(text, at, end)
+
+
 def labelled_findings(text: Column | str) -> Column:
     """Windows of all candidates of each text, and whether a rule matched them."""
 
@@ -145,7 +177,8 @@ def labelled_findings(text: Column | str) -> Column:
         rows = []
         for text in texts:
             spans = rule_spans(text or "")
-            rows.append([{"window": window(text, a, b), "secret": True} for a, b, _ in spans] + [{"window": window(text, a, b), "secret": False} for a, b in other_candidates(text or "", spans)])
+            others = [w for a, b in other_candidates(text or "", spans) for w in rejected_windows(text, a, b)]
+            rows.append([{"window": window(text, a, b), "secret": True} for a, b, _ in spans] + [{"window": w, "secret": False} for w in others])
         return pd.Series(rows)
 
     return found(text)
@@ -165,7 +198,7 @@ def all_spans(texts: pd.Series, model: SecretModel | None) -> list[list[tuple[in
     spans = [rule_spans(t or "") for t in texts]
     if model:
         others = [(k, *span) for k, t in enumerate(texts) for span in other_candidates(t or "", spans[k])]
-        scores = model.score([window(texts.iloc[k], a, b) for k, a, b in others])
+        scores = model.highest([(texts.iloc[k], a, b) for k, a, b in others])
         for (k, a, b), score in zip(others, scores):
             if score >= model.threshold:
                 spans[k].append((a, b, LEARNED))
