@@ -6,9 +6,11 @@ is judged by a small network from its characters and those around it; long plain
 the findings it learns to reject. The network looks at a candidate from every place where a secret
 may start in it, and the highest score counts, so a key at the end of a long address is seen.
 The network learns from labelled findings: candidates of a bounded sample of documents, labelled
-by the rules. Half of the found secrets are shown to it without the words before them, so that
-it knows a secret by its own shape too. Its scores are calibrated on findings kept back from
-training, and the threshold is the highest one that still finds the wanted share of them.
+by the rules. Half of the found secrets are shown to it without their names, amid the words around
+some other candidate, so that it knows a secret by its own shape too. Half of those are respelled in
+letters of both cases or with digits, since the rules know few keys of that kind. Its scores are
+calibrated on findings kept back from training, all of them without their names, and the threshold
+is the highest one that still finds the wanted share of them, as they are and respelled.
 
 Positions are code points, ends exclusive. Defined results for odd input: null texts are
 empty; with too few findings to learn from, only the rules apply.
@@ -21,6 +23,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
@@ -42,6 +45,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
 
 BEFORE, INSIDE, AFTER = 24, 32, 8
 WIDTH, DIMS, FILTERS = 5, 8, 24
+#: Characters of random keys.
+SPELLINGS = [np.frombuffer(letters.encode(), np.uint8) for letters in (ascii_letters, ascii_letters + digits)]
 #: Windows that the network scores at a time.
 VIEWS = 1024
 #: Most documents whose findings are learned from, and most findings.
@@ -50,12 +55,18 @@ LETTERS = np.vstack([np.zeros((1, DIMS)), np.random.default_rng(5).normal(size=(
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def rule_spans(text: str) -> list[tuple[int, int, str]]:
-    """Matches of each rule, leftmost and not overlapping within a kind, as (start, kind, end)."""
+def rule_matches(text: str) -> list[tuple[int, int, str, int]]:
+    """Matches of each rule, leftmost and not overlapping within a kind, as (start, end, kind,
+    start of the secret itself); the secret ends with the match."""
     found = []
     for rank, (_, pattern, group, least) in enumerate(RULES):
-        found += [(m.start(), rank, m.end()) for m in pattern.finditer(text) if len(m.group(group)) >= least]
-    return [(start, end, RULES[rank][0]) for start, rank, end in sorted(found)]
+        found += [(m.start(), rank, m.end(), m.start(group)) for m in pattern.finditer(text) if len(m.group(group)) >= least]
+    return [(start, end, RULES[rank][0], secret) for start, rank, end, secret in sorted(found)]
+
+
+def rule_spans(text: str) -> list[tuple[int, int, str]]:
+    """Matches of each rule as (start, end, kind)."""
+    return [match[:3] for match in rule_matches(text)]
 
 
 def other_candidates(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
@@ -115,12 +126,28 @@ class SecretModel:
         return best
 
 
+def amid(secret: bytes, other: bytes) -> bytes:
+    """A secret in the middle of another window's surroundings."""
+    return other[:BEFORE] + secret.ljust(INSIDE, b"\0") + other[BEFORE + INSIDE :]
+
+
+def respelled(secret: bytes, draw: np.random.Generator) -> bytes:
+    """A random key no longer than ``secret``, of letters only or of letters and digits."""
+    letters = SPELLINGS[draw.integers(len(SPELLINGS))]
+    length = draw.integers(SHORTEST, max(SHORTEST, len(secret)) + 1)
+    return letters[draw.integers(len(letters), size=length)].tobytes()
+
+
 def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes: int = 8, seed: int = 0) -> SecretModel | None:
     """Fits, calibrates and sets the threshold; None with fewer than 20 findings of a class."""
     secret = np.asarray(secret, np.float32)
     if min(secret.sum(), len(secret) - secret.sum()) < 20:
         return None
     draw = np.random.default_rng(seed)
+    others = np.flatnonzero(secret == 0)
+    around = [windows[i] for i in others[draw.integers(len(others), size=len(windows))]]
+    inner = [w[BEFORE : BEFORE + INSIDE].rstrip(b"\0") for w in windows]
+    nameless = [amid(inner[i], around[i]) if secret[i] else w for i, w in enumerate(windows)]
     order = draw.permutation(len(windows))
     kept, learned = order[: len(order) // 4], order[len(order) // 4 :]
     weights = [draw.normal(size=(DIMS * WIDTH, FILTERS)) * 0.15, np.zeros(FILTERS), np.zeros(2 * FILTERS), np.zeros(1)]
@@ -131,9 +158,8 @@ def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes
         learned = draw.permutation(learned)
         for begin in range(0, len(learned), 64):
             rows = learned[begin : begin + 64]
-            own = [windows[i] for i in rows]
-            # half of the secrets are shown without the words before them
-            own = [b"\0" * BEFORE + w[BEFORE:] if secret[i] and draw.random() < 0.5 else w for i, w in zip(rows, own)]
+            forms = draw.integers(4, size=len(rows))
+            own = [windows[i] if form < 2 or not secret[i] else nameless[i] if form == 2 else amid(respelled(inner[i], draw), around[i]) for i, form in zip(rows, forms)]
             x, y = model.responses(own)
             best = np.concatenate([y[:, :split].argmax(axis=1), split + y[:, split:].argmax(axis=1)], axis=1)
             pooled = model.features(y)
@@ -147,7 +173,7 @@ def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes
                 square += 0.001 * (g * g - square)
                 w -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     # calibration: a logistic curve through the scores of the findings kept back
-    logit = model.features(model.responses([windows[i] for i in kept])[1]) @ model.weights[2] + model.weights[3][0]
+    logit = model.features(model.responses([nameless[i] for i in kept])[1]) @ model.weights[2] + model.weights[3][0]
     a = np.array([1.0, 0.0])
     inputs = np.stack([logit, np.ones_like(logit)], axis=1).astype(float)
     for _ in range(200):
@@ -156,9 +182,10 @@ def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes
         curve = (inputs * (p * (1 - p))[:, None]).T @ inputs / len(kept) + 0.001 * np.eye(2)
         a -= 0.5 * np.linalg.solve(curve, slope)
     model.slope, model.shift = map(float, a)
-    found = np.sort(model.score([windows[i] for i in kept if secret[i]]))
-    if len(found):
-        model.threshold = float(found[int((1 - recall) * len(found))])
+    hidden = [i for i in kept if secret[i]]
+    if hidden:
+        forms = [nameless[i] for i in hidden], [amid(respelled(inner[i], draw), around[i]) for i in hidden]
+        model.threshold = min(float(np.sort(model.score(form))[int((1 - recall) * len(hidden))]) for form in forms)
     return model
 
 
@@ -176,9 +203,9 @@ def labelled_findings(text: Column | str) -> Column:
     def found(texts: pd.Series) -> pd.Series:
         rows = []
         for text in texts:
-            spans = rule_spans(text or "")
-            others = [w for a, b in other_candidates(text or "", spans) for w in rejected_windows(text, a, b)]
-            rows.append([{"window": window(text, a, b), "secret": True} for a, b, _ in spans] + [{"window": w, "secret": False} for w in others])
+            matches = rule_matches(text or "")
+            others = [w for a, b in other_candidates(text or "", [m[:3] for m in matches]) for w in rejected_windows(text, a, b)]
+            rows.append([{"window": window(text, a, b), "secret": True} for _, b, _, a in matches] + [{"window": w, "secret": False} for w in others])
         return pd.Series(rows)
 
     return found(text)
