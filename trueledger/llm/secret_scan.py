@@ -5,8 +5,8 @@ strings. Every other candidate, a run of 12 or more characters of the kind secre
 is judged by a small network from its characters and those around it; long plain words are among
 the findings it learns to reject. The network looks at a candidate from every place where a secret
 may start in it, and the highest score counts, so a key at the end of a long address is seen.
-The network learns from labelled findings: candidates of a bounded sample of documents, labelled
-by the rules. Half of the found secrets are shown to it without their names, amid the words around
+The network learns from labelled findings: a bounded sample of secrets and one of other candidates,
+each drawn from all documents and labelled by the rules. Half of the found secrets are shown to it without their names, amid the words around
 some other candidate, so that it knows a secret by its own shape too. Half of those are respelled in
 letters of both cases or with digits, since the rules know few keys of that kind. Its scores are
 calibrated on findings kept back from training, all of them without their names, and the threshold
@@ -49,8 +49,8 @@ WIDTH, DIMS, FILTERS = 5, 8, 24
 SPELLINGS = [np.frombuffer(letters.encode(), np.uint8) for letters in (ascii_letters, ascii_letters + digits)]
 #: Windows that the network scores at a time.
 VIEWS = 1024
-#: Most documents whose findings are learned from, and most findings.
-SAMPLE_DOCS, SAMPLE_FINDINGS = 20_000, 20_000
+#: Most findings that are learned from, half of them secrets.
+SAMPLE_FINDINGS = 20_000
 LETTERS = np.vstack([np.zeros((1, DIMS)), np.random.default_rng(5).normal(size=(127, DIMS))]).astype(np.float32)
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -211,12 +211,15 @@ def labelled_findings(text: Column | str) -> Column:
     return found(text)
 
 
-def fit(docs: DataFrame, documents: int = SAMPLE_DOCS, findings: int = SAMPLE_FINDINGS) -> SecretModel | None:
-    """Learns from the findings in at most ``documents`` documents, picked by a hash of their ids."""
-    picked = docs.where(F.col("doc_id").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
-    sample = docs.join(F.broadcast(picked), "doc_id", "left_semi")
-    found = sample.select(F.explode(labelled_findings("text")).alias("f")).select("f.*")
-    table = found.orderBy(F.xxhash64("window"), "secret").limit(findings).toPandas()
+def fit(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> SecretModel | None:
+    """Learns from at most ``findings`` different findings of all documents, half of them secrets.
+
+    Findings of each class are dealt by hash into as many buckets as the sample may hold, and
+    each bucket gives one, so rare secrets are kept however many other candidates there are.
+    """
+    found = docs.select(F.explode(labelled_findings("text")).alias("f")).select("f.*", F.xxhash64("f.window").alias("hash"))
+    buckets = found.groupBy("secret", F.pmod("hash", F.lit(findings // 2)).alias("bucket"))
+    table = buckets.agg(F.min_by("window", "hash").alias("window")).toPandas().sort_values(["secret", "bucket"])
     return train([bytes(w) for w in table["window"]], table["secret"].to_numpy(np.float32))
 
 
