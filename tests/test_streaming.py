@@ -61,7 +61,7 @@ def test_stream_kpi_reconciliation_converges_to_batch(spark, sf0001, scratch_dir
     from trueledger.streaming.jobs import current_reconciliation, stream_kpi_reconciliation
 
     analytics = clean_analytics(read_feed(spark, sf0001, "analytics"))
-    stream_kpi_reconciliation(billing_stream(spark, landing, max_files_per_trigger=1), analytics, scratch_dir, f"{scratch_dir}/cp")
+    stream_kpi_reconciliation(billing_stream(spark, landing, max_files_per_trigger=1), scratch_dir, f"{scratch_dir}/cp")
     streamed = current_reconciliation(spark, scratch_dir, analytics)
     batch = quality.daily_kpi_reconciliation_frame(spark, sf0001)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
@@ -115,3 +115,13 @@ def test_first_arrival_is_kept_whatever_the_order_and_gap(spark, scratch_dir):
 def test_registered_call_resumes_in_its_lasting_folder(spark, sf0001):
     first = queries.stream_orphan_alerts_query(spark, sf0001).count()
     assert queries.stream_orphan_alerts_query(spark, sf0001).count() == first > 0
+
+
+def test_late_analytics_rows_revise_the_reconciliation(spark, scratch_dir):
+    from trueledger.streaming.jobs import current_reconciliation, stream_kpi_reconciliation
+
+    _deliver(spark, f"{scratch_dir}/in", 0, [(1, 1, "5.5", "2024-01-01", "completed", 1, "2024-01-01 10:00:00")])
+    reports = spark.sql("SELECT 1L AS store_id, DATE'2024-01-01' AS date, 1L AS total_customers, 5.5D AS total_revenue, 5.5D AS avg_transaction")
+    for analytics, flagged in (reports.limit(0), True), (reports, False), (reports.withColumn("total_revenue", reports.total_revenue * 2), True):
+        stream_kpi_reconciliation(billing_stream(spark, f"{scratch_dir}/in/*"), scratch_dir, f"{scratch_dir}/cp")
+        assert [r.mismatch_flag for r in current_reconciliation(spark, scratch_dir, analytics).collect()] == [flagged]

@@ -7,7 +7,7 @@
 - :func:`stream_daily_store_revenue` stores each micro-batch's completed revenue per store and
   sale day, which :func:`accumulated_revenue` adds up;
 - :func:`stream_orphan_alerts` is a stateless stream-static join against the CRM keys;
-- :func:`stream_kpi_reconciliation` re-reconciles only the store-days a micro-batch touched.
+- :func:`stream_kpi_reconciliation` rolls up again only the store-days a micro-batch touched.
 
 Every job runs with ``trigger(availableNow=True)``: it processes what has arrived and stops,
 and a restart resumes from its checkpoint without losing or repeating rows.

@@ -156,8 +156,8 @@ def stream_orphan_alerts(stream: DataFrame, crm: DataFrame, alerts_path: str, ch
     return _run(writer, alerts_path)
 
 
-def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Reconciles billing against cleaned analytics per store-day as billing arrives.
+def stream_kpi_reconciliation(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keeps the billing side of the store-day reconciliation up to date as billing arrives.
 
     Each micro-batch's completed, dated rows are landed under ``root/landed``, partitioned by
     sale month and batch (a repeated batch overwrites only its own partitions). The rows are
@@ -166,14 +166,14 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
     touches are then rolled up again from the landed rows: partition pruning keeps only the
     sale months the batch touched, and a per-month range of sale days, checked against the
     Parquet row-group statistics, skips the other days. The work per batch thus follows the
-    days it touches, not the history. The roll-up is reconciled against the analytics rows
-    of those days. Revised rows go to ``root/revisions``; :func:`current_reconciliation`
-    gives the current state, with flags revised as late rows arrive.
+    days it touches, not the history. Revised roll-ups go to ``root/revisions``;
+    :func:`current_reconciliation` compares the latest ones with the analytics rows of the
+    moment, so late rows of either feed revise the flags.
     """
     spark = stream.sparkSession
     keys = ["store_id", "date"]
 
-    def land_and_reconcile(sales: DataFrame, batch_id: int) -> None:
+    def land_and_roll_up(sales: DataFrame, batch_id: int) -> None:
         (
             sales.repartitionByRange("transaction_date", "store_id")
             .sortWithinPartitions("sale_month", "batch_id", "transaction_date", "store_id")
@@ -202,11 +202,7 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
             .drop("sale_month", "batch_id")
         )
         rollup = daily_rollup(landed).join(touched, keys, "left_semi")
-        reported = analytics.select("store_id", "date", "total_customers", "total_revenue", "avg_transaction").join(
-            touched, keys, "left_semi"
-        )
-        revised = reconcile_aggregates(reported, rollup, keys).select(*RECONCILED_COLUMNS)
-        revised.write.mode("overwrite").parquet(f"{root}/revisions/batch_id={batch_id}")
+        rollup.write.mode("overwrite").parquet(f"{root}/revisions/batch_id={batch_id}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sales = (
@@ -218,7 +214,7 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
         # kept for this micro-batch only, and recomputed from the source files if lost.
         sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            land_and_reconcile(sales, batch_id)
+            land_and_roll_up(sales, batch_id)
         finally:
             sales.unpersist()
 
@@ -227,13 +223,11 @@ def stream_kpi_reconciliation(stream: DataFrame, analytics: DataFrame, root: str
 
 
 def current_reconciliation(spark: SparkSession, root: str, analytics: DataFrame) -> DataFrame:
-    """Latest reconciliation of every store-day: the latest revision of each day billing has
-    touched, plus the analytics rows of days without completed billing (flagged)."""
+    """Reconciliation of every store-day: the latest billing roll-up of each day against all
+    analytics rows given, whenever either arrived."""
     keys = ["store_id", "date"]
-    revised = latest_revisions(spark, f"{root}/revisions", keys)
-    untouched = analytics.select("store_id", "date", "total_customers", "total_revenue", "avg_transaction").join(
-        revised.select(*keys).distinct(), keys, "left_anti"
+    rollup = latest_revisions(spark, f"{root}/revisions", keys).select(
+        *keys, "billing_total_customers", "billing_total_revenue", "billing_avg_transaction"
     )
-    empty = revised.limit(0).select(*keys, "billing_total_customers", "billing_total_revenue", "billing_avg_transaction")
-    alone = reconcile_aggregates(untouched, empty, keys).select(*RECONCILED_COLUMNS)
-    return revised.select(*RECONCILED_COLUMNS).unionByName(alone)
+    reported = analytics.select(*keys, "total_customers", "total_revenue", "avg_transaction")
+    return reconcile_aggregates(reported, rollup, keys).select(*RECONCILED_COLUMNS)

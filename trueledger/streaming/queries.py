@@ -57,7 +57,7 @@ def stream_orphan_alerts_query(spark: SparkSession, data_dir: str, root: str | N
 def stream_kpi_reconciliation_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     base = root or job_root(spark, "stream_kpi_reconciliation", data_dir)
     analytics = clean_analytics(read_feed(spark, data_dir, "analytics"))
-    stream_kpi_reconciliation(billing_stream(spark, billing_files(data_dir)), analytics, base, f"{base}/checkpoints/kpi")
+    stream_kpi_reconciliation(billing_stream(spark, billing_files(data_dir)), base, f"{base}/checkpoints/kpi")
     return current_reconciliation(spark, base, analytics)
 
 
