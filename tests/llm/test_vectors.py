@@ -55,6 +55,13 @@ def test_neighbours_are_nearly_all_found(spark, table):
     assert nearest.nearest_neighbours(frame(spark, table).limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_no_ranks_from_other_neighbours(spark, table):
+    once = frame(spark, table).where("vec_id < 200")
+    ranked = lambda rows: sorted((r.query_id, r.rank, r.vec_id) for r in nearest.nearest_neighbours(rows, F.col("vec_id") == 7, k=10).collect())
+    found = ranked(once.union(once))
+    assert [r[1] for r in found] == list(range(1, 11)) and len({r[2] for r in found}) == 10
+
+
 def test_substring_index_finds_every_code_within_the_radius():
     codes = np.random.default_rng(2).integers(0, 2**16, (300, 16)).astype(np.uint16)
     codes[100:] = codes[:200] ^ (np.random.default_rng(3).random((200, 16)) < 0.3).astype(np.uint16)

@@ -94,7 +94,7 @@ class SubstringIndex:
 
 
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, codes: BinaryCodes, k: int) -> pd.DataFrame:
-    """The ``k`` nearest rows of a block for each query."""
+    """The ``k`` nearest ids of a block for each query."""
     vectors, ids = np.stack(block["vector"]).astype(float), block["id"].to_numpy()
     index, found = SubstringIndex(codes.encode(vectors)), []
     wanted = np.stack(queries["vector"]).astype(float)
@@ -103,18 +103,21 @@ def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, codes: BinaryCo
         while True:
             rows = index.within(code, radius)
             rows = rows[ids[rows] != query]
-            if len(rows) >= k or radius >= BITS:
+            if len(np.unique(ids[rows])) >= k or radius >= BITS:
                 break
             radius = min(BITS, radius + SUBSTRING)
         apart = np.sqrt(((vectors[rows] - vector) ** 2).sum(axis=1))
-        best = np.lexsort((ids[rows], apart))[:k]
+        order = np.lexsort((ids[rows], apart))
+        # an id that occurs on several rows counts once, by its nearest
+        best = order[np.sort(np.unique(ids[rows][order], return_index=True)[1])[:k]]
         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[rows][best], "score": apart[best]}))
     return pd.concat(found)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row that ``is_query`` holds for, its ``k``
-    nearest other rows by Euclidean distance; equal distances are ranked by id."""
+    nearest other rows by Euclidean distance; equal distances are ranked by id. Rows that share an
+    id count as one, at the smallest distance between any of them."""
     usable = of_one_length(vectors.where(F.col(id).isNotNull()), vector)
     rows = usable.select(F.col(id).cast("bigint").alias("id"), F.col(vector).alias("vector"), is_query.alias("asked"))
     sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
@@ -137,6 +140,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id: st
     keys = ["block", "group"]
     indexed, queries = dealt("block", blocks, "group", groups), dealt("group", groups, "block", blocks).where("asked")
     found = indexed.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, result)
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
