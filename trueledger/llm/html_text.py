@@ -23,14 +23,20 @@ from trueledger.sources import read_table
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not shown.
-UNSEEN = set("head script style template noscript title datalist iframe object audio video canvas svg select textarea".split())
+UNSEEN = set("head script style template noscript title datalist iframe object audio video canvas".split())
+#: Elements in a line whose end also ends the blocks left open in them.
+ENCLOSING = set("select svg".split())
+#: Parts of a drawing that are not drawn themselves.
+UNDRAWN = set("desc defs metadata symbol".split())
 #: Elements that may stand in a page's head; any other start tag ends it.
 HEAD = set("head title meta link style script base template noscript".split())
 #: Blocks with an empty line around them, and blocks on a line of their own.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr article section fieldset".split())
-BLOCKS = SPACED | set("html body div li dt dd tr td th caption thead tbody tfoot header footer main nav aside address form figcaption details summary legend center".split())
+BLOCKS = SPACED | set("html body div li dt dd tr td th caption thead tbody tfoot header footer main nav aside address form figcaption details summary legend center option optgroup textarea text".split())
 #: Start tags that end an open element, and the elements that it must not lie outside of.
 CLOSES = {
+    "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
@@ -42,7 +48,7 @@ CLOSES = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
 }
 #: A paragraph ends where one of these blocks starts, unless one of the others lies between.
-ENDS_PARAGRAPH = BLOCKS - set("html body td th tr caption thead tbody tfoot legend summary".split())
+ENDS_PARAGRAPH = BLOCKS - set("html body td th tr caption thead tbody tfoot legend summary option optgroup textarea text".split())
 HOLDS_PARAGRAPH = set("td th caption object".split())
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -131,8 +137,8 @@ class Page(HTMLParser):
                 self.flow.new_line(2)
             return
         named = {name: value or "" for name, value in attrs}
-        unseen = above.unseen or tag in UNSEEN or "hidden" in named or bool(HIDDEN_STYLE.search(named.get("style", "")))
-        element = Element(tag, unseen, above.kept or tag == "pre", self.flow.indent)
+        unseen = above.unseen or tag in UNSEEN or (tag in UNDRAWN and bool(self.inside.get("svg"))) or "hidden" in named or bool(HIDDEN_STYLE.search(named.get("style", "")))
+        element = Element(tag, unseen, above.kept or tag in ("pre", "textarea"), self.flow.indent)
         if not unseen:
             self.begin(element, named)
         self.open.append(element)
@@ -166,13 +172,17 @@ class Page(HTMLParser):
                 owner.count += 1
             flow.mark = "- " if owner is None or owner.count is None else f"{owner.count}. "
             flow.indent += " " * len(flow.mark)
+        elif tag in ("option", "optgroup") and named.get("label"):
+            flow.write(named["label"])
+            flow.new_line(1)
+            element.unseen = tag == "option"  # its label is shown in place of its text
         elif tag in ("blockquote", "dd"):
             flow.indent += "  "
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and not self.inside.get("p"):
             self.flow.new_line(2)
-        elif tag in BLOCKS or tag in UNSEEN:
+        elif tag in BLOCKS or tag in UNSEEN or tag in ENCLOSING:
             self.close_elements({tag}, {"table"} if tag not in ("table", "body", "html") and self.inside.get("table") else set())
         else:
             self.close_elements({tag}, BLOCKS)
