@@ -1,6 +1,6 @@
 """Loading the operational feeds from CSV deliveries into typed tables.
 
-A row in which any value does not fit its declared type is rejected whole. It is kept with the
+The types are either declared or found from the values. With declared types, a row in which any value does not fit its declared type is rejected whole. It is kept with the
 values as delivered and the names of the misfit columns, so that nothing is lost or guessed.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueledger.functions import parse_exactly
+from trueledger.operators.types import infer_types, parse_strictly
 from trueledger.session import run_concurrently
 from trueledger.sources import LayerStore, csv_scan_quoted
 
@@ -71,3 +72,23 @@ def load_deliveries(spark: SparkSession, deliveries: Mapping[str, str], root: st
 
     reports = run_concurrently([lambda f=f, p=p: load(f, p) for f, p in deliveries.items()])
     return reduce(DataFrame.unionByName, reports)
+
+
+def load_with_inferred_types(spark: SparkSession, deliveries: Mapping[str, str], root: str) -> DataFrame:
+    """Finds the narrowest type that fits every value of each column of the CSV deliveries (feed name to
+    path), and loads each feed with these types into ``root``, replacing the previous tables.
+
+    Returns, per feed, column and type, how many values don't fit and the smallest of them.
+    """
+    store = LayerStore(root)
+
+    def load(feed: str, path: str) -> DataFrame:
+        delivered = csv_scan_quoted(spark, path)
+        store.write(infer_types(delivered), "types", feed)
+        found = store.read(spark, "types", feed)
+        types = {r.column: r.type for r in found.where("inferred").collect()}  # one row per column
+        store.write(delivered.select(*[parse_strictly(F.col(c), types[c]).alias(c) for c in delivered.columns]), "inferred", feed)
+        return found.select(F.lit(feed).alias("dataset"), "*")
+
+    reports = run_concurrently([lambda f=f, p=p: load(f, p) for f, p in deliveries.items()])
+    return reduce(DataFrame.unionByName, reports)

@@ -118,7 +118,7 @@ def sums_per_attributes(o: DataFrame, attributes: DataFrame, key: str, names: li
     """
     sums = o.groupBy(key).agg(dec_sum("sales").alias("_sum"))
     rows = attributes.groupBy(key, *names).agg(F.count("*").cast("decimal(10,0)").alias("_rows"))
-    return sums.join(rows, key).select(key, *names, (F.col("_sum") * F.col("_rows")).alias("total_sales"))
+    return sums.join(rows, key).select(key, *names, (F.col("_sum") * F.col("_rows")).cast("decimal(20,2)").alias("total_sales"))
 
 
 def top_product_per_category(o: DataFrame, p: DataFrame) -> DataFrame:
