@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_matches_sql
 
 from trueledger.plans import catalog, deliveries, history, ledger, sales
-from trueledger.sources import csv_sink
+from trueledger.sources import LayerStore, csv_sink
 
 
 @pytest.mark.parametrize("module,name", [
@@ -102,9 +102,10 @@ def test_rows_with_a_misfit_are_rejected_as_delivered(spark, scratch_dir):
     assert {r.column: tuple(r)[2:] for r in report.collect()} == {
         "store_id": (0, 0, 2, 3), "date": (3, 1, 2, 3), "total_customers": (3, 1, 2, 3), "total_revenue": (0, 3, 2, 3), "note": (2, 0, 2, 3)
     }
-    loaded = spark.read.parquet(f"{scratch_dir}/load/typed/analytics").orderBy("store_id").collect()
+    store = LayerStore(f"{scratch_dir}/load")
+    loaded = store.read(spark, "typed", "analytics").orderBy("store_id").collect()
     assert [(r.total_customers, r.total_revenue, r.note) for r in loaded] == [(12, 5.0, ' a,"b"\n '), (None, 1000.0, "")]
-    rejected = spark.read.parquet(f"{scratch_dir}/load/rejected/analytics").collect()
+    rejected = store.read(spark, "rejected", "analytics").collect()
     assert {(r.total_revenue, tuple(r.misfit_columns)) for r in rejected} == {
         (" 5", ("date", "total_customers", "total_revenue")), ("NaN", ("total_revenue",)), ("", ("total_revenue",))
     }

@@ -47,7 +47,7 @@ def test_bronze_keeps_rows_and_adds_lineage(spark, sf001, scratch_dir):
     con = duckdb.connect()
     for name, table in [("crm", "crm_accounts"), ("billing", "billing_txns"), ("analytics", "analytics_daily")]:
         assert counts[name] == con.execute(f"SELECT COUNT(*) FROM '{sf001}/{table}.parquet'").fetchone()[0]
-        landed = spark.read.parquet(f"{scratch_dir}/bronze/{name}")
+        landed = LayerStore(scratch_dir).read(spark, "bronze", name)
         assert landed.filter("_ingested_at IS NULL OR _source_file IS NULL").count() == 0
         assert landed.select("_source_file").distinct().first()[0] == f"{table}.parquet"
     again = {r.dataset: r.rows_written for r in quality.bronze_ingest_query(spark, sf001, root=scratch_dir).collect()}

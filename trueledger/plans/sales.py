@@ -288,6 +288,28 @@ def region_category_pivot(raw: DataFrame) -> DataFrame:
     )
 
 
+SUBTOTAL_LEVELS = {"region": "all_regions", "category": "all_categories", "segment": "all_segments"}
+
+
+def sales_subtotals(raw: DataFrame) -> DataFrame:
+    """Sales, profit, lines and customers of every combination of region, category and segment, with
+    subtotals on every level, from one scan.
+
+    A flag tells a column that stands for all values from a null in the data. Lines are first summed per
+    combination and customer, so the eight levels are built from these sums, not from the lines.
+    """
+    keys = list(SUBTOTAL_LEVELS)
+    sums = [dec_sum("sales").alias("sales"), dec_sum("profit").alias("profit"), F.count("*").alias("lines")]
+    per_customer = raw.select(*ORDER_COLUMNS, *keys).distinct().groupBy(*keys, "customer_id").agg(*sums)
+    return per_customer.cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(flag) for key, flag in SUBTOTAL_LEVELS.items()],
+        dec_sum("sales").cast("decimal(20,2)").alias("total_sales"),
+        dec_sum("profit").cast("decimal(20,2)").alias("total_profit"),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def region_category_filter(raw: DataFrame) -> DataFrame:
     """West-region lines in Furniture or Technology, compared exactly (pushed to the scan)."""
     return raw.filter((F.col("region") == "West") & F.col("category").isin("Furniture", "Technology")).select(
@@ -559,6 +581,10 @@ def region_category_pivot_query(spark, data_dir):
     return region_category_pivot(read_sales(spark, data_dir))
 
 
+def sales_subtotals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_subtotals(read_sales(spark, data_dir))
+
+
 def region_category_filter_query(spark, data_dir):
     return region_category_filter(read_sales(spark, data_dir))
 
@@ -734,6 +760,15 @@ SELECT region,
 FROM retail_orders WHERE category IS NOT NULL GROUP BY region
 """
 
+SALES_SUBTOTALS_SQL = """
+SELECT region, category, segment, GROUPING(region) = 1 AS all_regions, GROUPING(category) = 1 AS all_categories,
+       GROUPING(segment) = 1 AS all_segments, SUM(sales) AS total_sales, SUM(profit) AS total_profit,
+       COUNT(*) AS lines, COUNT(DISTINCT customer_id) AS customers
+FROM (SELECT DISTINCT order_id, order_date, ship_date, ship_mode, customer_id, product_id, sales, quantity, discount, profit,
+             region, category, segment FROM retail_orders)
+GROUP BY CUBE (region, category, segment)
+"""
+
 REGION_CATEGORY_FILTER_SQL = """
 SELECT row_id, order_id, order_date, customer_id, region, category, product_id, sales FROM retail_orders
 WHERE region = 'West' AND category IN ('Furniture', 'Technology')
