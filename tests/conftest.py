@@ -26,6 +26,7 @@ TABLES = [
     "catalog_products",
     "employees",
     "price_list",
+    "events",
 ]
 
 
