@@ -69,14 +69,22 @@ def untrained(seed: int = 0) -> QualityModel:
     return QualityModel([(draw.normal(size=s) * k).astype(np.float32) for s, k in zip(shapes, scales)])
 
 
-def train(texts: list[str], good: list[int], passes: int = 10, batch: int = 64, seed: int = 0) -> QualityModel:
-    """Fits the network by Adam on one random chunk of each text in every pass."""
+def train(texts: list[str], good: list[int], passes: int = 10, updates: int = 1000, batch: int = 64, seed: int = 0) -> QualityModel:
+    """Fits the network by Adam on one random chunk of each text in every pass.
+
+    Few texts are passed more than ``passes`` times, so that the weights get ``updates`` steps at least.
+    Good and bad texts weigh the same in all, however rare one kind is.
+    """
     model, draw = untrained(seed), np.random.default_rng(seed)
     data, labels = [np.frombuffer(t.encode(), np.uint8) for t in texts], np.array(good, np.float32)
+    share = labels.mean() if 0 < labels.sum() < len(labels) else 0.5
+    weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     filters, bias, inner, inner_bias, outer, outer_bias = weights = model.weights
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     length, step = 2 * HALF + 2 * STEP, 0
-    total = passes * -(-len(data) // batch)
+    steps = -(-len(data) // batch)
+    passes = max(passes, -(-updates // max(steps, 1))) if steps else 0
+    total = passes * steps
     for _ in range(passes):
         order = draw.permutation(len(data))
         for begin in range(0, len(order), batch):
@@ -93,7 +101,7 @@ def train(texts: list[str], good: list[int], passes: int = 10, batch: int = 64,
             best = y.argmax(axis=1)
             pooled = np.maximum(np.take_along_axis(y, best[:, None], 1)[:, 0] + bias, 0)
             hidden = np.maximum(pooled @ inner + inner_bias, 0)
-            slope = (1 / (1 + np.exp(-(hidden @ outer + outer_bias[0]))) - labels[rows]) / len(rows)
+            slope = (1 / (1 + np.exp(-(hidden @ outer + outer_bias[0]))) - labels[rows]) * weigh[rows] / len(rows)
             to_hidden = slope[:, None] * outer * (hidden > 0)
             to_pooled = to_hidden @ inner.T * (pooled > 0)
             # each filter learns from the place of its largest response
@@ -118,7 +126,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> QualityMo
     picked = picked.orderBy(F.xxhash64("doc_id"), "quality").limit(rows)
     room = F.greatest(F.length("text") - TRAIN_CHARS, F.lit(0)) + 1
     piece = F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(1)), room).cast("int") + 1, F.lit(TRAIN_CHARS))
-    found = docs.where(F.col("text").isNotNull()).join(F.broadcast(picked), "doc_id").select("doc_id", piece.alias("piece"), "quality")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", piece.alias("piece"))  # docs may have a quality of their own
+    found = texts.join(F.broadcast(picked), "doc_id")
     sample = found.toPandas().sort_values(["doc_id", "piece", "quality"])
     return train(sample["piece"].tolist(), sample["quality"].tolist())
 
