@@ -210,9 +210,13 @@ def bottom_customers(o: DataFrame, c: DataFrame, k: int = 10) -> DataFrame:
 
 
 def single_order_customers(o: DataFrame, c: DataFrame) -> DataFrame:
-    """(name, segment, region) groups of O joined to C with exactly one distinct order."""
+    """(name, segment, region) groups of O joined to C with exactly one distinct order.
+
+    Lines are reduced to one row per customer and order before they meet the customers.
+    """
     return (
-        o.join(c, "customer_id", "inner")
+        o.select("customer_id", "order_id").distinct()
+        .join(c.select("customer_id", "customer_name", "segment", "region").distinct(), "customer_id")
         .groupBy("customer_name", "segment", "region")
         .agg(F.count_distinct("order_id").alias("order_count"))
         .filter(F.col("order_count") == 1)
