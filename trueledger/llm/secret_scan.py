@@ -6,14 +6,16 @@ is judged by a small network from its characters and those around it; long plain
 the findings it learns to reject. The network looks at a candidate from every place where a secret
 may start in it, and the highest score counts, so a key at the end of a long address is seen.
 The network learns from labelled findings: a bounded sample of secrets and one of other candidates,
-each drawn from all documents and labelled by the rules. Half of the found secrets are shown to it without their names, amid the words around
-some other candidate, so that it knows a secret by its own shape too. Half of those are respelled in
-letters of both cases or with digits, since the rules know few keys of that kind. Its scores are
-calibrated on findings kept back from training, all of them without their names, and the threshold
-is the highest one that still finds the wanted share of them, as they are and respelled.
+each drawn from all documents and labelled by the rules. Most secrets are shown to it without their
+names, amid the words around some other candidate, and many as random keys of letters or of letters
+and digits, so that it knows a secret by its own shape too; some plain words are shown in capitals.
+Its scores are calibrated on findings kept back from training. One threshold is the highest that
+still finds the wanted share of secrets without their names, even of the shortest random keys. A
+second one, which masking uses, also limits the share of other candidates that are taken for secrets.
 
 Positions are code points, ends exclusive. Defined results for odd input: null texts are
-empty; with too few findings to learn from, only the rules apply.
+empty, an empty table gives an empty result, repeated rows are scanned each, and other columns of the
+documents play no part; with too few findings to learn from, only the rules apply.
 """
 
 from __future__ import annotations
@@ -51,7 +53,11 @@ SPELLINGS = [np.frombuffer(letters.encode(), np.uint8) for letters in (ascii_let
 VIEWS = 1024
 #: Most findings that are learned from, half of them secrets.
 SAMPLE_FINDINGS = 20_000
-LETTERS = np.vstack([np.zeros((1, DIMS)), np.random.default_rng(5).normal(size=(127, DIMS))]).astype(np.float32)
+#: First filter position that reaches into the candidate.
+SPLIT = BEFORE - WIDTH + 1
+#: Each character as random numbers and its class: small letter, capital, digit or other sign.
+CLASSES = np.array([[c.islower(), c.isupper(), c.isdigit(), not c.isalnum()] for c in map(chr, range(1, 128))])
+LETTERS = np.vstack([np.zeros((1, DIMS + 4)), np.hstack([np.random.default_rng(5).normal(size=(127, DIMS)), CLASSES])]).astype(np.float32)
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -92,29 +98,38 @@ def starts(start: int, end: int) -> range:
 
 @dataclass
 class SecretModel:
-    """The network's weights, its calibration (slope and shift of the score) and its threshold."""
+    """The network's weights, its calibration (slope and shift of the score) and two thresholds:
+    ``threshold`` finds the wanted share of secrets, and at ``certain`` or above few other
+    candidates are found besides."""
 
     weights: list[np.ndarray]
     slope: float = 1.0
     shift: float = 0.0
     threshold: float = 0.5
+    certain: float = 0.5
 
-    def responses(self, windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Characters under each filter position, and the filters' responses there."""
-        x = LETTERS[np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1) & 127]
-        x = np.lib.stride_tricks.sliding_window_view(x, WIDTH, axis=1).reshape(len(windows), -1, DIMS * WIDTH)
-        return x, x @ self.weights[0] + self.weights[1]
+    def responses(self, windows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Characters under each filter position, the filters' responses there, and each position's
+        share in the candidate."""
+        codes = np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1) & 127
+        x = np.lib.stride_tricks.sliding_window_view(LETTERS[codes], WIDTH, axis=1).reshape(len(windows), -1, LETTERS.shape[1] * WIDTH)
+        share = (codes[:, BEFORE : BEFORE + INSIDE - WIDTH + 1] > 0) & (codes[:, BEFORE + WIDTH - 1 : BEFORE + INSIDE] > 0)
+        return x, np.maximum(x @ self.weights[0] + self.weights[1], 0), (share / np.maximum(share.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
-    def features(self, y: np.ndarray) -> np.ndarray:
-        """Largest response before and within the candidate: what a word means depends on its place."""
-        return np.maximum(np.concatenate([y[:, : BEFORE - WIDTH + 1].max(axis=1), y[:, BEFORE - WIDTH + 1 :].max(axis=1)], axis=1), 0)
+    def features(self, y: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """Largest response before and from the candidate on, since what a word means depends on its
+        place, and the mean response within it, since a key differs from a word throughout."""
+        within = np.einsum("npf,np->nf", y[:, BEFORE : BEFORE + share.shape[1]], share)
+        return np.concatenate([y[:, :SPLIT].max(axis=1), y[:, SPLIT:].max(axis=1), within], axis=1)
+
+    def logit(self, windows: list[bytes]) -> np.ndarray:
+        return self.features(*self.responses(windows)[1:]) @ self.weights[2] + self.weights[3][0]
 
     def score(self, windows: list[bytes]) -> np.ndarray:
         """Calibrated probability that each candidate is a secret."""
         if not windows:
             return np.zeros(0)
-        logit = self.features(self.responses(windows)[1]) @ self.weights[2] + self.weights[3][0]
-        return 1 / (1 + np.exp(-np.clip(self.slope * logit + self.shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.logit(windows) + self.shift, -30, 30)))
 
     def highest(self, candidates: list[tuple[str, int, int]]) -> np.ndarray:
         """Highest score of each candidate (text, start, end) over all places in it."""
@@ -126,66 +141,92 @@ class SecretModel:
         return best
 
 
-def amid(secret: bytes, other: bytes) -> bytes:
-    """A secret in the middle of another window's surroundings."""
-    return other[:BEFORE] + secret.ljust(INSIDE, b"\0") + other[BEFORE + INSIDE :]
+def inner(view: bytes) -> bytes:
+    """What a window shows of its candidate."""
+    return view[BEFORE : BEFORE + INSIDE].rstrip(b"\0")
+
+
+def amid(found: bytes, other: bytes) -> bytes:
+    """A finding in the middle of another window's surroundings."""
+    return other[:BEFORE] + found.ljust(INSIDE, b"\0") + other[BEFORE + INSIDE :]
 
 
-def respelled(secret: bytes, draw: np.random.Generator) -> bytes:
-    """A random key no longer than ``secret``, of letters only or of letters and digits."""
+def random_key(longest: int, draw: np.random.Generator) -> bytes:
+    """A random key of at most ``longest`` characters, of letters only or of letters and digits."""
     letters = SPELLINGS[draw.integers(len(SPELLINGS))]
-    length = draw.integers(SHORTEST, max(SHORTEST, len(secret)) + 1)
-    return letters[draw.integers(len(letters), size=length)].tobytes()
+    return letters[draw.integers(len(letters), size=draw.integers(SHORTEST, max(SHORTEST, longest) + 1))].tobytes()
 
 
-def train(windows: list[bytes], secret: np.ndarray, recall: float = 0.95, passes: int = 8, seed: int = 0) -> SecretModel | None:
-    """Fits, calibrates and sets the threshold; None with fewer than 20 findings of a class."""
+def train(
+    windows: list[bytes], secret: np.ndarray, recall: float = 0.98, false_share: float = 0.01, updates: int = 1200, seed: int = 0
+) -> SecretModel | None:
+    """Fits, calibrates and sets the thresholds; None with fewer than 20 findings of a class.
+
+    Every update sees as many secrets as other candidates, however rare either is.
+    """
     secret = np.asarray(secret, np.float32)
     if min(secret.sum(), len(secret) - secret.sum()) < 20:
         return None
     draw = np.random.default_rng(seed)
-    others = np.flatnonzero(secret == 0)
-    around = [windows[i] for i in others[draw.integers(len(others), size=len(windows))]]
-    inner = [w[BEFORE : BEFORE + INSIDE].rstrip(b"\0") for w in windows]
-    nameless = [amid(inner[i], around[i]) if secret[i] else w for i, w in enumerate(windows)]
-    order = draw.permutation(len(windows))
-    kept, learned = order[: len(order) // 4], order[len(order) // 4 :]
-    weights = [draw.normal(size=(DIMS * WIDTH, FILTERS)) * 0.15, np.zeros(FILTERS), np.zeros(2 * FILTERS), np.zeros(1)]
+    learned, kept = [], []
+    for rows in (np.flatnonzero(secret > 0), np.flatnonzero(secret == 0)):
+        rows = draw.permutation(rows)
+        kept.append(rows[: len(rows) // 4])
+        learned.append(rows[len(rows) // 4 :])
+
+    def secrets(rows: np.ndarray, others: np.ndarray, forms: np.ndarray) -> list[bytes]:
+        """Secrets as they are (0, 1), without their names (2), or as random keys of any (3) or the least length (4)."""
+        around = [windows[i] for i in draw.choice(others, len(rows))]
+        spelled = lambda i, form: inner(windows[i]) if form == 2 else random_key(len(inner(windows[i])) if form == 3 else SHORTEST, draw)
+        return [windows[i] if form < 2 else amid(spelled(i, form), other) for i, form, other in zip(rows, forms, around)]
+
+    def rejected(rows: np.ndarray) -> list[bytes]:
+        """Other candidates, a few of them in capitals or with one."""
+        forms = draw.integers(12, size=len(rows))
+        change = {0: bytes.upper, 1: bytes.capitalize}
+        return [amid(change[form](inner(windows[i])), windows[i]) if form in change else windows[i] for i, form in zip(rows, forms)]
+
+    size = LETTERS.shape[1] * WIDTH
+    weights = [draw.normal(size=(size, FILTERS)) * 0.15, np.zeros(FILTERS), np.zeros(3 * FILTERS), np.zeros(1)]
     model = SecretModel([w.astype(np.float32) for w in weights])
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights]
-    split, step = BEFORE - WIDTH + 1, 0
-    for _ in range(passes):
-        learned = draw.permutation(learned)
-        for begin in range(0, len(learned), 64):
-            rows = learned[begin : begin + 64]
-            forms = draw.integers(4, size=len(rows))
-            own = [windows[i] if form < 2 or not secret[i] else nameless[i] if form == 2 else amid(respelled(inner[i], draw), around[i]) for i, form in zip(rows, forms)]
-            x, y = model.responses(own)
-            best = np.concatenate([y[:, :split].argmax(axis=1), split + y[:, split:].argmax(axis=1)], axis=1)
-            pooled = model.features(y)
-            slope = (1 / (1 + np.exp(-(pooled @ model.weights[2] + model.weights[3][0]))) - secret[rows]) / len(rows)
-            back = slope[:, None] * model.weights[2] * (pooled > 0)
-            seen = np.einsum("bfd,bf->df", x[np.arange(len(rows))[:, None], best], back)
-            slopes = [seen[:, :FILTERS] + seen[:, FILTERS:], (back[:, :FILTERS] + back[:, FILTERS:]).sum(0), pooled.T @ slope, slope.sum(keepdims=True)]
-            step += 1
-            for w, g, (mean, square) in zip(model.weights, slopes, moments):
-                mean += 0.1 * (g - mean)
-                square += 0.001 * (g * g - square)
-                w -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    # calibration: a logistic curve through the scores of the findings kept back
-    logit = model.features(model.responses([nameless[i] for i in kept])[1]) @ model.weights[2] + model.weights[3][0]
+    half, wanted = 32, np.repeat(np.float32([1, 0]), 32)
+    for step in range(1, updates + 1):
+        own = secrets(draw.choice(learned[0], half), learned[1], draw.integers(5, size=half)) + rejected(draw.choice(learned[1], half))
+        x, y, share = model.responses(own)
+        pooled = model.features(y, share)
+        slope = (1 / (1 + np.exp(-(pooled @ model.weights[2] + model.weights[3][0]))) - wanted) / len(own)
+        first, second, within = np.split(slope[:, None] * model.weights[2], 3, axis=1)
+        back = np.zeros_like(y)
+        back[:, BEFORE : BEFORE + share.shape[1]] = share[:, :, None] * within[:, None]
+        row, column = np.ogrid[: len(own), :FILTERS]
+        back[row, y[:, :SPLIT].argmax(axis=1), column] += first
+        back[row, SPLIT + y[:, SPLIT:].argmax(axis=1), column] += second
+        back *= y > 0
+        flat = back.reshape(-1, FILTERS)
+        slopes = [x.reshape(-1, size).T @ flat, flat.sum(axis=0), pooled.T @ slope, slope.sum(keepdims=True)]
+        rate = 0.01 * (1 - step / (updates + 1))
+        for w, g, (mean, square) in zip(model.weights, slopes, moments):
+            mean += 0.1 * (g - mean)
+            square += 0.001 * (g * g - square)
+            w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+
+    # calibration: a logistic curve through the scores of findings kept back, all without names
+    hidden = [secrets(draw.choice(kept[0], 1000), kept[1], np.full(1000, form)) for form in (2, 3, 4)]
+    others = [windows[i] for i in kept[1]]
+    logit = np.concatenate([model.logit(hidden[0]), model.logit(hidden[1]), model.logit(others)])
+    truth = np.repeat([1.0, 0.0], [2000, len(others)])
     a = np.array([1.0, 0.0])
     inputs = np.stack([logit, np.ones_like(logit)], axis=1).astype(float)
     for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(inputs @ a, -30, 30)))
-        slope = inputs.T @ (p - secret[kept]) / len(kept) + 0.001 * (a - [1.0, 0.0])
-        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs / len(kept) + 0.001 * np.eye(2)
+        slope = inputs.T @ (p - truth) / len(truth) + 0.001 * (a - [1.0, 0.0])
+        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs / len(truth) + 0.001 * np.eye(2)
         a -= 0.5 * np.linalg.solve(curve, slope)
     model.slope, model.shift = map(float, a)
-    hidden = [i for i in kept if secret[i]]
-    if hidden:
-        forms = [nameless[i] for i in hidden], [amid(respelled(inner[i], draw), around[i]) for i in hidden]
-        model.threshold = min(float(np.sort(model.score(form))[int((1 - recall) * len(hidden))]) for form in forms)
+    model.threshold = min(float(np.quantile(model.score(form), 1 - recall, method="lower")) for form in hidden)
+    shown = [(view.replace(b"\0", b" ").decode("ascii"), BEFORE, BEFORE + len(inner(view))) for view in others]
+    model.certain = max(model.threshold, float(np.nextafter(np.quantile(model.highest(shown), 1 - false_share, method="higher"), 2)))
     return model
 
 
@@ -223,14 +264,15 @@ def fit(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> SecretModel | None:
     return train([bytes(w) for w in table["window"]], table["secret"].to_numpy(np.float32))
 
 
-def all_spans(texts: pd.Series, model: SecretModel | None) -> list[list[tuple[int, int, str]]]:
-    """Spans (start, end, kind) of each text by start, then kind; one call of the network for all."""
+def all_spans(texts: pd.Series, model: SecretModel | None, certain: bool = False) -> list[list[tuple[int, int, str]]]:
+    """Spans (start, end, kind) of each text by start, then kind; one call of the network for all.
+    With ``certain``, the network adds only candidates that meet its stricter threshold."""
     spans = [rule_spans(t or "") for t in texts]
     if model:
         others = [(k, *span) for k, t in enumerate(texts) for span in other_candidates(t or "", spans[k])]
         scores = model.highest([(texts.iloc[k], a, b) for k, a, b in others])
         for (k, a, b), score in zip(others, scores):
-            if score >= model.threshold:
+            if score >= (model.certain if certain else model.threshold):
                 spans[k].append((a, b, LEARNED))
     return [sorted(own, key=lambda s: (s[0], KINDS.index(s[2]))) for own in spans]
 
@@ -246,12 +288,12 @@ def secret_spans(text: Column | str, model: SecretModel | None) -> Column:
 
 
 def redacted(text: Column | str, model: SecretModel | None, mask: str = "[secret]") -> Column:
-    """The text with ``mask`` in place of each secret; null stays null."""
+    """The text with ``mask`` in place of each certain secret; null stays null."""
 
     @F.pandas_udf("string")
     def hidden(texts: pd.Series) -> pd.Series:
         rows = []
-        for text, spans in zip(texts, all_spans(texts, model)):
+        for text, spans in zip(texts, all_spans(texts, model, certain=True)):
             parts, at = [], 0
             for start, end, _ in spans:
                 if start >= at:
