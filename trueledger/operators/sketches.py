@@ -6,14 +6,15 @@
 - heavy hitters: Spark's frequent-items summary (Karp, Schenker and Papadimitriou), which
   keeps at most ``1 / support`` counters per task and never misses an item above the
   support; the candidates (a list of at most ``1 / support`` values, so a bounded broadcast)
-  are then counted exactly in a second pass.
+  are then counted exactly in a second pass;
+- distances between distributions: KLL quantile sketches, which can be stored and merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,3 +59,15 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, support: float | No
         .agg(F.count(F.lit(1)).alias(name))
     )
     return counted.filter(F.col(name) >= total * F.lit(min_share)).select(col, name)
+
+
+def largest_share_difference(sketch: str, other: str, places: int = 250) -> Column:
+    """Largest difference between two KLL sketches' shares of values up to any value: 0 for equal
+    distributions, 1 for separate ones. Each sketch is read at ``places`` evenly spaced quantiles,
+    which is off by at most half a place."""
+    ranks = F.lit([(i + 0.5) / places for i in range(places)])
+    values, others = (F.kll_sketch_get_quantile_double(s, ranks) for s in (sketch, other))
+    upto = lambda own, value: F.size(F.filter(own, lambda x: x <= value))
+    apart = lambda own: F.transform(F.concat(own["a"], own["b"]), lambda v: F.abs(upto(own["a"], v) - upto(own["b"], v)))
+    # bound to a variable, so that the quantiles are taken from the sketches once
+    return F.array_max(F.flatten(F.transform(F.array(F.struct(values.alias("a"), others.alias("b"))), apart))) / places
