@@ -96,4 +96,5 @@ def document_token_counts_query(spark: SparkSession, data_dir: str) -> DataFrame
     end_id = 49407
     docs, folder = read_table(spark, data_dir, "documents"), run_root(spark, "flat_tokens")
     places = write_flat(docs, folder, tokenizer_json("word_bpe_49k.json"), end_id)
-    return count_tokens(places, end_id).join(places, ["file", "place"]).select("doc_id", "file", "place", "n_tokens")
+    # Stored, the places look small, since file names repeat; a broadcast would unpack them all in memory.
+    return count_tokens(places, end_id).join(places.hint("merge"), ["file", "place"]).select("doc_id", "file", "place", "n_tokens")
