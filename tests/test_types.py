@@ -12,6 +12,7 @@ from trueledger.sources import LayerStore, csv_sink
 FITS = {
     "7": {"int", "bigint", "double"}, "+7": {"int", "bigint", "double"}, "-2147483649": {"bigint", "double"},
     "007": {"int", "bigint", "double"}, "9223372036854775808": {"double"}, "1.": {"double"}, ".5e3": {"double"},
+    "1.5\n": set(), "2024-02-29\n": set(), "2024-02-29\u2028": set(), "true\n": set(),
     "NaN": set(), "1e999": set(), "12d": set(), "1,5": set(), " 7": set(), "7\n": set(), "7 ": set(), "": set(),
     "2024-02-29": {"date", "timestamp"}, "2023-02-29": set(), "2024-1-1": set(), "2024-02-29T23:59:59": {"timestamp"},
     "2024-02-29 00:00:00.5Z": {"timestamp"}, "2024-02-29T24:00:00": set(), "2024-02-29Z": set(), "2024-02-29T10:00": set(),

@@ -13,13 +13,14 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trueledger.functions import parse_exactly
+from trueledger.functions import parse_iso_date
 
 #: Types from narrow to wide. Every value is a string.
 TYPES = ["int", "bigint", "double", "date", "timestamp", "boolean", "string"]
 
-_OUTER_SPACE = r"\A\s|[\s\x{85}\x{2028}\x{2029}]\z"
+# All patterns span the whole text, so that outer spaces and line ends fit none of them.
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIME_OF_DAY = r"\A([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?Z?)?\z"
 
 
@@ -32,17 +33,18 @@ def parse_strictly(c: Column, type_name: str) -> Column:
     if type_name == "string":
         return c
     if type_name in ("int", "bigint"):
-        value = F.when(c.rlike(_INTEGER), c.try_cast(type_name))
-    elif type_name == "timestamp":
+        return F.when(c.rlike(_INTEGER), c.try_cast(type_name))
+    if type_name == "timestamp":
         day, time = F.substring(c, 1, 10), F.substring(c, 11, 64)
         clock = F.when(time == "", "T00:00:00").otherwise(F.rtrim(time, F.lit("Z")))
-        known = parse_exactly(day, "date").isNotNull() & time.rlike(_TIME_OF_DAY)
-        value = F.when(known, F.concat(day, clock, F.lit("Z")).try_cast("timestamp"))
-    elif type_name == "boolean":
-        value = F.when(F.lower(c).isin("true", "false"), F.lower(c) == "true")
-    else:
-        value = parse_exactly(c, type_name)
-    return F.when(~c.rlike(_OUTER_SPACE), value)
+        known = time.rlike(_TIME_OF_DAY) & parse_iso_date(day).isNotNull()
+        return F.when(known, F.concat(day, clock, F.lit("Z")).try_cast("timestamp"))
+    if type_name == "boolean":
+        return F.when(F.lower(c).isin("true", "false"), F.lower(c) == "true")
+    if type_name == "date":
+        return F.when(F.length(c) == 10, parse_iso_date(c))
+    number = c.try_cast("double")
+    return F.when(c.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def infer_types(texts: DataFrame) -> DataFrame:
