@@ -17,9 +17,5 @@ def probable_same_customers(persons: DataFrame, least: float = 0.5) -> DataFrame
     value = lambda field: F.lower(F.trim(field))
     known = {f: F.when(~value(f).isin([p.lower() for p in PLACEHOLDER_VALUES]), value(f)) for f in FIELDS}
     records = persons.select("customer_id", *[column.alias(f) for f, column in known.items()])
-    family = F.element_at(F.split("name", " "), -1)
-    joint = lambda *parts: F.when(F.greatest(*[p.isNull() for p in parts]), None).otherwise(F.concat_ws("\n", *parts))
-    city, signup = F.col("city"), F.col("signup_date")
-    blocks = [F.col("phone"), F.col("email"), joint(signup, family), joint(city, family), joint(signup, city)]
-    found = probable_matches(records, "customer_id", FIELDS, ["name"], blocks, least)
+    found = probable_matches(records, "customer_id", "name", ["city", "signup_date"], ["phone", "email"], least)
     return found.withColumnsRenamed({"a": "customer_a", "b": "customer_b"})
